@@ -177,3 +177,79 @@ def cwe_frequency(spark: SparkSession, tables_dir: str, as_of: dt.date | str | N
 def vendor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor names differing only in case or spacing."""
     return reports.vendor_name_variants(pipeline(spark, tables_dir).silver_catalog)
+
+
+# publishing -----------------------------------------------------------------
+def daily_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Full refresh to the eight tables under ``root``; returns the ranked list as stored.
+
+    Writes bronze.kev_raw, bronze.epss_raw, silver.kev, silver.kev_quarantine,
+    silver.epss, silver.epss_quarantine, gold.kev_risk_ranked and
+    gold.vendor_summary, each fully replaced, with comments and properties.
+    """
+    from feedrank.plans.refresh import KEV_RISK_RANKED, refresh
+
+    refresh(spark, Landing.read(spark, tables_dir), as_of, root=root)
+    return spark.table(KEV_RISK_RANKED.name)
+
+
+def publish_gold_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Write both gold tables with their declared schemas; describe them as stored."""
+    from feedrank.plans.refresh import GOLD, KEV_RISK_RANKED, VENDOR_SUMMARY, warehouse_root
+    from feedrank.plans.pipeline import rank_risk
+    from feedrank.sinks.tables import describe_columns, publish
+
+    p = pipeline(spark, tables_dir, as_of)
+    target = warehouse_root(spark, root)
+    run = p.clock.run_ts.strftime("%Y%m%dT%H%M%S%f")
+    publish(spark, rank_risk(p.enriched), KEV_RISK_RANKED, target, run)
+    names = [c for c, _, _ in VENDOR_SUMMARY.columns]
+    publish(spark, p.vendor_summary.select(*names), VENDOR_SUMMARY, target, run)
+    rows = describe_columns(spark, [spec.name for spec in GOLD])
+    schema = "table_name string, position int, column_name string, data_type string, has_comment boolean"
+    return spark.createDataFrame(rows, schema)
+
+
+def apply_governance_tags(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish the gold tables, apply their governance tags and read the tags back."""
+    from feedrank.plans.refresh import GOLD
+    from feedrank.sinks.tables import apply_tags, read_tags
+
+    publish_gold_tables(spark, tables_dir, as_of, root)
+    for spec in GOLD:
+        apply_tags(spark, spec)
+    rows = read_tags(spark, [spec.name for spec in GOLD])
+    schema = "table_name string, column_name string, tag_key string, tag_value string"
+    return spark.createDataFrame(rows, schema)
+
+
+def refresh_rerun(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Recover a stopped refresh: run it again and list each table's row count.
+
+    Tables a stopped run left half-written are replaced like every other table,
+    so the eight tables end as one uninterrupted refresh leaves them.
+    """
+    from feedrank.plans.refresh import refresh, table_counts
+
+    refresh(spark, Landing.read(spark, tables_dir), as_of, root=root)
+    return table_counts(spark)

@@ -112,10 +112,20 @@ def with_deadlines(df: DataFrame, as_of: Column) -> DataFrame:
 class VulnPipeline:
     """All layers of one refresh over one landing, built lazily and shared."""
 
-    def __init__(self, landing: Landing, clock: RunClock | None = None):
+    def __init__(self, landing: Landing | None, clock: RunClock | None = None):
         self.landing = landing
         self.clock = clock or RunClock.resolve()
 
+    @classmethod
+    def from_bronze(
+        cls, bronze_catalog: DataFrame, bronze_scores: DataFrame, clock: RunClock | None = None
+    ) -> VulnPipeline:
+        """Layers computed from bronze tables already stored, rather than from a landing."""
+        layers = cls(None, clock)
+        layers.__dict__["bronze_catalog"] = bronze_catalog
+        layers.__dict__["bronze_scores"] = bronze_scores
+        return layers
+
     # bronze ---------------------------------------------------------------
     @cached_property
     def bronze_catalog(self) -> DataFrame:
