@@ -253,3 +253,216 @@ def refresh_rerun(
 
     refresh(spark, Landing.read(spark, tables_dir), as_of, root=root)
     return table_counts(spark)
+
+
+# score history ----------------------------------------------------------------
+def score_history(
+    spark: SparkSession, tables_dir: str, root: str | None = None, write: bool = True
+) -> DataFrame:
+    """Daily score fact table: one trusted score per id and score date.
+
+    With ``write`` the table is stored as silver.epss_history, partitioned by
+    score_date, and the stored table is returned.
+    """
+    from feedrank.plans import history
+
+    facts = history.score_history(pipeline(spark, tables_dir))
+    if not write:
+        return facts
+    from feedrank.plans.refresh import EPSS_HISTORY, warehouse_root
+    from feedrank.sinks.tables import publish
+
+    run = RunClock.resolve().run_ts.strftime("%Y%m%dT%H%M%S%f")
+    publish(spark, facts, EPSS_HISTORY, warehouse_root(spark, root), run)
+    return spark.table(EPSS_HISTORY.name)
+
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedrank.plans import history
+
+    return history.score_history(pipeline(spark, tables_dir))
+
+
+def score_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each daily score with the id's previous observed score and the change."""
+    from feedrank.plans import history
+
+    return history.score_day_over_day(_history(spark, tables_dir))
+
+
+def score_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 catalog entries whose score rose most between the two latest dates."""
+    from feedrank.plans import history
+
+    p = pipeline(spark, tables_dir)
+    return history.score_movers(history.score_history(p), p.silver_catalog)
+
+
+def vendor_daily_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and score date: scored entries, mean and top score."""
+    from feedrank.plans import history
+
+    p = pipeline(spark, tables_dir)
+    return history.vendor_daily_risk(history.score_history(p), p.silver_catalog)
+
+
+def score_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog entry: its score path over the whole history."""
+    from feedrank.plans import history
+
+    p = pipeline(spark, tables_dir)
+    return history.score_trends(history.score_history(p), p.silver_catalog)
+
+
+def score_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily score distribution summary and its change from the previous day."""
+    from feedrank.plans import history
+
+    return history.score_drift_by_day(_history(spark, tables_dir))
+
+
+def model_switch_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How scores of the same ids changed across a model version switch."""
+    from feedrank.plans import history
+
+    return history.model_switch_impact(_history(spark, tables_dir))
+
+
+def approx_distinct_cves_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct ids scored per score date, with exact row counts."""
+    from feedrank.plans import history
+
+    return history.approx_distinct_ids_per_day(pipeline(spark, tables_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile score per day."""
+    from feedrank.plans import history
+
+    return history.approx_score_quantiles(_history(spark, tables_dir))
+
+
+# catalog history --------------------------------------------------------------
+def catalog_history_scd2(
+    spark: SparkSession, tables_dir: str, root: str | None = None, write: bool = True
+) -> DataFrame:
+    """Type-2 history of each catalog entry; stored as silver.kev_history with ``write``."""
+    from feedrank.plans import history
+
+    versions = history.catalog_history_scd2(pipeline(spark, tables_dir))
+    if not write:
+        return versions
+    from feedrank.plans.refresh import KEV_HISTORY, warehouse_root
+    from feedrank.sinks.tables import publish
+
+    run = RunClock.resolve().run_ts.strftime("%Y%m%dT%H%M%S%f")
+    publish(spark, versions, KEV_HISTORY, warehouse_root(spark, root), run)
+    return spark.table(KEV_HISTORY.name)
+
+
+def ransomware_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each catalog entry became linked to ransomware, snapshot to snapshot."""
+    from feedrank.plans import history
+
+    return history.ransomware_link_changes(pipeline(spark, tables_dir))
+
+
+def due_date_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deadlines that moved between consecutive snapshots of an entry."""
+    from feedrank.plans import history
+
+    return history.due_date_changes(pipeline(spark, tables_dir))
+
+
+def catalog_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries added, removed or changed in each snapshot file."""
+    from feedrank.plans import history
+
+    return history.catalog_change_events(pipeline(spark, tables_dir))
+
+
+def removed_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted entries missing from the newest snapshot."""
+    from feedrank.plans import history
+
+    return history.removed_catalog_entries(pipeline(spark, tables_dir))
+
+
+# audits -----------------------------------------------------------------------
+def catalog_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog file's header against the expected twelve columns."""
+    from feedrank.plans import audits
+
+    return audits.catalog_layout_check(Landing.read(spark, tables_dir).catalog_files)
+
+
+def cve_id_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw id text with its normalised form and validity."""
+    from feedrank.plans import audits
+
+    return audits.cve_id_normalization(pipeline(spark, tables_dir))
+
+
+def file_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows read, chosen as latest, kept and quarantined."""
+    from feedrank.plans import audits
+
+    return audits.file_row_audit(pipeline(spark, tables_dir))
+
+
+def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows within one landed file."""
+    from feedrank.plans import audits
+
+    land = Landing.read(spark, tables_dir)
+    return audits.duplicate_raw_rows(land.catalog_entries, land.score_entries)
+
+
+def conflicting_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids repeated in one file with different values."""
+    from feedrank.plans import audits
+
+    land = Landing.read(spark, tables_dir)
+    return audits.conflicting_repeats(land.catalog_entries, land.score_entries)
+
+
+def late_score_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score files that landed after a file for a later score date."""
+    from feedrank.plans import audits
+
+    return audits.late_score_files(pipeline(spark, tables_dir))
+
+
+def model_version_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which model version produced which days of scores."""
+    from feedrank.plans import audits
+
+    return audits.model_version_spans(pipeline(spark, tables_dir))
+
+
+def missing_score_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days inside the score period with no dated score file."""
+    from feedrank.plans import audits
+
+    return audits.missing_score_days(pipeline(spark, tables_dir))
+
+
+def percentile_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stated percentiles of each score file versus the recomputed shares."""
+    from feedrank.plans import audits
+
+    return audits.percentile_check(pipeline(spark, tables_dir))
+
+
+def catalog_file_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog files whose modification time disagrees with their name's date."""
+    from feedrank.plans import audits
+
+    return audits.catalog_file_order_check(Landing.read(spark, tables_dir).catalog_files)
+
+
+def cve_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each trusted entry, every landed file that mentioned it."""
+    from feedrank.plans import audits
+
+    return audits.cve_lineage(pipeline(spark, tables_dir))

@@ -71,6 +71,18 @@ VENDOR_SUMMARY = TableSpec(
     vulns.TABLE_TAGS["vendor_summary"],
 )
 
+EPSS_HISTORY = TableSpec(
+    "silver.epss_history",
+    "Daily score facts: one trusted score per vulnerability id and score date",
+    "silver",
+    partition_by=("score_date",),
+)
+KEV_HISTORY = TableSpec(
+    "silver.kev_history",
+    "Type-2 history of catalog entries across snapshot files",
+    "silver",
+)
+
 TABLES = (KEV_RAW, EPSS_RAW, KEV, KEV_QUARANTINE, EPSS, EPSS_QUARANTINE, KEV_RISK_RANKED, VENDOR_SUMMARY)
 GOLD = (KEV_RISK_RANKED, VENDOR_SUMMARY)
 

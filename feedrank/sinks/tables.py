@@ -41,6 +41,7 @@ class TableSpec:
     columns: Sequence[tuple[str, str, str]] | None = None
     tags: dict[str, str] = field(default_factory=dict)
     column_tags: dict[str, dict[str, str]] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
 
     @property
     def database(self) -> str:
@@ -105,6 +106,14 @@ def _ensure_table(spark: SparkSession, spec: TableSpec, schema: StructType, root
         # The definition changed: drop the (external) definition, keep the folder,
         # and declare it again below.
         spark.sql(f"DROP TABLE {spec.name}")
+    if spec.partition_by:
+        # Declare a partitioned table by writing its empty definition once.
+        empty = spark.createDataFrame([], schema)
+        empty.write.format("parquet").partitionBy(*spec.partition_by).mode("overwrite").option(
+            "path", location
+        ).saveAsTable(spec.name)
+        _set_properties(spark, spec.name, {"comment": spec.comment})
+        return
     spark.catalog.createTable(
         spec.name,
         path=location,
@@ -125,6 +134,10 @@ def publish(
         schema = df.schema
     _ensure_table(spark, spec, schema, root)
     _set_properties(spark, spec.name, {STATE: "writing", RUN: run})
+    if spec.partition_by:
+        # insertInto binds by position, with partition columns last.
+        names = [c for c in df.columns if c not in spec.partition_by] + list(spec.partition_by)
+        df = df.select(*names)
     df.write.insertInto(spec.name, overwrite=True)
     props = {"quality": spec.quality, "comment": spec.comment, STATE: "complete", RUN: run}
     props.update({TAG_TABLE + k: v for k, v in spec.tags.items()})
