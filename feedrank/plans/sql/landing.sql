@@ -146,3 +146,44 @@ ranked AS (
            *
     FROM enriched
 ),
+history AS (
+    SELECT cve_id, score_date, epss_score, epss_percentile, model_version, _source_file
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY cve_id, score_date
+            ORDER BY _file_modified_at DESC NULLS LAST, _source_file DESC NULLS LAST,
+                     epss_score ASC NULLS FIRST, epss_percentile ASC NULLS FIRST,
+                     model_version ASC NULLS FIRST) AS rn
+        FROM epss_typed
+        WHERE cve_id IS NOT NULL AND score_date IS NOT NULL
+    )
+    WHERE rn = 1
+      AND regexp_full_match(cve_id, 'CVE-[0-9]{4}-[0-9]{4,}')
+      AND epss_score IS NOT NULL AND NOT isnan(epss_score) AND epss_score BETWEEN 0 AND 1
+),
+kev_seq AS (
+    SELECT _source_file, _file_modified_at,
+           row_number() OVER (ORDER BY _file_modified_at ASC NULLS FIRST, _source_file ASC) AS file_idx
+    FROM kev_files
+),
+kev_obs AS (
+    SELECT t.*, s.file_idx
+    FROM kev_typed t JOIN kev_seq s USING (_source_file)
+    WHERE coalesce(regexp_full_match(t.cve_id, 'CVE-[0-9]{4}-[0-9]{4,}'), false)
+),
+kev_state AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT cve_id, file_idx, vendor_project, product, vulnerability_name, date_added,
+               short_description, required_action, due_date, known_ransomware_use,
+               forensic_triage_required, notes, cwes,
+               row_number() OVER (
+                   PARTITION BY cve_id, file_idx
+                   ORDER BY vendor_project ASC NULLS FIRST, product ASC NULLS FIRST,
+                            vulnerability_name ASC NULLS FIRST, date_added ASC NULLS FIRST,
+                            short_description ASC NULLS FIRST, required_action ASC NULLS FIRST,
+                            due_date ASC NULLS FIRST, known_ransomware_use ASC NULLS FIRST,
+                            forensic_triage_required ASC NULLS FIRST, notes ASC NULLS FIRST,
+                            cwes ASC NULLS FIRST) AS rn
+        FROM kev_obs
+    ) WHERE rn = 1
+),

@@ -14,6 +14,8 @@ def run(spark, name, tables_dir):
     job = getattr(jobs, name)
     params = job.__code__.co_varnames[: job.__code__.co_argcount]
     kwargs = {"as_of": AS_OF} if "as_of" in params else {}
+    if "write" in params:
+        kwargs["write"] = False
     return job(spark, tables_dir, **kwargs)
 
 
