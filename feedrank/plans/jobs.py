@@ -274,7 +274,7 @@ def score_history(
 
     run = RunClock.resolve().run_ts.strftime("%Y%m%dT%H%M%S%f")
     publish(spark, facts, EPSS_HISTORY, warehouse_root(spark, root), run)
-    return spark.table(EPSS_HISTORY.name)
+    return spark.table(EPSS_HISTORY.name).select(*facts.columns)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +357,7 @@ def catalog_history_scd2(
 
     run = RunClock.resolve().run_ts.strftime("%Y%m%dT%H%M%S%f")
     publish(spark, versions, KEV_HISTORY, warehouse_root(spark, root), run)
-    return spark.table(KEV_HISTORY.name)
+    return spark.table(KEV_HISTORY.name).select(*versions.columns)
 
 
 def ransomware_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,3 +466,59 @@ def cve_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedrank.plans import audits
 
     return audits.cve_lineage(pipeline(spark, tables_dir))
+
+
+# replays of past runs -----------------------------------------------------------
+def _replay(spark: SparkSession, tables_dir: str):
+    from feedrank.plans.runs import Replay
+
+    return Replay(pipeline(spark, tables_dir))
+
+
+def run_file_visibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each run, the landed files it could see and which were new to it."""
+    return _replay(spark, tables_dir).file_visibility()
+
+
+def kpi_history_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of every completed run, over the files it saw."""
+    from feedrank.plans.runs import kpi_history
+
+    return kpi_history(_replay(spark, tables_dir))
+
+
+def rank_history_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entry's priority rank in every completed run and its change."""
+    from feedrank.plans.runs import rank_history
+
+    return rank_history(_replay(spark, tables_dir))
+
+
+def new_catalog_entries_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each completed run newly added to the trusted catalog."""
+    from feedrank.plans.runs import new_catalog_entries
+
+    return new_catalog_entries(_replay(spark, tables_dir))
+
+
+def rule_failure_rates(
+    spark: SparkSession, tables_dir: str, root: str | None = None, write: bool = False
+) -> DataFrame:
+    """Quality-rule failure rates per completed run; appended to silver.rule_failure_history with ``write``."""
+    from feedrank.plans.runs import rule_failure_rates as rates
+
+    out = rates(_replay(spark, tables_dir)).drop("run_seq")
+    if write:
+        from feedrank.plans.refresh import RULE_HISTORY, warehouse_root
+        from feedrank.sinks.tables import append
+
+        append(spark, out, RULE_HISTORY, warehouse_root(spark, root))
+    return out
+
+
+def rule_failure_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
+    """Runs where a rule's failure rate exceeds ``threshold``, marking new breaches."""
+    from feedrank.plans.runs import rule_failure_alerts as alerts
+    from feedrank.plans.runs import rule_failure_rates as rates
+
+    return alerts(rates(_replay(spark, tables_dir)), threshold)

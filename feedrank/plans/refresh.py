@@ -82,6 +82,11 @@ KEV_HISTORY = TableSpec(
     "Type-2 history of catalog entries across snapshot files",
     "silver",
 )
+RULE_HISTORY = TableSpec(
+    "silver.rule_failure_history",
+    "Quality-rule failure rates per refresh run, appended run by run",
+    "silver",
+)
 
 TABLES = (KEV_RAW, EPSS_RAW, KEV, KEV_QUARANTINE, EPSS, EPSS_QUARANTINE, KEV_RISK_RANKED, VENDOR_SUMMARY)
 GOLD = (KEV_RISK_RANKED, VENDOR_SUMMARY)

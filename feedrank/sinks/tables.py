@@ -182,3 +182,10 @@ def describe_columns(spark: SparkSession, names: Sequence[str]) -> list[tuple[st
             comment = f.metadata.get("comment")
             out.append((name.split(".")[-1], i, f.name, f.dataType.simpleString(), bool(comment)))
     return out
+
+
+def append(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str) -> None:
+    """Append ``df`` to ``spec.name``, creating the table on first use."""
+    _ensure_table(spark, spec, df.schema, root)
+    df.write.insertInto(spec.name, overwrite=False)
+    _set_properties(spark, spec.name, {"quality": spec.quality, "comment": spec.comment})
