@@ -522,3 +522,23 @@ def rule_failure_alerts(spark: SparkSession, tables_dir: str, threshold: float =
     from feedrank.plans.runs import rule_failure_rates as rates
 
     return alerts(rates(_replay(spark, tables_dir)), threshold)
+
+
+def refresh_from_folders(
+    spark: SparkSession,
+    catalog_dir: str,
+    score_dir: str,
+    as_of: dt.date | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Full refresh reading the landing folders of CSV files directly.
+
+    Catalog ``*.csv`` files are bound by header name per file; score ``*.csv*``
+    files (plain or gzip) get their attributes from their ``#`` lines.
+    """
+    from feedrank.plans.refresh import KEV_RISK_RANKED, Refresh
+    from feedrank.sources.files import read_catalog_folder, read_score_folder
+
+    bronze = (read_catalog_folder(spark, catalog_dir), read_score_folder(spark, score_dir))
+    Refresh(spark, None, RunClock.resolve(as_of), root, bronze=bronze).run()
+    return spark.table(KEV_RISK_RANKED.name)

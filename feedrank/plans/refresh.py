@@ -102,12 +102,14 @@ class Refresh:
     def __init__(
         self,
         spark: SparkSession,
-        landing: Landing,
+        landing: Landing | None,
         clock: RunClock | None = None,
         root: str | None = None,
+        bronze: tuple[DataFrame, DataFrame] | None = None,
     ):
         self.spark = spark
         self.landing = landing
+        self.bronze = bronze
         self.clock = clock or RunClock.resolve()
         self.root = warehouse_root(spark, root)
         self.run_id = self.clock.run_ts.strftime("%Y%m%dT%H%M%S%f")
@@ -117,9 +119,18 @@ class Refresh:
         publish(self.spark, df, spec, self.root, self.run_id)
 
     def write_bronze(self) -> None:
-        fresh = VulnPipeline(self.landing, self.clock)
-        self._publish(fresh.bronze_catalog, KEV_RAW)
-        self._publish(fresh.bronze_scores, EPSS_RAW)
+        if self.bronze is not None:
+            kev, epss = self.bronze
+            ts = self.clock.run_ts_col().alias("_ingested_at")
+            kev = kev.select(*vulns.CATALOG_COLUMNS, "_source_file", "_file_modified_at", ts)
+            epss = epss.select(
+                *vulns.SCORE_COLUMNS, "_source_file", "_file_modified_at", ts, *vulns.SCORE_FILE_ATTRIBUTES
+            )
+        else:
+            fresh = VulnPipeline(self.landing, self.clock)
+            kev, epss = fresh.bronze_catalog, fresh.bronze_scores
+        self._publish(kev, KEV_RAW)
+        self._publish(epss, EPSS_RAW)
 
     def write_silver(self) -> None:
         layers = VulnPipeline.from_bronze(
