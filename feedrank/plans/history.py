@@ -228,12 +228,19 @@ HISTORY_OUTPUT = (
 )
 
 
-def catalog_history_scd2(p: VulnPipeline) -> DataFrame:
-    """Type-2 versions of each catalog entry across the snapshot files."""
-    obs, seq = catalog_observations(p)
-    states = h.one_state_per_file(obs, "cve_id", "file_idx", vulns.CATALOG_TRACKED)
+def catalog_states(obs: DataFrame) -> DataFrame:
+    """One tracked-attribute state per (cve_id, file), keyed by file path."""
+    pick = F.min(F.struct(*[F.col(c) for c in vulns.CATALOG_TRACKED]))
+    return obs.groupBy("cve_id", "_source_file").agg(pick.alias("s")).select("cve_id", "_source_file", "s.*")
+
+
+def scd2_from_states(states: DataFrame, seq: DataFrame) -> DataFrame:
+    """Type-2 versions from per-(id, file) states and the ordered file sequence."""
+    indexed = states.join(F.broadcast(seq.select("_source_file", "file_idx")), "_source_file").withColumn(
+        "sig", h.signature(vulns.CATALOG_TRACKED)
+    )
     last_idx = seq.select(F.max("file_idx")).scalar()
-    v = h.versions(states, "cve_id", "file_idx", last_idx)
+    v = h.versions(indexed, "cve_id", "file_idx", last_idx)
     files = F.broadcast(seq)
     opened = files.select(
         F.col("file_idx").alias("version_start"),
@@ -257,6 +264,41 @@ def catalog_history_scd2(p: VulnPipeline) -> DataFrame:
     )
 
 
+def catalog_history_scd2(p: VulnPipeline) -> DataFrame:
+    """Type-2 versions of each catalog entry across the snapshot files."""
+    obs, seq = catalog_observations(p)
+    return scd2_from_states(catalog_states(obs), seq)
+
+
+def high_score_crossings(history: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+    """Per catalog id: the first day its score reached the high threshold after being below it.
+
+    The window is per id with one row per score date.
+    """
+    scored = history.join(catalog_ids.select("cve_id"), "cve_id", "left_semi")
+    w = Window.partitionBy("cve_id").orderBy("score_date")
+    below_before = F.max((F.col("epss_score") < vulns.HIGH_SCORE).cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    flagged = scored.select(
+        "cve_id",
+        "score_date",
+        "epss_score",
+        F.lag("epss_score").over(w).alias("crossed_from"),
+        below_before.alias("_below_before"),
+    )
+    crossings = flagged.where((F.col("epss_score") >= vulns.HIGH_SCORE) & (F.col("_below_before") == 1))
+    first = crossings.groupBy("cve_id").agg(
+        F.min_by(F.struct("score_date", "epss_score", "crossed_from"), "score_date").alias("c")
+    )
+    return first.select(
+        "cve_id",
+        F.col("c.score_date").alias("crossed_on"),
+        F.col("c.epss_score").alias("score"),
+        F.col("c.crossed_from").alias("crossed_from"),
+    )
+
+
 def ransomware_link_changes(p: VulnPipeline) -> DataFrame:
     """Files where an entry's ransomware flag turned true after a false observation."""
     obs, seq = catalog_observations(p)

@@ -542,3 +542,32 @@ def refresh_from_folders(
     bronze = (read_catalog_folder(spark, catalog_dir), read_score_folder(spark, score_dir))
     Refresh(spark, None, RunClock.resolve(as_of), root, bronze=bronze).run()
     return spark.table(KEV_RISK_RANKED.name)
+
+
+def high_score_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries whose daily score first reached one half after being below it."""
+    from feedrank.plans import history
+
+    p = pipeline(spark, tables_dir)
+    return history.high_score_crossings(history.score_history(p), p.silver_catalog)
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows that pass after corrected cleaning, and whether they entered silver."""
+    from feedrank.plans.quarantine import released_rows
+
+    return released_rows(pipeline(spark, tables_dir))
+
+
+def ransomware_use_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries not yet flagged, with a learned probability of becoming ransomware-linked."""
+    from feedrank.plans.models import ransomware_candidates
+
+    return ransomware_candidates(pipeline(spark, tables_dir))
+
+
+def score_rise_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries with a learned probability that their score rises within a week."""
+    from feedrank.plans.models import rise_forecast
+
+    return rise_forecast(pipeline(spark, tables_dir))
