@@ -112,5 +112,20 @@ def glob_regex(pattern: str) -> str:
 
 
 def matches_glob(path: Column | str, pattern: str) -> Column:
-    """Whether the file name of ``path`` matches the glob ``pattern``."""
-    return file_name(path).rlike(glob_regex(pattern))
+    """Whether the file name of ``path`` matches the glob ``pattern``.
+
+    Globs of the forms ``*x``, ``x*`` and ``*x*`` (no other wildcard) become
+    plain string tests, which are cheaper than a regex when Catalyst copies
+    the predicate onto a large table through a join.
+    """
+    name = file_name(path)
+    body = pattern.strip("*")
+    if body and "*" not in body and "?" not in body:
+        starts, ends = pattern.startswith("*"), pattern.endswith("*")
+        if starts and ends:
+            return name.contains(body)
+        if starts:
+            return name.endswith(body)
+        if ends:
+            return name.startswith(body)
+    return name.rlike(glob_regex(pattern))

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 
+# Columns that hold one value for a whole run; ordering on them decides nothing.
+RUN_CONSTANTS = ("_ingested_at",)
+
+
 def whole_row_order(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
     """Ascending order on every remaining orderable column, NULLs first.
 
@@ -47,7 +51,7 @@ def latest(
     already uses, so the tie-break does not repeat them.
     """
     keys = list(keys)
-    tie_break = whole_row_order(df, [*keys, *order_names])
+    tie_break = whole_row_order(df, [*keys, *order_names, *RUN_CONSTANTS])
     window = Window.partitionBy(*keys).orderBy(*order, *tie_break)
     has_key = F.lit(True)
     for k in keys:

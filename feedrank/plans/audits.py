@@ -130,6 +130,11 @@ def conflicting_repeats(catalog_entries: DataFrame, score_entries: DataFrame) ->
     return conflicts(catalog_entries, "cveID", "kev").unionByName(conflicts(score_entries, "cve", "epss"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _dated_score_files(p: VulnPipeline) -> DataFrame:
     """Score files read by the bronze ingest with their landing time and score date."""
     files = p.landing.score_files.where(matches_glob("source_file", vulns.SCORE_PATTERN))
@@ -160,7 +165,7 @@ def late_score_files(p: VulnPipeline) -> DataFrame:
         "source_file",
         "score_date",
         "landed_at",
-        F.datediff(F.to_date("landed_at"), F.col("score_date")).cast("int").alias("days_late"),
+        F.datediff(utc_date(F.col("landed_at")), F.col("score_date")).cast("int").alias("days_late"),
         F.col("_count").alias("landed_after"),
     )
 

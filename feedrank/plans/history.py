@@ -56,19 +56,20 @@ def score_day_over_day(history: DataFrame) -> DataFrame:
     )
 
 
-def latest_two_dates(history: DataFrame):
-    """The latest score date and the latest one before it, as scalar subqueries."""
-    d2 = history.select(F.max("score_date")).scalar()
-    d1 = history.where(F.col("score_date") < d2).select(F.max("score_date")).scalar()
-    return d1, d2
+def latest_two_dates(history: DataFrame) -> DataFrame:
+    """The two latest score dates, labelled ``after`` (latest) and ``before``."""
+    days = history.select("score_date").distinct()
+    top = top_k(days, [F.col("score_date").desc()], 2, rank_col="_n")
+    return top.select("score_date", F.when(F.col("_n") == 1, "after").otherwise("before").alias("_side"))
 
 
 def score_movers(history: DataFrame, silver_catalog: DataFrame, k: int = 20) -> DataFrame:
     """Catalog entries whose score rose most between the two latest score dates."""
-    d1, d2 = latest_two_dates(history)
-    pair = history.where(F.col("score_date").isin(d1, d2)).groupBy("cve_id").agg(
-        F.max(F.when(F.col("score_date") == d1, F.col("epss_score"))).alias("score_before"),
-        F.max(F.when(F.col("score_date") == d2, F.col("epss_score"))).alias("score_after"),
+    # Two rows: a bounded broadcast.
+    sides = F.broadcast(latest_two_dates(history))
+    pair = history.join(sides, "score_date").groupBy("cve_id").agg(
+        F.max(F.when(F.col("_side") == "before", F.col("epss_score"))).alias("score_before"),
+        F.max(F.when(F.col("_side") == "after", F.col("epss_score"))).alias("score_after"),
     )
     both = pair.where(F.col("score_before").isNotNull() & F.col("score_after").isNotNull())
     candidates = both.join(silver_catalog.select("cve_id", "vendor_project"), "cve_id").withColumn(
@@ -230,8 +231,7 @@ HISTORY_OUTPUT = (
 
 def catalog_states(obs: DataFrame) -> DataFrame:
     """One tracked-attribute state per (cve_id, file), keyed by file path."""
-    pick = F.min(F.struct(*[F.col(c) for c in vulns.CATALOG_TRACKED]))
-    return obs.groupBy("cve_id", "_source_file").agg(pick.alias("s")).select("cve_id", "_source_file", "s.*")
+    return h.one_state_per_file(obs, "cve_id", "_source_file", vulns.CATALOG_TRACKED)
 
 
 def scd2_from_states(states: DataFrame, seq: DataFrame) -> DataFrame:

@@ -16,12 +16,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions import matches_glob
+from feedrank.functions import matches_glob, strict_date
 from feedrank.operators import quality
 from feedrank.operators.latest import latest
 from feedrank.operators.ranking import global_rank
 from feedrank.plans import vulns
-from feedrank.session import RunClock
+from feedrank.session import RunClock, checkpoint_dir
+
+# Largest id set broadcast to filter score rows before their shuffle (about
+# 50 MB of ids); a larger catalog is joined without the filter.
+MAX_BROADCAST_IDS = 1_000_000
 from feedrank.sources.attributes import chosen_comment_lines, score_file_attributes
 from feedrank.sources.landed import Landing
 
@@ -75,8 +79,23 @@ def bronze_catalog(landing: Landing, clock: RunClock, pattern: str = vulns.CATAL
 
 def bronze_scores(landing: Landing, clock: RunClock, pattern: str = vulns.SCORE_PATTERN) -> DataFrame:
     """Raw score rows of the files matching ``pattern``, with lineage and attributes."""
+    return bronze_scores_with_date(landing, clock, pattern).drop(PARSED_SCORE_DATE)
+
+
+# The score date parsed once per file, carried next to the raw text.
+PARSED_SCORE_DATE = "_score_date_value"
+
+
+def bronze_scores_with_date(landing: Landing, clock: RunClock, pattern: str = vulns.SCORE_PATTERN) -> DataFrame:
+    """Bronze score rows plus the file's score date already parsed.
+
+    The date is a file attribute, so it is parsed in the per-file table (one
+    row per file) instead of once per score row.
+    """
     files = landing.score_files.where(matches_glob("source_file", pattern))
-    per_file = _score_file_lineage(files, landing.score_heads)
+    per_file = _score_file_lineage(files, landing.score_heads).withColumn(
+        PARSED_SCORE_DATE, strict_date(F.col("_score_date"))
+    )
     rows = landing.score_entries.join(F.broadcast(per_file), "_source_file")
     return rows.select(
         *vulns.SCORE_COLUMNS,
@@ -85,6 +104,7 @@ def bronze_scores(landing: Landing, clock: RunClock, pattern: str = vulns.SCORE_
         clock.run_ts_col().alias("_ingested_at"),
         "_model_version",
         "_score_date",
+        PARSED_SCORE_DATE,
     )
 
 
@@ -112,16 +132,32 @@ def with_deadlines(df: DataFrame, as_of: Column) -> DataFrame:
 class VulnPipeline:
     """All layers of one refresh over one landing, built lazily and shared."""
 
-    def __init__(self, landing: Landing | None, clock: RunClock | None = None):
+    def __init__(
+        self,
+        landing: Landing | None,
+        clock: RunClock | None = None,
+        collapse_null_keys: bool = False,
+    ):
+        """``collapse_null_keys`` keeps a single row for all rows without an id.
+
+        By default every row whose id is missing is kept (and quarantined) on
+        its own, so nothing is lost silently; collapsing gives one such row per
+        feed, chosen by the same recency order as keyed rows.
+        """
         self.landing = landing
         self.clock = clock or RunClock.resolve()
+        self.collapse_null_keys = collapse_null_keys
 
     @classmethod
     def from_bronze(
-        cls, bronze_catalog: DataFrame, bronze_scores: DataFrame, clock: RunClock | None = None
+        cls,
+        bronze_catalog: DataFrame,
+        bronze_scores: DataFrame,
+        clock: RunClock | None = None,
+        collapse_null_keys: bool = False,
     ) -> VulnPipeline:
         """Layers computed from bronze tables already stored, rather than from a landing."""
-        layers = cls(None, clock)
+        layers = cls(None, clock, collapse_null_keys)
         layers.__dict__["bronze_catalog"] = bronze_catalog
         layers.__dict__["bronze_scores"] = bronze_scores
         return layers
@@ -149,7 +185,12 @@ class VulnPipeline:
     @cached_property
     def scores_typed(self) -> DataFrame:
         """Every bronze score row cleaned, not yet deduplicated."""
-        return conform(self.bronze_scores, vulns.score_fields(), vulns.LINEAGE)
+        if self.landing is None:
+            return conform(self.bronze_scores, vulns.score_fields(), vulns.LINEAGE)
+        fields = dict(vulns.score_fields())
+        fields["score_date"] = F.col(PARSED_SCORE_DATE)
+        source = bronze_scores_with_date(self.landing, self.clock)
+        return conform(source, list(fields.items()), vulns.LINEAGE)
 
     @cached_property
     def catalog_latest(self) -> DataFrame:
@@ -173,18 +214,24 @@ class VulnPipeline:
             keep_null_keys=False,
         )
 
+    def _null_id_rows(self, typed: DataFrame, order: list[Column], names: list[str]) -> DataFrame:
+        rows = typed.where(F.col("cve_id").isNull())
+        if not self.collapse_null_keys:
+            return rows
+        return latest(rows.withColumn("_null_group", F.lit(0)), ["_null_group"], order, names).drop("_null_group")
+
     @cached_property
     def catalog_cleaned(self) -> DataFrame:
         """Latest row per id, plus every row whose id is NULL, each on its own."""
-        return self.catalog_latest.unionByName(
-            self.catalog_typed.where(F.col("cve_id").isNull())
-        )
+        nulls = self._null_id_rows(self.catalog_typed, catalog_order(), ["_file_modified_at", "_source_file"])
+        return self.catalog_latest.unionByName(nulls)
 
     @cached_property
     def scores_cleaned(self) -> DataFrame:
-        return self.scores_latest.unionByName(
-            self.scores_typed.where(F.col("cve_id").isNull())
+        nulls = self._null_id_rows(
+            self.scores_typed, score_order(), ["score_date", "_file_modified_at", "_source_file"]
         )
+        return self.scores_latest.unionByName(nulls)
 
     # silver and quarantine -------------------------------------------------
     @cached_property
@@ -210,10 +257,39 @@ class VulnPipeline:
         )
 
     # gold -----------------------------------------------------------------
+    @cached_property
+    def catalog_materialised(self) -> DataFrame:
+        """The silver catalog checkpointed once; the enrichment reads it twice."""
+        checkpoint_dir(self.silver_catalog.sparkSession)
+        return self.silver_catalog.checkpoint(eager=True)
+
+    @cached_property
+    def catalog_scores(self) -> DataFrame:
+        """Silver scores of catalog ids only, with an id filter applied before the shuffle.
+
+        The latest score of an id depends only on that id's rows, so when the
+        catalog's id set is small enough to broadcast (counted, not assumed),
+        score rows are filtered to it map-side and only those are shuffled and
+        deduplicated. Otherwise the full silver scores are used.
+        """
+        catalog = self.catalog_materialised
+        if catalog.count() > MAX_BROADCAST_IDS:
+            return self.silver_scores
+        ids = F.broadcast(catalog.select("cve_id"))
+        typed = self.scores_typed.join(ids, "cve_id", "left_semi")
+        chosen = latest(
+            typed,
+            ["cve_id"],
+            score_order(),
+            order_names=["score_date", "_file_modified_at", "_source_file"],
+            keep_null_keys=False,
+        )
+        return quality.kept(chosen, vulns.SCORE_RULES)
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Silver catalog with its latest trusted score and deadlines, unranked."""
-        return enrich(self.silver_catalog, self.silver_scores, self.clock.as_of_col())
+        return enrich(self.catalog_materialised, self.catalog_scores, self.clock.as_of_col())
 
     @cached_property
     def risk_ranked(self) -> DataFrame:

@@ -22,7 +22,7 @@ from feedrank.plans import vulns
 from feedrank.plans.pipeline import VulnPipeline, enrich, rank_risk
 from feedrank.plans.reports import vendor_summary
 from feedrank.session import RunClock, checkpoint_dir
-from feedrank.sinks.tables import TableSpec, publish, table_state
+from feedrank.sinks.tables import TableSpec, append, publish, table_state
 from feedrank.sources.landed import Landing
 
 KEV_RAW = TableSpec(
@@ -82,6 +82,11 @@ KEV_HISTORY = TableSpec(
     "Type-2 history of catalog entries across snapshot files",
     "silver",
 )
+QUALITY_METRICS = TableSpec(
+    "silver.quality_metrics",
+    "Pass and fail counts of every quality rule, one set per refresh run",
+    "silver",
+)
 RULE_HISTORY = TableSpec(
     "silver.rule_failure_history",
     "Quality-rule failure rates per refresh run, appended run by run",
@@ -141,11 +146,12 @@ class Refresh:
             (layers.catalog_cleaned, vulns.CATALOG_RULES, "kev", KEV, KEV_QUARANTINE),
             (layers.scores_cleaned, vulns.SCORE_RULES, "epss", EPSS, EPSS_QUARANTINE),
         ):
-            # The cleaned view feeds two tables; materialise it once, counting
-            # every rule (drop and warn) over all cleaned rows on the way.
-            observed, observation = quality.observe_rules(cleaned, rules, f"{feed}_rules")
-            shared = observed.checkpoint(eager=True)
-            self.metrics.extend(quality.observed_metrics(observation, rules, feed))
+            # The cleaned view feeds two tables and the rule counts; materialise
+            # it once. The counts (every rule, drop and warn, over all cleaned
+            # rows) are one aggregate over the materialised rows.
+            shared = cleaned.checkpoint(eager=True)
+            counts = quality.rule_metrics(shared, rules, feed).collect()
+            self.metrics.extend(r.asDict() for r in counts)
             self._publish(quality.kept(shared, rules), kept_spec)
             self._publish(
                 quality.quarantined(shared, rules, self.clock.run_ts_col()), quarantine_spec
@@ -159,18 +165,23 @@ class Refresh:
         self._publish(vendor_summary(enriched).select(*[c for c, _, _ in vulns.VENDOR_SUMMARY_COLUMNS]), VENDOR_SUMMARY)
 
     def run(self) -> DataFrame:
-        """Write all eight tables in dependency order; return the ranked list as stored."""
+        """Write all eight tables in dependency order; return the ranked list as stored.
+
+        The pass and fail counts of every rule are appended to
+        silver.quality_metrics, one set per run.
+        """
         self.write_bronze()
         self.write_silver()
+        append(self.spark, self.metrics_frame(), QUALITY_METRICS, self.root)
         self.write_gold()
         return self.spark.table(KEV_RISK_RANKED.name)
 
     def metrics_frame(self) -> DataFrame:
-        """Pass and fail counts per rule observed during this run's silver writes."""
+        """Pass and fail counts per rule counted during this run's silver writes."""
         schema = "feed string, rule string, severity string, passed_rows bigint, failed_rows bigint"
         rows = [(m["feed"], m["rule"], m["severity"], m["passed_rows"], m["failed_rows"]) for m in self.metrics]
-        return self.spark.createDataFrame(rows, schema).withColumn(
-            "run_ts", self.clock.run_ts_col()
+        return self.spark.createDataFrame(rows, schema).withColumns(
+            {"run_id": F.lit(self.run_id), "run_ts": self.clock.run_ts_col()}
         )
 
 

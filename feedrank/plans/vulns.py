@@ -97,8 +97,9 @@ CATALOG_TRACKED = (
 )
 
 # A valid id is CVE-, four ASCII digits, a dash and four or more ASCII digits,
-# matched over the whole text (\z, so a trailing newline fails).
-VALID_CVE_ID = r"cve_id IS NOT NULL AND cve_id RLIKE '^CVE-[0-9]{4}-[0-9]{4,}\\z'"
+# matched over the whole text (\z, so a trailing newline fails). A NULL id
+# gives NULL, which counts as a failure.
+VALID_CVE_ID = r"cve_id RLIKE '^CVE-[0-9]{4}-[0-9]{4,}\\z'"
 
 CATALOG_RULES = (
     Rule("valid_cve_id", VALID_CVE_ID, DROP),
