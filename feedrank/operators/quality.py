@@ -21,6 +21,8 @@ WARN = "warn"
 
 @dataclass(frozen=True)
 class Rule:
+    """A named quality rule: a SQL boolean predicate and a severity (drop or warn)."""
+
     name: str
     predicate: str
     severity: str = DROP
@@ -31,10 +33,12 @@ class Rule:
 
 
 def drop_rules(rules: Sequence[Rule]) -> list[Rule]:
+    """The rules that remove failing rows."""
     return [r for r in rules if r.severity == DROP]
 
 
 def warn_rules(rules: Sequence[Rule]) -> list[Rule]:
+    """The rules that only count failing rows."""
     return [r for r in rules if r.severity == WARN]
 
 
@@ -47,13 +51,10 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
 
 
 def all_pass(rules: Sequence[Rule]) -> Column:
+    """True when a row passes every rule, as one conjunction."""
     return reduce(lambda a, b: a & b, [r.passed() for r in rules], F.lit(True))
 
 
-def with_flags(df: DataFrame, rules: Sequence[Rule], name: str = "_failed_rules") -> DataFrame:
-    return df.withColumn(name, failed_rules(rules))
-
-
 def kept(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows passing every drop rule; the schema is unchanged.
 

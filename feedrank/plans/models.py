@@ -45,6 +45,8 @@ def _probability(pred: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class Fitted:
+    """A fitted model with the rows it was trained on and the held-out rows."""
+
     model: PipelineModel
     train: DataFrame
     test: DataFrame
@@ -100,6 +102,7 @@ def _ransomware_pipeline() -> Pipeline:
 
 
 def fit_ransomware(p: VulnPipeline) -> Fitted:
+    """Fit on four in five labelled entries, holding out the rest by id hash."""
     labelled = materialised(ransomware_features(p)).where(F.col("label").isNotNull())
     train = labelled.where(~_holdout("cve_id"))
     test = labelled.where(_holdout("cve_id"))

@@ -165,14 +165,17 @@ class VulnPipeline:
     # bronze ---------------------------------------------------------------
     @cached_property
     def bronze_catalog(self) -> DataFrame:
+        """Raw catalog rows of every matching snapshot file."""
         return bronze_catalog(self.landing, self.clock)
 
     @cached_property
     def bronze_scores(self) -> DataFrame:
+        """Raw score rows of every matching file, with file attributes."""
         return bronze_scores(self.landing, self.clock)
 
     @cached_property
     def score_file_attributes(self) -> DataFrame:
+        """One row per matching score file with its comment line and attributes."""
         files = self.landing.score_files.where(matches_glob("source_file", vulns.SCORE_PATTERN))
         return score_file_attributes(files, self.landing.score_heads)
 
@@ -228,6 +231,7 @@ class VulnPipeline:
 
     @cached_property
     def scores_cleaned(self) -> DataFrame:
+        """Latest score row per id, plus every row whose id is NULL, each on its own."""
         nulls = self._null_id_rows(
             self.scores_typed, score_order(), ["score_date", "_file_modified_at", "_source_file"]
         )
@@ -236,22 +240,26 @@ class VulnPipeline:
     # silver and quarantine -------------------------------------------------
     @cached_property
     def silver_catalog(self) -> DataFrame:
+        """Cleaned catalog rows that pass the drop rules."""
         # A NULL id always fails valid_cve_id, so silver only needs the keyed rows;
         # they keep the hash partitioning on cve_id for the enrichment join.
         return quality.kept(self.catalog_latest, vulns.CATALOG_RULES)
 
     @cached_property
     def silver_scores(self) -> DataFrame:
+        """Cleaned score rows that pass the drop rules."""
         return quality.kept(self.scores_latest, vulns.SCORE_RULES)
 
     @cached_property
     def catalog_quarantine(self) -> DataFrame:
+        """Cleaned catalog rows that fail a drop rule, with the rules failed."""
         return quality.quarantined(
             self.catalog_cleaned, vulns.CATALOG_RULES, self.clock.run_ts_col()
         )
 
     @cached_property
     def score_quarantine(self) -> DataFrame:
+        """Cleaned score rows that fail a drop rule, with the rules failed."""
         return quality.quarantined(
             self.scores_cleaned, vulns.SCORE_RULES, self.clock.run_ts_col()
         )
@@ -293,10 +301,12 @@ class VulnPipeline:
 
     @cached_property
     def risk_ranked(self) -> DataFrame:
+        """The enriched catalog ranked 1..N in patch-priority order."""
         return rank_risk(self.enriched)
 
     @cached_property
     def vendor_summary(self) -> DataFrame:
+        """Per-vendor rollup of the enriched catalog."""
         from feedrank.plans.reports import vendor_summary
 
         return vendor_summary(self.enriched)

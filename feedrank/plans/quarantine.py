@@ -31,6 +31,7 @@ def lenient_id(c: Column | str) -> Column:
 
 
 def lenient_date(c: Column | str) -> Column:
+    """A date in any of the lenient layouts, white space removed; NULL if none fits."""
     text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"\p{IsWhite_Space}", "")
     return F.coalesce(*[F.try_to_date(text, f) for f in LENIENT_DATE_FORMATS])
 
@@ -99,6 +100,7 @@ def replay(
 
 
 def replay_catalog(p: VulnPipeline) -> tuple[DataFrame, DataFrame]:
+    """Released catalog rows and the catalog silver with them merged in."""
     return replay(
         p.bronze_catalog, p.catalog_quarantine, p.silver_catalog, _corrected_catalog_fields(),
         vulns.CATALOG_RULES, catalog_order(), ["_file_modified_at", "_source_file"], "cveID",
@@ -106,6 +108,7 @@ def replay_catalog(p: VulnPipeline) -> tuple[DataFrame, DataFrame]:
 
 
 def replay_scores(p: VulnPipeline) -> tuple[DataFrame, DataFrame]:
+    """Released score rows and the score silver with them merged in."""
     return replay(
         p.bronze_scores, p.score_quarantine, p.silver_scores, _corrected_score_fields(),
         vulns.SCORE_RULES, score_order(), ["score_date", "_file_modified_at", "_source_file"], "cve",

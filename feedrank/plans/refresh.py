@@ -98,6 +98,7 @@ GOLD = (KEV_RISK_RANKED, VENDOR_SUMMARY)
 
 
 def warehouse_root(spark: SparkSession, root: str | None) -> str:
+    """Where tables are written: ``root``, or the session's warehouse folder."""
     return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
@@ -124,6 +125,7 @@ class Refresh:
         publish(self.spark, df, spec, self.root, self.run_id)
 
     def write_bronze(self) -> None:
+        """Replace both bronze tables with every row of the landing."""
         if self.bronze is not None:
             kev, epss = self.bronze
             ts = self.clock.run_ts_col().alias("_ingested_at")
@@ -138,6 +140,7 @@ class Refresh:
         self._publish(epss, EPSS_RAW)
 
     def write_silver(self) -> None:
+        """Clean the stored bronze tables and replace silver and quarantine tables."""
         layers = VulnPipeline.from_bronze(
             self.spark.table(KEV_RAW.name), self.spark.table(EPSS_RAW.name), self.clock
         )
@@ -158,6 +161,7 @@ class Refresh:
             )
 
     def write_gold(self) -> None:
+        """Rank and roll up the stored silver tables into the two gold tables."""
         enriched = enrich(
             self.spark.table(KEV.name), self.spark.table(EPSS.name), self.clock.as_of_col()
         )

@@ -8,8 +8,6 @@ map-side.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -314,7 +312,3 @@ def vendor_name_variants(silver_catalog: DataFrame) -> DataFrame:
         .select("folded")
     )
     return names.join(shared, "folded", "left_semi").select("folded", "vendor_project", "cve_count")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

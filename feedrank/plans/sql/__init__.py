@@ -14,6 +14,7 @@ _HERE = Path(__file__).parent
 
 
 def available() -> list[str]:
+    """Names of the statements held here."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "landing")
 
 
@@ -21,6 +22,11 @@ def statement(name: str, as_of: str = "2026-06-10", window_days: int = 14, thres
     """The full SQL text of ``name`` with its parameters filled in."""
     shared = (_HERE / "landing.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    # A statement may nest another one by name: __OTHER__ is replaced by its body.
+    for other in available():
+        marker = f"__{other.upper()}__"
+        if marker in body:
+            body = body.replace(marker, (_HERE / f"{other}.sql").read_text().strip().rstrip(";"))
     text = f"WITH {shared.strip().rstrip(',')}\nSELECT * FROM (\n{body}\n) AS result"
     return (
         text.replace(":as_of", f"DATE '{as_of}'")

@@ -187,3 +187,58 @@ kev_state AS (
         FROM kev_obs
     ) WHERE rn = 1
 ),
+run_seq AS (
+    SELECT run_id, as_of_date, started_at, finished_at,
+           row_number() OVER (ORDER BY started_at, run_id) AS seq
+    FROM refresh_runs
+),
+done_runs AS (
+    SELECT *, row_number() OVER (ORDER BY seq) AS done_seq FROM run_seq WHERE finished_at IS NOT NULL
+),
+kev_run_latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT r.run_id, r.seq, r.as_of_date, r.done_seq, t.*,
+               row_number() OVER (
+                   PARTITION BY r.run_id, t.cve_id
+                   ORDER BY t._file_modified_at DESC NULLS LAST, t._source_file DESC NULLS LAST,
+                            t.vendor_project ASC NULLS FIRST, t.product ASC NULLS FIRST,
+                            t.vulnerability_name ASC NULLS FIRST, t.date_added ASC NULLS FIRST,
+                            t.short_description ASC NULLS FIRST, t.required_action ASC NULLS FIRST,
+                            t.due_date ASC NULLS FIRST, t.known_ransomware_use ASC NULLS FIRST,
+                            t.forensic_triage_required ASC NULLS FIRST, t.notes ASC NULLS FIRST,
+                            t.cwes ASC NULLS FIRST) AS rn
+        FROM kev_typed t
+        JOIN catalog_files f ON f.source_file = t._source_file
+        JOIN done_runs r ON f.landed_at <= r.started_at
+        WHERE t.cve_id IS NOT NULL
+    ) WHERE rn = 1
+),
+epss_run_latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT r.run_id, t.*,
+               row_number() OVER (
+                   PARTITION BY r.run_id, t.cve_id
+                   ORDER BY t.score_date DESC NULLS LAST, t._file_modified_at DESC NULLS LAST,
+                            t._source_file DESC NULLS LAST, t.epss_score ASC NULLS FIRST,
+                            t.epss_percentile ASC NULLS FIRST, t.model_version ASC NULLS FIRST) AS rn
+        FROM epss_typed t
+        JOIN score_files f ON f.source_file = t._source_file
+        JOIN done_runs r ON f.landed_at <= r.started_at
+        WHERE t.cve_id IS NOT NULL
+    ) WHERE rn = 1
+),
+kev_run_silver AS (
+    SELECT * FROM kev_run_latest
+    WHERE coalesce(regexp_full_match(cve_id, 'CVE-[0-9]{4}-[0-9]{4,}'), false) AND date_added IS NOT NULL
+),
+epss_run_silver AS (
+    SELECT * FROM epss_run_latest
+    WHERE coalesce(regexp_full_match(cve_id, 'CVE-[0-9]{4}-[0-9]{4,}'), false)
+      AND epss_score IS NOT NULL AND NOT isnan(epss_score) AND epss_score BETWEEN 0 AND 1
+),
+run_enriched AS (
+    SELECT k.run_id, k.seq, k.as_of_date, k.done_seq, k.cve_id, k.vendor_project, k.date_added, k.due_date,
+           k.known_ransomware_use, coalesce(k.due_date < k.as_of_date, false) AS is_past_due,
+           s.epss_score, s.score_date AS epss_score_date
+    FROM kev_run_silver k LEFT JOIN epss_run_silver s ON s.run_id = k.run_id AND s.cve_id = k.cve_id
+),

@@ -54,6 +54,7 @@ def sql_literal(value: str) -> str:
 
 
 def declared_schema(columns: Sequence[tuple[str, str, str]]) -> StructType:
+    """A schema from ``(name, type, comment)`` declarations, comments as field metadata."""
     return StructType(
         [
             StructField(name, _parse_datatype_string(dtype), True, {"comment": comment})
@@ -77,6 +78,7 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame
 
 
 def table_location(root: str, spec: TableSpec) -> str:
+    """The folder of a table: ``<root>/<database>.db/<table>``."""
     return f"{root.rstrip('/')}/{spec.database}.db/{spec.name.split('.')[1]}"
 
 

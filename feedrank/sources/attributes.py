@@ -19,10 +19,12 @@ SCORE_DATE = r"score_date:([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
 def model_version(line: Column) -> Column:
+    """The model version named in a comment line, or NULL."""
     return capture(line, MODEL_VERSION)
 
 
 def score_date_text(line: Column) -> Column:
+    """The ``yyyy-MM-dd`` text after ``score_date:`` in a comment line, or NULL."""
     return capture(line, SCORE_DATE)
 
 

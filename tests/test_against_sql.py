@@ -19,7 +19,12 @@ def run(spark, name, tables_dir):
     return job(spark, tables_dir, **kwargs)
 
 
-@pytest.mark.parametrize("name", available())
+# Statements of streaming results are checked against the streams elsewhere;
+# here every statement whose name is a job runs against that job.
+JOB_STATEMENTS = [name for name in available() if hasattr(jobs, name)]
+
+
+@pytest.mark.parametrize("name", JOB_STATEMENTS)
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, which, sf001, odd):
     tables_dir = sf001 if which == "sf0.01" else odd
