@@ -36,8 +36,14 @@ def canonical_id(c: Column | str) -> Column:
     Normalising does not validate; quality rules decide what a valid id is. The
     function is idempotent.
     """
-    folded = F.translate(_col(c), DASHES, "-" * len(DASHES))
-    return F.nullif(F.upper(F.trim(folded)), F.lit(""))
+    raw = _col(c)
+    # Only non-ASCII text can hold a dash character, so ASCII text skips the
+    # translation (byte length equals character length exactly for ASCII).
+    ascii_only = F.octet_length(raw) == F.char_length(raw)
+    folded = F.when(ascii_only, raw).otherwise(F.translate(raw, DASHES, "-" * len(DASHES)))
+    # A dash never becomes a space, so emptiness is decided on the raw text and
+    # the normalised value is computed once.
+    return F.when(F.trim(raw) != F.lit(""), F.upper(F.trim(folded)))
 
 
 def strict_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
