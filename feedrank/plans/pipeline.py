@@ -11,6 +11,7 @@ from them on first use, so jobs that need several layers share one plan:
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from feedrank.session import RunClock, checkpoint_dir
 # 50 MB of ids); a larger catalog is joined without the filter.
 MAX_BROADCAST_IDS = 1_000_000
 from feedrank.sources.attributes import chosen_comment_lines, score_file_attributes
-from feedrank.sources.landed import Landing
+from feedrank.sources.landed import Landing, spread
 
 
 def catalog_order() -> list[Column]:
@@ -185,16 +186,31 @@ class VulnPipeline:
         """Every bronze catalog row cleaned, not yet deduplicated."""
         return conform(self.bronze_catalog, vulns.catalog_fields(), vulns.LINEAGE)
 
-    @cached_property
-    def scores_typed(self) -> DataFrame:
-        """Every bronze score row cleaned, not yet deduplicated."""
+    def _typed_scores(self, redistribute: bool) -> DataFrame:
         if self.landing is None:
             return conform(self.bronze_scores, vulns.score_fields(), vulns.LINEAGE)
         fields = dict(vulns.score_fields())
         fields["score_date"] = F.col(PARSED_SCORE_DATE)
-        source = bronze_scores_with_date(self.landing, self.clock)
+        landing = self.landing
+        if redistribute:
+            landing = replace(landing, score_entries=spread(landing.score_entries))
+        source = bronze_scores_with_date(landing, self.clock)
         return conform(source, list(fields.items()), vulns.LINEAGE)
 
+    @cached_property
+    def scores_typed(self) -> DataFrame:
+        """Every bronze score row cleaned, not yet deduplicated.
+
+        Every row goes through cleaning and the per-id sort, so a compact input
+        is first redistributed over the cores (see ``sources.landed.spread``).
+        """
+        return self._typed_scores(redistribute=True)
+
+    @cached_property
+    def scores_typed_in_place(self) -> DataFrame:
+        """The same rows without redistribution, for plans that filter them at the scan."""
+        return self._typed_scores(redistribute=False)
+
     @cached_property
     def catalog_latest(self) -> DataFrame:
         """One row per non-NULL id: the row of the most recently modified file."""
@@ -284,7 +300,7 @@ class VulnPipeline:
         if catalog.count() > MAX_BROADCAST_IDS:
             return self.silver_scores
         ids = F.broadcast(catalog.select("cve_id"))
-        typed = self.scores_typed.join(ids, "cve_id", "left_semi")
+        typed = self.scores_typed_in_place.join(ids, "cve_id", "left_semi")
         chosen = latest(
             typed,
             ["cve_id"],

@@ -43,10 +43,7 @@ class Landing:
         def load(name: str) -> DataFrame:
             return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-        tables = {name: load(name) for name in TABLES}
-        for rows in ("catalog_entries", "score_entries"):
-            tables[rows] = spread(tables[rows])
-        return cls(**tables)
+        return cls(**{name: load(name) for name in TABLES})
 
     def visible_at(self, moment: dt.datetime) -> Landing:
         """Only the files that had landed at ``moment`` (``landed_at <= moment``)."""
@@ -66,18 +63,18 @@ class Landing:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that is read in fewer splits than the session has cores.
+    """Redistribute a table that is read in fewer splits than the session has cores.
 
     A compact table (few files, few row groups) is scanned by few tasks, which
     then also run all per-row work before the first shuffle. Only such inputs
-    are redistributed; a table read in many splits is left as it is, so large
-    inputs pay no extra shuffle. The check plans the scan but reads no data.
+    are redistributed; a table read in many splits is returned as it is, so
+    large inputs pay no extra shuffle. The check plans the scan but reads no
+    data. Rows are hashed on their position within their split, which is even
+    and gives the same placement when work is recomputed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    # Hash on the row's position in its split: even, and the same on recompute
-    # (unlike round-robin, it needs no sort of the rows to be deterministic).
     return df.repartition(cores, F.monotonically_increasing_id())
 
 
