@@ -4,7 +4,7 @@ The catalog feed lists vulnerabilities known to be exploited (weekly snapshot
 files); the score feed gives a daily exploitation probability per id. This
 module states their layouts, how each column is cleaned, the eight quality
 rules and the declared gold schemas. Column and rule names are part of the
-published tables' contract.
+published tables' interface.
 """
 
 from __future__ import annotations

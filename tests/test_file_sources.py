@@ -47,6 +47,7 @@ def test_score_folder_matches_tables(spark, sf0001, staged):
 
 
 def test_file_without_header_fails_clearly(spark):
+    # A made-up file with a data row and no header row.
     folder = tempfile.mkdtemp(prefix="feedrank-bad-")
     with open(os.path.join(folder, "a.csv"), "w") as fh:
         fh.write("CVE-2024-0001,Acme\n")
@@ -55,6 +56,8 @@ def test_file_without_header_fails_clearly(spark):
 
 
 def test_shifted_layouts_bind_by_name(spark):
+    # Two made-up files in different layouts: an old one without forensicTriage
+    # and a new one with an extra column and a quoted multi-line value.
     folder = tempfile.mkdtemp(prefix="feedrank-layouts-")
     with open(os.path.join(folder, "old.csv"), "w") as fh:
         fh.write("cveID,dateAdded,notes,cwes\nCVE-2024-0001,2024-01-01,n1,CWE-1\n")

@@ -1,4 +1,4 @@
-"""Column functions on small, deliberately dirty inputs."""
+"""Column functions on small, deliberately dirty inputs (ids and values are made up for the tests)."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""Operators: latest per key, quality gates, ranking, on small hand-made rows."""
+"""Operators: latest per key, quality gates, ranking, on small hand-made rows (made up for the tests)."""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Quarantine replay on hand-made rows: corrected ids and dates are released and merged."""
+"""Quarantine replay on hand-made rows: corrected ids and dates are released and merged.
+
+The ids and dates are made up for the test.
+"""
 
 import datetime as dt
 
