@@ -14,7 +14,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm import chat, exact_copies, mixing, packing, secret_scan
+from feedrank.llm import (
+    chat,
+    exact_copies,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    secret_scan,
+    text_model,
+    token_counts,
+)
 from feedrank.llm.frames import WORD
 from feedrank.operators.ranking import global_rank
 
@@ -95,3 +106,51 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of every document, learnt from the labels that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = documents(spark, tables).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").filter(~held_out)
+    model = quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return quality.with_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of each document over five-word shingles and a similarity of 0.75."""
+    return near_copies.near_copy_groups(documents(spark, tables)).select(
+        F.col("id").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        F.col("component").alias("component_id"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one by inner product."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return neighbours.nearest(vectors, "vec_id % 20 = 0", k=20)
+
+
+def text_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each text is under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = documents(spark, tables).select(F.col("doc_id").alias("id"), "text", (~held_out).alias("learnt"))
+    return text_model.score_texts(docs).select(
+        F.col("id").alias("doc_id"),
+        (F.crc32(F.col("id").cast("string")) % 7 == 2).alias("held_out"),
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        F.col("learnt_tokens").alias("train_tokens"),
+        F.col("base").alias("base_score"),
+        "score",
+    )
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of tokens of each document, as a training budget counts them."""
+    docs = documents(spark, tables).select("doc_id", "source", "text")
+    return token_counts.with_token_counts(docs).select("doc_id", "source", "n_tokens")
