@@ -2,10 +2,11 @@
 
 A text is coded as its lower-cased words, each closed by a space, and one end. Each byte is
 eight binary decisions; the context of a decision is the bytes before it in its word,
-nearest first, and then which of a few very frequent words came last before the word, which
-tells languages and kinds of text apart. Every node of the tree of contexts keeps how often either bit followed, which
-gives a Krichevsky-Trofimov estimate, and the estimates of all depths are mixed by how well
-each depth coded the learnt texts.
+nearest first, and then the group of the last very frequent word before it. Frequent words
+that follow each other form a group, which tells languages and kinds of text apart. Every
+node of the tree of contexts keeps how often either bit followed, which gives a
+Krichevsky-Trofimov estimate, and the estimates of all depths are mixed by how well each
+depth coded the learnt texts.
 
 All counts come from all learnt texts and stay distributed: words are counted, the counted
 words give the counts of contexts, contexts with one nearest byte form a subtree that is
@@ -21,6 +22,7 @@ texts every decision has probability one half.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,8 +34,8 @@ from pyspark.sql import functions as F
 from feedrank.llm.frames import kept_once, small_side
 from feedrank.llm.words import Words, mixed, words_of
 
-DEPTH = 7
-# The frequent words whose last occurrence is part of the context; at most 31.
+DEPTH = 6
+# The very frequent words whose groups are part of the context; at most 31.
 SIGNALS = 31
 # Words looked up beside the texts: the most frequent ones, which skew any exchange.
 FREQUENT_WORDS = 1 << 17
@@ -45,8 +47,33 @@ BROADCAST_CONTEXTS = 4_000_000
 _END = np.uint64(0x656E64)
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of about the most frequent words: the sum of what leads in each part."""
+@dataclass
+class Signals:
+    """Hashes of very frequent words, sorted, and the group of each, from 1."""
+
+    names: np.ndarray
+    groups: np.ndarray
+
+    def before(self, w: Words, groups: np.ndarray) -> np.ndarray:
+        """The group of the last signal before each word, then before each text's end."""
+        last = np.zeros(len(w.hashes) + 1, dtype=np.int64)
+        code = np.zeros(len(w.hashes) + 1, dtype=np.int64)
+        if len(self.names):
+            at = np.minimum(np.searchsorted(self.names, w.hashes), len(self.names) - 1)
+            there = self.names[at] == w.hashes
+            code[1:] = np.where(there, groups[at], 0)
+            last[1:] = np.where(there, np.arange(1, len(there) + 1), 0)
+        last = np.maximum.accumulate(last)
+        start = w.bounds[:-1]
+        before = np.concatenate((last[:-1], last[w.bounds[1:]]))
+        start = np.concatenate((np.repeat(start, np.diff(w.bounds)), start))
+        return np.where(before > start, code[before], 0)
+
+
+def find_signals(docs: DataFrame) -> Signals:
+    """About the most frequent words, by the sums of what leads in each part of the texts;
+    those next to the most frequent one more often than by chance form a group with it,
+    and so on with the others."""
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,43 +81,59 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
                 found, n = np.unique(w.hashes, return_counts=True)
                 top = np.argsort(-n, kind="stable")[: 4 * SIGNALS]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[top].view(np.int64)), pa.array(n[top])], ["hash", "n"]
+                    [pa.array(found[top].view(np.int64)), pa.array(n[top])], ["name", "n"]
                 )
 
-    counts = docs.select("text").mapInArrow(leading, "hash long, n long").groupBy("hash").sum("n")
-    top = counts.orderBy(F.desc("sum(n)"), "hash").limit(SIGNALS).toPandas()
-    return np.sort(top["hash"].to_numpy(dtype=np.int64)).view(np.uint64)
+    texts = docs.select("text")
+    counts = texts.mapInArrow(leading, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "name").limit(SIGNALS).toPandas()
+    names = np.sort(top["name"].to_numpy(dtype=np.int64).view(np.uint64))
+    size = len(names) + 1
+    found = Signals(names, np.arange(1, size))
 
-
-def _tokens(w: Words, names: np.ndarray) -> tuple[np.ndarray, ...]:
+    def following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in words_of(batch.column("text")):
+                before = found.before(w, found.groups)[: len(w.hashes)]
+                at = np.minimum(np.searchsorted(names, w.hashes), size - 2)
+                pair = (before * size + at + 1)[(names[at] == w.hashes) & (before > 0)]
+                pair, n = np.unique(pair, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+
+    if not len(names):
+        return found
+    # One row for each two signals.
+    pairs = texts.mapInArrow(following, "pair long, n long").groupBy("pair").sum("n").toPandas().to_numpy()
+    after = np.zeros(size * size)
+    after[pairs[:, 0]] = pairs[:, 1]
+    after = after.reshape(size, size)[1:, 1:]
+    after = after + after.T
+    often = after.sum(axis=1)
+    near = after * often.sum() > np.outer(often, often)
+    groups = np.zeros(len(names), dtype=np.int64)
+    for leader in np.argsort(-often, kind="stable"):
+        if not groups[leader]:
+            groups[(near[leader] & (groups == 0)) | (np.arange(len(names)) == leader)] = groups.max() + 1
+    return Signals(names, groups)
+
+
+def _tokens(w: Words, signals: Signals) -> tuple[np.ndarray, ...]:
     """The words and ends of some texts: text, signal, hash, and hash of word and signal."""
     texts = np.arange(len(w.bounds) - 1)
-    owner = np.repeat(texts, np.diff(w.bounds))
-    # 1 + position of the last signal up to each word; 0 before the first word.
-    last = np.zeros(len(w.hashes) + 1, dtype=np.int64)
-    code = np.zeros(len(w.hashes) + 1, dtype=np.uint64)
-    if len(names):
-        at = np.minimum(np.searchsorted(names, w.hashes), len(names) - 1)
-        there = names[at] == w.hashes
-        code[1:] = np.where(there, at + 1, 0)
-        last[1:] = np.where(there, np.arange(1, len(there) + 1), 0)
-    last = np.maximum.accumulate(last)
-    start = w.bounds[:-1]
-    before = np.concatenate((last[:-1], last[w.bounds[1:]]))
-    owner = np.concatenate((owner, texts))
-    signal = np.where(before > start[owner], code[before], np.uint64(0))
+    owner = np.concatenate((np.repeat(texts, np.diff(w.bounds)), texts))
+    signal = signals.before(w, signals.groups)
     hashes = np.concatenate((w.hashes, np.full(len(texts), _END)))
-    pair = mixed(hashes + signal * np.uint64(0x9E3779B97F4A7C15))
+    pair = mixed(hashes + signal.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return owner, signal, hashes.view(np.int64), pair.view(np.int64)
 
 
-def _count_words(names: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(signals: Signals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``pair, hash, word, n``: a batch's distinct words after each signal, led by the signal
     as a byte, and their number in learnt texts."""
     for batch in batches:
         learnt = batch.column("learnt").to_numpy(zero_copy_only=False).astype(np.int64)
         for w in words_of(batch.column("text")):
-            owner, signal, hashes, pair = _tokens(w, names)
+            owner, signal, hashes, pair = _tokens(w, signals)
             found, first, place = np.unique(pair, return_index=True, return_inverse=True)
             text, size = w.lowered(), len(w.hashes)
             starts, ends = w.starts.tolist(), w.ends.tolist()
@@ -241,10 +284,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     frequencies with one added to each; and ``score``, that of this model.
     """
     docs = docs.select("id", "text", F.coalesce("learnt", F.lit(False)).alias("learnt"))
-    names = frequent_words(docs)
+    signals = find_signals(docs)
     words = kept_once(
         docs.select("text", "learnt")
-        .mapInArrow(partial(_count_words, names), "pair long, hash long, word binary, n long")
+        .mapInArrow(partial(_count_words, signals), "pair long, hash long, word binary, n long")
         .groupBy("pair", "hash", "word")
         .agg(F.sum("n").alias("n"))
     )
@@ -287,7 +330,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("id")
             for w in words_of(batch.column("text")):
-                owner, _, _, pair = _tokens(w, names)
+                owner, _, _, pair = _tokens(w, signals)
                 there, *found = look_up(hot, pair)
                 texts = len(w.bounds) - 1
                 sums_so_far = [np.bincount(owner, x, texts) for x in found]
