@@ -40,8 +40,10 @@ from feedrank.llm.words import Words, mixed, words_of
 
 # The share of the n-gram order that the leading fragments cover.
 LEADING = Fraction(1, 2)
-# About how many n-grams a fragment holds, and documents a block.
+# About how many n-grams a fragment holds at most, the fewest fragments, and about how many
+# documents a block holds.
 FRAGMENT_MEMBERS = 2_000_000
+LEAST_FRAGMENTS = 64
 BLOCK_DOCS = 2_048
 # Up to this many documents left over, their ids are broadcast to pick out their texts.
 BROADCAST_IDS = 1_000_000
@@ -116,7 +118,9 @@ def _segments(docs: DataFrame, n: int, fragments: int, leading: int) -> DataFram
 
 def _shared(segments: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """Of one fragment: each member, its document's row, and how many documents have it."""
-    rows = segments.groupby("id", sort=False)["members"].agg(b"".join)
+    rows = segments.set_index("id")["members"]
+    if not rows.index.is_unique:
+        rows = rows.groupby(level=0).agg(b"".join)
     members = np.frombuffer(b"".join(rows), dtype=np.uint64)
     owner = np.repeat(np.arange(len(rows)), rows.map(len).to_numpy() // 8)
     order = np.argsort(members, kind="stable")
@@ -212,24 +216,26 @@ def near_copy_groups(
     members = classes.agg(F.sum("size")).first()[0] or 0
 
     # Leading fragments, over all documents: copies only make an n-gram look shared.
-    leading = max(2, int(members * LEADING) // FRAGMENT_MEMBERS)
-    fragments = int(leading / LEADING)
-
-    def alone(rows: DataFrame, first: int) -> DataFrame:
-        counted = _segments(rows, n, fragments, first).groupBy("fragment").applyInPandas(
-            _count_shared, "id long, alone long"
-        )
-        return counted.groupBy("id").agg(F.sum("alone").alias("alone"))
+    fragments = max(LEAST_FRAGMENTS, members // FRAGMENT_MEMBERS)
+    alone = (
+        _segments(docs, n, fragments, int(fragments * LEADING))
+        .groupBy("fragment")
+        .applyInPandas(_count_shared, "id long, alone long")
+        .groupBy("id")
+        .agg(F.sum("alone").alias("alone"))
+    )
 
     need = F.ceil(F.col("size") * threshold.numerator / F.lit(threshold.denominator))
     left = kept_once(
-        classes.join(alone(docs, leading), "id", "left")
+        classes.join(alone, "id", "left")
         .filter(F.col("size") - F.coalesce("alone", F.lit(0)) >= need)
         .select("id", "size")
     )
-    ids = small_side(left.select("id"), left.count(), BROADCAST_IDS)
+    n_left, members = left.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    ids = small_side(left.select("id"), n_left, BROADCAST_IDS)
 
-    # All fragments, over what is left.
+    # All fragments, over what is left, which takes fewer of them.
+    fragments = max(8, members // FRAGMENT_MEMBERS)
     shared = (
         _segments(docs.join(ids, "id", "left_semi"), n, fragments, fragments)
         .groupBy("fragment")
@@ -266,7 +272,7 @@ def near_copy_groups(
         .withColumn("high", F.greatest("part", "other"))
     )
     # Small neighbourhoods share a task's table; a part of a large one has its own.
-    together = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(fragments * 4))).otherwise(
+    together = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(fragments * 8))).otherwise(
         F.xxhash64("component", "low", "high")
     )
 
