@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.llm.frames import kept_once, small_side
+from feedrank.llm.frames import kept_once
 from feedrank.llm.words import Words, mixed, words_of
 
 DEPTH = 6
@@ -40,11 +40,12 @@ SIGNALS = 31
 # Words looked up beside the texts: the most frequent ones, which skew any exchange.
 FREQUENT_WORDS = 1 << 17
 FRAGMENT_WORDS = 250_000
-# Up to this many scored contexts, their table is broadcast to the words.
-BROADCAST_CONTEXTS = 4_000_000
+# Up to this many scored contexts (12 bytes each), their table is sent to the words.
+SENT_CONTEXTS = 8_000_000
 
 # The end of a text is coded and counted like a word of its own.
 _END = np.uint64(0x656E64)
+_NONE = np.zeros(0, dtype=np.int64)
 
 
 @dataclass
@@ -132,20 +133,26 @@ def _count_words(signals: Signals, batches: Iterator[pa.RecordBatch]) -> Iterato
     as a byte, and their number in learnt texts."""
     for batch in batches:
         learnt = batch.column("learnt").to_numpy(zero_copy_only=False).astype(np.int64)
+        pairs, names, words, counts = [_NONE], [_NONE], [], [_NONE]
         for w in words_of(batch.column("text")):
             owner, signal, hashes, pair = _tokens(w, signals)
             found, first, place = np.unique(pair, return_index=True, return_inverse=True)
             text, size = w.lowered(), len(w.hashes)
             starts, ends = w.starts.tolist(), w.ends.tolist()
-            words = [
+            words += [
                 bytes((code,)) + (text[starts[i] : ends[i]] if i < size else b"\n")
                 for i, code in zip(first.tolist(), signal[first].tolist())
             ]
-            n = np.bincount(place, learnt[w.first + owner], len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(hashes[first]), pa.array(words, pa.binary()), pa.array(n)],
-                ["pair", "hash", "word", "n"],
-            )
+            pairs.append(found)
+            names.append(hashes[first])
+            counts.append(np.bincount(place, learnt[w.first + owner], len(found)).astype(np.int64))
+        found, first, place = np.unique(np.concatenate(pairs), return_index=True, return_inverse=True)
+        n = np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+        own = pa.array([words[i] for i in first.tolist()], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found), pa.array(np.concatenate(names)[first]), own, pa.array(n)],
+            ["pair", "hash", "word", "n"],
+        )
 
 
 def _decisions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -276,7 +283,29 @@ def context_scores(contexts: DataFrame) -> DataFrame:
     return contexts.groupBy(nearest).applyInPandas(score, "key long, score double")
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def word_scores(words: DataFrame, scores: DataFrame, most: int) -> DataFrame:
+    """``pair, score``: the summed scores of the contexts in each word.
+
+    Up to ``most`` scored contexts are looked up where the words are; more are joined.
+    """
+    if scores.count() > most:
+        contexts = words.mapInArrow(_word_contexts, "pair long, key long").join(scores, "key")
+        return contexts.groupBy("pair").agg(F.sum("score").alias("score"))
+    table = scores.orderBy("key").toArrow()
+    keys = table["key"].to_numpy()
+    values = table["score"].to_numpy().astype(np.float32)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                owner, key = _decisions(batch.column("word").to_pylist())
+                score = np.bincount(owner, values[np.searchsorted(keys, key)], len(batch))
+                yield pa.RecordBatch.from_arrays([batch.column("pair"), pa.array(score)], ["pair", "score"])
+
+    return words.select("pair", "word").mapInArrow(look_up, "pair long, score double")
+
+
+def score_texts(docs: DataFrame, sent_contexts: int = SENT_CONTEXTS) -> DataFrame:
     """Score ``docs`` (``id, text, learnt``), learning from the rows whose ``learnt`` is true.
 
     Returns ``id``; ``tokens``, the text's words and its end; ``known``, how many of them the
@@ -299,12 +328,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     contexts = words.mapInArrow(_count_contexts, "key long, n long")
     contexts = kept_once(contexts.groupBy("key").agg(F.sum("n").alias("n")))
     scores = kept_once(context_scores(contexts))
-    by_word = (
-        words.mapInArrow(_word_contexts, "pair long, key long")
-        .join(small_side(scores, scores.count(), BROADCAST_CONTEXTS), "key")
-        .groupBy("pair")
-        .agg(F.sum("score").alias("score"))
-    )
+    by_word = word_scores(words, scores, sent_contexts)
     words = kept_once(
         words.select("pair", "hash", F.col("n").alias("often"))
         .join(counts, "hash")
@@ -312,7 +336,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         .select("pair", "often", "n", "score")
     )
 
-    frequent = words.orderBy(F.desc("often"), "pair").limit(FREQUENT_WORDS).toPandas().sort_values("pair")
+    frequent = words.orderBy(F.desc("often"), "pair").limit(FREQUENT_WORDS).toArrow().sort_by("pair")
     hot = tuple(frequent[c].to_numpy() for c in ("pair", "n", "score"))
     fragments = max(8, vocabulary // FRAGMENT_WORDS)
 
