@@ -44,7 +44,7 @@ LEADING = Fraction(1, 2)
 # documents a block holds.
 FRAGMENT_MEMBERS = 2_000_000
 LEAST_FRAGMENTS = 64
-BLOCK_DOCS = 2_048
+BLOCK_DOCS = 1_024
 # Up to this many documents left over, their ids are broadcast to pick out their texts.
 BROADCAST_IDS = 1_000_000
 
@@ -184,8 +184,10 @@ def similar_links(sizes: np.ndarray, sets: list[np.ndarray], threshold: Fraction
         part = np.zeros((len(sets), width), dtype=np.float32)
         part[owner[a:b], column[a:b] - start] = 1
         overlap += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    linked = threshold.denominator * overlap.astype(np.float64) >= threshold.numerator * union
+    linked = np.empty(overlap.shape, dtype=bool)
+    for i, row in enumerate(overlap):
+        row = row.astype(np.int64)
+        linked[i] = threshold.denominator * row >= threshold.numerator * (sizes[i] + sizes - row)
     np.fill_diagonal(linked, True)
     label = np.arange(len(sets))
     while True:

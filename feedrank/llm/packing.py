@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from feedrank.llm.frames import kept_once
 
 # Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # Characters that Python's split() takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -76,15 +76,16 @@ def cut_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordIds(path)
-        for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
-                ids = words.of(text) + end
-                for piece, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at : at + step]
-                    rows.append((key, piece, at // 4, len(part) // 4, part))
-            out = pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
-            yield out.astype({"id": batch["id"].dtype})
+        for whole in batches:
+            for first in range(0, len(whole), 500):  # keeps the ids in memory few
+                batch, rows = whole.iloc[first : first + 500], []
+                for key, text in zip(batch["id"], batch["text"], strict=True):
+                    ids = words.of(text) + end
+                    for piece, at in enumerate(range(0, len(ids), step)):
+                        part = ids[at : at + step]
+                        rows.append((key, piece, at // 4, len(part) // 4, part))
+                out = pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+                yield out.astype({"id": batch["id"].dtype})
 
     schema = T.StructType(
         [
