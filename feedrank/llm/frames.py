@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,17 @@ def spare(df: DataFrame, name: str) -> str:
 
 
 def kept_once(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the session's shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, as Parquet in the session's shared checkpoint folder.
+
+    Unlike checkpoint() this compresses the rows and tells Spark their true size. The files
+    are deleted when the application ends.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark)}/kept-{uuid.uuid4()}"
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def small_side(df: DataFrame, rows: int, most: int) -> DataFrame:
