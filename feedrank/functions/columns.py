@@ -49,9 +49,12 @@ def canonical_id(c: Column | str) -> Column:
 def strict_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse text that is exactly ``fmt`` and a real calendar date, else NULL.
 
-    The text is not trimmed: padded, one-digit or impossible dates give NULL.
+    The text is not trimmed: padded, one-digit, signed or impossible dates give NULL.
     """
-    return F.try_to_date(_col(c), fmt)
+    text = _col(c)
+    # Spark also reads years with a sign or more than four digits.
+    exact = (F.char_length(text) == len(fmt)) & ~text.startswith("-") & ~text.startswith("+")
+    return F.when(exact, F.try_to_date(text, fmt))
 
 
 def safe_double(c: Column | str) -> Column:

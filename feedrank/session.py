@@ -59,7 +59,7 @@ class RunClock:
         cls, as_of: dt.date | str | None = None, run_ts: dt.datetime | None = None
     ) -> RunClock:
         """Fix the run's clock: ``as_of`` defaults to the run's UTC date."""
-        now = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = run_ts or dt.datetime.now(dt.timezone.utc)
         return cls(as_of=to_date(as_of) or now.date(), run_ts=now)
 
     def as_of_col(self) -> Column:
