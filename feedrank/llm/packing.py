@@ -42,18 +42,25 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
-
-    def of(self, text: str) -> bytes:
-        if _SEPARATORS.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text. Words not met before are tokenised together."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        split = [None if _SEPARATORS.search(text) else text.split() for text in texts]
+        new = list({word for words in split if words for word in words if word not in self})
+        # Spark already runs a task on each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[word] = _packed(found.ids)
+        for text, words in zip(texts, split):
+            if words is None:
+                yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            else:
+                yield b"".join(map(self.__getitem__, words))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def cut_pieces(
@@ -79,8 +86,8 @@ def cut_pieces(
         for whole in batches:
             for first in range(0, len(whole), 500):  # keeps the ids in memory few
                 batch, rows = whole.iloc[first : first + 500], []
-                for key, text in zip(batch["id"], batch["text"], strict=True):
-                    ids = words.of(text) + end
+                for key, ids in zip(batch["id"], words.of(batch["text"].tolist()), strict=True):
+                    ids += end
                     for piece, at in enumerate(range(0, len(ids), step)):
                         part = ids[at : at + step]
                         rows.append((key, piece, at // 4, len(part) // 4, part))
