@@ -28,6 +28,24 @@ def score_date_text(line: Column) -> Column:
     return capture(line, SCORE_DATE)
 
 
+def comment_choice(line: Column) -> Column:
+    """A comment line with its attributes, as a struct whose minimum is the line to use.
+
+    Lines yielding an attribute come first, then the smallest text; NULL for a
+    line that is no comment.
+    """
+    version, date = model_version(line), score_date_text(line)
+    return F.when(
+        line.startswith("#"),
+        F.struct(
+            (version.isNull() & date.isNull()).alias("no_attribute"),
+            line.alias("header_line"),
+            version.alias("model_version"),
+            date.alias("score_date_text"),
+        ),
+    )
+
+
 def chosen_comment_lines(heads: DataFrame, path_col: str = "source_file") -> DataFrame:
     """One ``#`` line per file: a line yielding an attribute first, then the smallest.
 
@@ -35,22 +53,8 @@ def chosen_comment_lines(heads: DataFrame, path_col: str = "source_file") -> Dat
     header_line, model_version, score_date_text)``. Grouping by file is a
     partial aggregate, so a file with many comment lines is reduced map-side.
     """
-    comments = heads.where(F.col("line").startswith("#")).select(
-        F.col(path_col),
-        F.col("line"),
-        model_version(F.col("line")).alias("model_version"),
-        score_date_text(F.col("line")).alias("score_date_text"),
-    )
-    no_attribute = F.col("model_version").isNull() & F.col("score_date_text").isNull()
-    best = F.min(
-        F.struct(
-            no_attribute.alias("no_attribute"),
-            F.col("line").alias("header_line"),
-            F.col("model_version"),
-            F.col("score_date_text"),
-        )
-    ).alias("best")
-    return comments.groupBy(path_col).agg(best).select(
+    comments = heads.where(F.col("line").startswith("#"))
+    return comments.groupBy(path_col).agg(F.min(comment_choice(F.col("line"))).alias("best")).select(
         path_col,
         "best.header_line",
         "best.model_version",
@@ -66,7 +70,7 @@ def score_file_attributes(files: DataFrame, heads: DataFrame) -> DataFrame:
     chosen = chosen_comment_lines(heads.select("source_file", "line"))
     return (
         files.select("source_file")
-        .join(F.broadcast(chosen), "source_file", "left")
+        .join(chosen, "source_file", "left")
         .select(
             "source_file",
             "header_line",

@@ -69,6 +69,32 @@ def test_shifted_layouts_bind_by_name(spark):
     assert rows["CVE-2024-0002"].forensicTriage == "Yes" and rows["CVE-2024-0002"].vendorProject is None
 
 
+def test_wide_files_keep_every_column(spark):
+    # A made-up file with 150 columns that no layout expects.
+    folder = tempfile.mkdtemp(prefix="feedrank-wide-")
+    names = [f"extra{i}" for i in range(150)]
+    with open(os.path.join(folder, "wide.csv"), "w") as fh:
+        fh.write(",".join(["cveID", "dateAdded", *names]) + "\n")
+        fh.write(",".join(["CVE-2024-0001", "2024-01-01", *[f"v{i}" for i in range(150)]]) + "\n")
+    row = read_catalog_folder(spark, folder, rescue=True).collect()[0]
+    assert row._rescued_data == {n: f"v{i}" for i, n in enumerate(names)}
+
+
+def test_score_columns_bind_by_name(spark):
+    # Made-up score files: columns in another order, one more column, and no header.
+    folder = tempfile.mkdtemp(prefix="feedrank-scores-")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("#model_version:v1,score_date:2024-01-01\ncve,percentile,model,epss\nCVE-2024-0001,0.9,m,0.1\n")
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("cve,epss,percentile\nCVE-2024-0002,0.2,0.8\n")
+    rows = {r.cve: (r.epss, r.percentile, r._model_version) for r in read_score_folder(spark, folder).collect()}
+    assert rows == {"CVE-2024-0001": ("0.1", "0.9", "v1"), "CVE-2024-0002": ("0.2", "0.8", None)}
+    with open(os.path.join(folder, "c.csv"), "w") as fh:
+        fh.write("CVE-2024-0003,0.2,0.8\n")
+    with pytest.raises(LayoutError, match="c.csv"):
+        read_score_folder(spark, folder)
+
+
 def test_refresh_from_folders_equals_refresh_from_tables(spark, sf0001, staged):
     root = tempfile.mkdtemp(prefix="feedrank-folders-")
     from_files = jobs.refresh_from_folders(
