@@ -52,16 +52,20 @@ def latest(
     """
     keys = list(keys)
     tie_break = whole_row_order(df, [*keys, *order_names, *RUN_CONSTANTS])
-    window = Window.partitionBy(*keys).orderBy(*order, *tie_break)
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    chosen = (
-        df.where(has_key)
-        .withColumn("_latest_rn", F.row_number().over(window))
+    groups = keys
+    if keep_null_keys:
+        # A row without a key is a group of its own, so one pass serves both kinds
+        # and such rows spread over all tasks.
+        df = df.withColumn("_own_group", F.when(~has_key, F.monotonically_increasing_id()))
+        groups = [*keys, "_own_group"]
+    else:
+        df = df.where(has_key)
+    window = Window.partitionBy(*groups).orderBy(*order, *tie_break)
+    return (
+        df.withColumn("_latest_rn", F.row_number().over(window))
         .where(F.col("_latest_rn") == 1)
-        .drop("_latest_rn")
+        .drop("_latest_rn", "_own_group")
     )
-    if not keep_null_keys:
-        return chosen
-    return chosen.unionByName(df.where(~has_key))

@@ -11,9 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedrank.plans import refresh as tables
 from feedrank.plans import reports
 from feedrank.plans.pipeline import VulnPipeline
-from feedrank.session import RunClock
+from feedrank.session import RunClock, checkpoint_dir
+from feedrank.sinks.tables import TableSpec, append, publish
 from feedrank.sources.landed import Landing
 
 
@@ -28,14 +30,23 @@ def pipeline(
 
 
 # bronze ---------------------------------------------------------------------
-def bronze_catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw text rows of every catalog ``*.csv`` snapshot, with file lineage."""
-    return pipeline(spark, tables_dir).bronze_catalog
+def _publish(spark: SparkSession, p: VulnPipeline, df: DataFrame, spec: TableSpec, root: str | None) -> DataFrame:
+    """Write ``df`` as the table ``spec`` and return the table as stored."""
+    run = tables.Refresh(spark, p.landing, p.clock, root)
+    publish(spark, df, spec, run.root, run.run_id)
+    return spark.table(spec.name)
 
 
-def bronze_score_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw text rows of every ``*.csv*`` score file, with lineage and file attributes."""
-    return pipeline(spark, tables_dir).bronze_scores
+def bronze_catalog_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write bronze.kev_raw: raw text rows of every catalog ``*.csv`` snapshot, with file lineage."""
+    p = pipeline(spark, tables_dir)
+    return _publish(spark, p, p.bronze_catalog, tables.KEV_RAW, root)
+
+
+def bronze_score_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write bronze.epss_raw: raw text rows of every ``*.csv*`` score file, with lineage and attributes."""
+    p = pipeline(spark, tables_dir)
+    return _publish(spark, p, p.bronze_scores, tables.EPSS_RAW, root)
 
 
 def score_file_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,35 +65,61 @@ def scores_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline(spark, tables_dir).scores_cleaned
 
 
-def silver_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trusted catalog: cleaned rows passing both drop rules."""
-    return pipeline(spark, tables_dir).silver_catalog
+def _write_catalog(spark: SparkSession, tables_dir: str, root: str | None) -> None:
+    """Write the silver and quarantine tables of the catalog together, and count every rule."""
+    p = pipeline(spark, tables_dir)
+    run = tables.Refresh(spark, p.landing, p.clock, root)
+    run.write_catalog(p.catalog_cleaned)
+    run.write_metrics()
+
+
+def _write_scores(spark: SparkSession, tables_dir: str, root: str | None) -> None:
+    """Write the silver and quarantine tables of the scores together, and count every rule."""
+    p = pipeline(spark, tables_dir)
+    run = tables.Refresh(spark, p.landing, p.clock, root)
+    run.write_scores(p.scores_cleaned)
+    run.write_metrics()
+
+
+def silver_catalog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write silver.kev, the trusted catalog: cleaned rows passing both drop rules."""
+    _write_catalog(spark, tables_dir, root)
+    return spark.table(tables.KEV.name)
 
 
-def catalog_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned catalog rows failing a drop rule, with the rules they failed."""
-    return pipeline(spark, tables_dir).catalog_quarantine
+def catalog_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write silver.kev_quarantine: cleaned catalog rows failing a drop rule, with the rules they failed."""
+    _write_catalog(spark, tables_dir, root)
+    return spark.table(tables.KEV_QUARANTINE.name)
 
 
-def silver_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trusted latest score per id: cleaned rows passing both drop rules."""
-    return pipeline(spark, tables_dir).silver_scores
+def silver_scores(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write silver.epss, the trusted latest score per id: cleaned rows passing both drop rules."""
+    _write_scores(spark, tables_dir, root)
+    return spark.table(tables.EPSS.name)
 
 
-def score_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned score rows failing a drop rule, with the rules they failed."""
-    return pipeline(spark, tables_dir).score_quarantine
+def score_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write silver.epss_quarantine: cleaned score rows failing a drop rule, with the rules they failed."""
+    _write_scores(spark, tables_dir, root)
+    return spark.table(tables.EPSS_QUARANTINE.name)
 
 
 # gold -----------------------------------------------------------------------
-def risk_ranked(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Patch priority list: every trusted entry with its latest score and global rank."""
-    return pipeline(spark, tables_dir, as_of).risk_ranked
+def risk_ranked(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Write gold.kev_risk_ranked: every trusted entry with its latest score and global rank."""
+    p = pipeline(spark, tables_dir, as_of)
+    return _publish(spark, p, p.risk_ranked, tables.KEV_RISK_RANKED, root)
 
 
-def vendor_summary(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Per-vendor rollup of the ranked list."""
-    return pipeline(spark, tables_dir, as_of).vendor_summary
+def vendor_summary(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Write gold.vendor_summary: the per-vendor rollup of the ranked list."""
+    p = pipeline(spark, tables_dir, as_of)
+    return _publish(spark, p, p.vendor_summary, tables.VENDOR_SUMMARY, root)
 
 
 # reports --------------------------------------------------------------------
@@ -213,8 +250,7 @@ def publish_gold_tables(
     target = warehouse_root(spark, root)
     run = p.clock.run_ts.strftime("%Y%m%dT%H%M%S%f")
     publish(spark, rank_risk(p.enriched), KEV_RISK_RANKED, target, run)
-    names = [c for c, _, _ in VENDOR_SUMMARY.columns]
-    publish(spark, p.vendor_summary.select(*names), VENDOR_SUMMARY, target, run)
+    publish(spark, p.vendor_summary, VENDOR_SUMMARY, target, run)
     rows = describe_columns(spark, [spec.name for spec in GOLD])
     schema = "table_name string, position int, column_name string, data_type string, has_comment boolean"
     return spark.createDataFrame(rows, schema)
@@ -501,18 +537,21 @@ def new_catalog_entries_by_run(spark: SparkSession, tables_dir: str) -> DataFram
     return new_catalog_entries(_replay(spark, tables_dir))
 
 
-def rule_failure_rates(
-    spark: SparkSession, tables_dir: str, root: str | None = None, write: bool = False
-) -> DataFrame:
-    """Quality-rule failure rates per completed run; appended to silver.rule_failure_history with ``write``."""
-    from feedrank.plans.runs import rule_failure_rates as rates
+def rule_failure_rates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Quality-rule failure rates per completed run.
 
-    out = rates(_replay(spark, tables_dir)).drop("run_seq")
-    if write:
-        from feedrank.plans.refresh import RULE_HISTORY, warehouse_root
-        from feedrank.sinks.tables import append
+    Runs not yet in silver.rule_failure_history are appended to it.
+    """
+    from feedrank.plans.runs import rule_failure_rates as rates
 
-        append(spark, out, RULE_HISTORY, warehouse_root(spark, root))
+    checkpoint_dir(spark)
+    out = rates(_replay(spark, tables_dir)).drop("run_seq").checkpoint(eager=True)
+    new = out
+    if spark.catalog.tableExists(tables.RULE_HISTORY.name):
+        stored = spark.table(tables.RULE_HISTORY.name).select("run_id").distinct()
+        # Materialised, as the rows to append depend on the table they go to.
+        new = out.join(stored, "run_id", "left_anti").select(*out.columns).checkpoint(eager=True)
+    append(spark, new, tables.RULE_HISTORY, tables.warehouse_root(spark, root))
     return out
 
 

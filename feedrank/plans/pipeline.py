@@ -68,8 +68,7 @@ def bronze_catalog(landing: Landing, clock: RunClock, pattern: str = vulns.CATAL
         F.col("source_file").alias("_source_file"),
         F.col("modified_at").alias("_file_modified_at"),
     )
-    # One row per landed file: bounded by the folder listing, so broadcast.
-    rows = landing.catalog_entries.join(F.broadcast(files), "_source_file")
+    rows = landing.catalog_entries.join(files, "_source_file")
     return rows.select(
         *vulns.CATALOG_COLUMNS,
         "_source_file",
@@ -97,7 +96,7 @@ def bronze_scores_with_date(landing: Landing, clock: RunClock, pattern: str = vu
     per_file = _score_file_lineage(files, landing.score_heads).withColumn(
         PARSED_SCORE_DATE, strict_date(F.col("_score_date"))
     )
-    rows = landing.score_entries.join(F.broadcast(per_file), "_source_file")
+    rows = landing.score_entries.join(per_file, "_source_file")
     return rows.select(
         *vulns.SCORE_COLUMNS,
         "_source_file",
@@ -112,7 +111,7 @@ def bronze_scores_with_date(landing: Landing, clock: RunClock, pattern: str = vu
 def _score_file_lineage(files: DataFrame, heads: DataFrame) -> DataFrame:
     """Per file: path, modification time and the raw attributes of its comment line."""
     chosen = chosen_comment_lines(heads.select("source_file", "line"))
-    return files.join(F.broadcast(chosen), "source_file", "left").select(
+    return files.join(chosen, "source_file", "left").select(
         F.col("source_file").alias("_source_file"),
         F.col("modified_at").alias("_file_modified_at"),
         F.col("model_version").alias("_model_version"),
@@ -233,25 +232,22 @@ class VulnPipeline:
             keep_null_keys=False,
         )
 
-    def _null_id_rows(self, typed: DataFrame, order: list[Column], names: list[str]) -> DataFrame:
-        rows = typed.where(F.col("cve_id").isNull())
+    def _cleaned(self, typed: DataFrame, order: list[Column], names: list[str]) -> DataFrame:
         if not self.collapse_null_keys:
-            return rows
-        return latest(rows.withColumn("_null_group", F.lit(0)), ["_null_group"], order, names).drop("_null_group")
+            return latest(typed, ["cve_id"], order, names)
+        # With a key that is never NULL, the rows without an id form one group.
+        keyed = typed.withColumn("_group", F.coalesce("cve_id", F.lit("")))
+        return latest(keyed, ["_group"], order, names).drop("_group")
 
     @cached_property
     def catalog_cleaned(self) -> DataFrame:
         """Latest row per id, plus every row whose id is NULL, each on its own."""
-        nulls = self._null_id_rows(self.catalog_typed, catalog_order(), ["_file_modified_at", "_source_file"])
-        return self.catalog_latest.unionByName(nulls)
+        return self._cleaned(self.catalog_typed, catalog_order(), ["_file_modified_at", "_source_file"])
 
     @cached_property
     def scores_cleaned(self) -> DataFrame:
         """Latest score row per id, plus every row whose id is NULL, each on its own."""
-        nulls = self._null_id_rows(
-            self.scores_typed, score_order(), ["score_date", "_file_modified_at", "_source_file"]
-        )
-        return self.scores_latest.unionByName(nulls)
+        return self._cleaned(self.scores_typed, score_order(), ["score_date", "_file_modified_at", "_source_file"])
 
     # silver and quarantine -------------------------------------------------
     @cached_property

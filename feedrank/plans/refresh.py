@@ -144,21 +144,32 @@ class Refresh:
         layers = VulnPipeline.from_bronze(
             self.spark.table(KEV_RAW.name), self.spark.table(EPSS_RAW.name), self.clock
         )
+        self.write_catalog(layers.catalog_cleaned)
+        self.write_scores(layers.scores_cleaned)
+        self.write_metrics()
+
+    def write_catalog(self, cleaned: DataFrame) -> None:
+        """Split the cleaned catalog into its silver and quarantine tables."""
+        self._write_split(cleaned, vulns.CATALOG_RULES, "kev", KEV, KEV_QUARANTINE)
+
+    def write_scores(self, cleaned: DataFrame) -> None:
+        """Split the cleaned scores into their silver and quarantine tables."""
+        self._write_split(cleaned, vulns.SCORE_RULES, "epss", EPSS, EPSS_QUARANTINE)
+
+    def _write_split(self, cleaned, rules, feed: str, kept_spec: TableSpec, quarantine_spec: TableSpec) -> None:
+        # The cleaned view feeds two tables and the rule counts; materialise
+        # it once. The counts (every rule, drop and warn, over all cleaned
+        # rows) are one aggregate over the materialised rows.
         checkpoint_dir(self.spark)
-        for cleaned, rules, feed, kept_spec, quarantine_spec in (
-            (layers.catalog_cleaned, vulns.CATALOG_RULES, "kev", KEV, KEV_QUARANTINE),
-            (layers.scores_cleaned, vulns.SCORE_RULES, "epss", EPSS, EPSS_QUARANTINE),
-        ):
-            # The cleaned view feeds two tables and the rule counts; materialise
-            # it once. The counts (every rule, drop and warn, over all cleaned
-            # rows) are one aggregate over the materialised rows.
-            shared = cleaned.checkpoint(eager=True)
-            counts = quality.rule_metrics(shared, rules, feed).collect()
-            self.metrics.extend(r.asDict() for r in counts)
-            self._publish(quality.kept(shared, rules), kept_spec)
-            self._publish(
-                quality.quarantined(shared, rules, self.clock.run_ts_col()), quarantine_spec
-            )
+        shared = cleaned.checkpoint(eager=True)
+        counts = quality.rule_metrics(shared, rules, feed).collect()
+        self.metrics.extend(r.asDict() for r in counts)
+        self._publish(quality.kept(shared, rules), kept_spec)
+        self._publish(quality.quarantined(shared, rules, self.clock.run_ts_col()), quarantine_spec)
+
+    def write_metrics(self) -> None:
+        """Append this run's pass and fail counts to the metrics table."""
+        append(self.spark, self.metrics_frame(), QUALITY_METRICS, self.root)
 
     def write_gold(self) -> None:
         """Rank and roll up the stored silver tables into the two gold tables."""
@@ -176,7 +187,6 @@ class Refresh:
         """
         self.write_bronze()
         self.write_silver()
-        append(self.spark, self.metrics_frame(), QUALITY_METRICS, self.root)
         self.write_gold()
         return self.spark.table(KEV_RISK_RANKED.name)
 

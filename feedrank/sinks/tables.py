@@ -1,15 +1,16 @@
 """Named tables with declared schemas, comments, properties and tags.
 
-A table is created once from its declared (or observed) schema with column
-comments held in field metadata, then filled with ``INSERT OVERWRITE``. The
-definition therefore survives every rewrite, and properties are set again after
-each write. Each write is bracketed by a ``feedrank.state`` property
-(``writing`` then ``complete``), so a reader or a rerun can tell a table left
-half-written by a stopped run.
+A table is created from its declared (or observed) schema with column comments
+held in field metadata. Each run writes its rows to a new folder and then points
+the table at it, so the previous rows stay readable until the new ones are
+complete. Each write is bracketed by a ``feedrank.state`` property (``writing``
+then ``complete``), so a reader or a rerun can tell a table whose last write was
+stopped.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -95,52 +96,69 @@ def _set_properties(spark: SparkSession, name: str, props: dict[str, str]) -> No
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({body})")
 
 
-def _ensure_table(spark: SparkSession, spec: TableSpec, schema: StructType, root: str) -> None:
-    location = table_location(root, spec)
+def _ensure_database(spark: SparkSession, spec: TableSpec, root: str) -> None:
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {spec.database} "
         f"LOCATION {sql_literal(root.rstrip('/') + '/' + spec.database + '.db')}"
     )
-    if spark.catalog.tableExists(spec.name):
+
+
+def _point_at(spark: SparkSession, spec: TableSpec, schema: StructType, folder: str) -> None:
+    """Make ``folder`` the content of the table, keeping its properties.
+
+    Only the catalog changes here: no stored rows are moved or deleted.
+    """
+    exists = spark.catalog.tableExists(spec.name)
+    if exists and not spec.partition_by:
         current = spark.table(spec.name).schema
         if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in schema]:
+            spark.sql(f"ALTER TABLE {spec.name} SET LOCATION {sql_literal(folder)}")
+            spark.catalog.refreshTable(spec.name)
             return
-        # The definition changed: drop the (external) definition, keep the folder,
-        # and declare it again below.
+    # A partitioned table lists the folder of each partition, so it is declared anew.
+    props = _properties(spark, spec.name)
+    if exists:
         spark.sql(f"DROP TABLE {spec.name}")
     if spec.partition_by:
-        # Declare a partitioned table by writing its empty definition once.
-        empty = spark.createDataFrame([], schema)
-        empty.write.format("parquet").partitionBy(*spec.partition_by).mode("overwrite").option(
-            "path", location
-        ).saveAsTable(spec.name)
-        _set_properties(spark, spec.name, {"comment": spec.comment})
-        return
-    spark.catalog.createTable(
-        spec.name,
-        path=location,
-        source="parquet",
-        schema=schema,
-        description=spec.comment,
-    )
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(
+            f"CREATE TABLE {spec.name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION {sql_literal(folder)}"
+        )
+        spark.catalog.recoverPartitions(spec.name)
+    else:
+        spark.catalog.createTable(
+            spec.name, path=folder, source="parquet", schema=schema, description=spec.comment
+        )
+    _set_properties(spark, spec.name, props)
 
 
 def publish(
     spark: SparkSession, df: DataFrame, spec: TableSpec, root: str, run: str
 ) -> None:
-    """Replace the rows of ``spec.name`` with ``df`` and (re)apply its metadata."""
+    """Replace the rows of ``spec.name`` with ``df`` and (re)apply its metadata.
+
+    The rows are written to a new folder first, and the table is pointed at it
+    once they are complete. Until then, and after a failed write, readers see the
+    previous rows; ``df`` may itself read the table. Folders of earlier runs stay
+    until the operator of the warehouse removes them.
+    """
     if spec.columns is not None:
         df = conform(df, spec.columns)
         schema = declared_schema(spec.columns)
     else:
         schema = df.schema
-    _ensure_table(spark, spec, schema, root)
-    _set_properties(spark, spec.name, {STATE: "writing", RUN: run})
+    names = [f.name for f in schema if f.name not in spec.partition_by] + list(spec.partition_by)
+    schema = StructType([schema[n] for n in names])
+    _ensure_database(spark, spec, root)
+    if spark.catalog.tableExists(spec.name):
+        _set_properties(spark, spec.name, {STATE: "writing"})
+    folder = f"{table_location(root, spec)}/{run}-{uuid.uuid4().hex[:8]}"
+    writer = df.select(*names).write
     if spec.partition_by:
-        # insertInto binds by position, with partition columns last.
-        names = [c for c in df.columns if c not in spec.partition_by] + list(spec.partition_by)
-        df = df.select(*names)
-    df.write.insertInto(spec.name, overwrite=True)
+        writer = writer.partitionBy(*spec.partition_by)
+    writer.parquet(folder)
+    _point_at(spark, spec, schema, folder)
     props = {"quality": spec.quality, "comment": spec.comment, STATE: "complete", RUN: run}
     props.update({TAG_TABLE + k: v for k, v in spec.tags.items()})
     for column, tags in spec.column_tags.items():
@@ -188,6 +206,7 @@ def describe_columns(spark: SparkSession, names: Sequence[str]) -> list[tuple[st
 
 def append(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str) -> None:
     """Append ``df`` to ``spec.name``, creating the table on first use."""
-    _ensure_table(spark, spec, df.schema, root)
+    if not spark.catalog.tableExists(spec.name):
+        publish(spark, df, spec, root, "appended")
+        return
     df.write.insertInto(spec.name, overwrite=False)
-    _set_properties(spark, spec.name, {"quality": spec.quality, "comment": spec.comment})
