@@ -591,11 +591,21 @@ def high_score_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.high_score_crossings(history.score_history(p), p.silver_catalog)
 
 
-def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined rows that pass after corrected cleaning, and whether they entered silver."""
-    from feedrank.plans.quarantine import released_rows
+def quarantine_replay(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Move quarantined rows that pass after corrected cleaning into the silver tables.
 
-    return released_rows(pipeline(spark, tables_dir))
+    Writes the silver and quarantine tables of both feeds, first as the rules split them
+    and then with the released rows moved. Returns the released rows, and whether each
+    entered silver or was older than the row there.
+    """
+    from feedrank.plans.quarantine import move_released
+
+    p = pipeline(spark, tables_dir)
+    run = tables.Refresh(spark, p.landing, p.clock, root)
+    run.write_catalog(p.catalog_cleaned)
+    run.write_scores(p.scores_cleaned)
+    run.write_metrics()
+    return move_released(p, run)
 
 
 def ransomware_use_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
