@@ -141,27 +141,27 @@ def _dated_score_files(p: VulnPipeline) -> DataFrame:
     return files.select("source_file", "landed_at").join(p.score_file_attributes, "source_file")
 
 
-def _dominated_counts(files: DataFrame, later: str, earlier: str, day_key: Column) -> DataFrame:
-    """For each file: how many files have a later ``later`` value but an earlier ``earlier``.
+def _out_of_order(files: DataFrame, later: str, earlier: str) -> DataFrame:
+    """Files with a smaller ``earlier`` value among those of a later ``later`` date, and how many.
 
-    One ordered window over the file manifest: for each file it lists the
-    ``earlier`` values of files strictly later in ``later`` and counts the
-    smaller ones.
+    A running minimum from the latest date back finds these files; only they, usually
+    few, are then compared with the others.
     """
-    after = Window.orderBy(day_key).rangeBetween(1, Window.unboundedFollowing)
-    return files.withColumn("_later_earlier", F.collect_list(earlier).over(after)).withColumn(
-        "_count",
-        F.size(F.filter("_later_earlier", lambda t: t < F.col(earlier))).cast("bigint"),
-    ).drop("_later_earlier")
+    after = Window.orderBy(-F.unix_date(later)).rangeBetween(Window.unboundedPreceding, -1)
+    found = files.withColumn("_least", F.min(earlier).over(after)).where(F.col("_least") < F.col(earlier))
+    others = files.select(F.col(later).alias("_later"), F.col(earlier).alias("_earlier"))
+    return (
+        found.drop("_least")
+        .join(others, (F.col("_later") > F.col(later)) & (F.col("_earlier") < F.col(earlier)))
+        .groupBy(*files.columns)
+        .agg(F.count("*").alias("_count"))
+    )
 
 
 def late_score_files(p: VulnPipeline) -> DataFrame:
     """Score files that landed after a file for a later score date."""
     dated = _dated_score_files(p).where(F.col("score_date").isNotNull())
-    counted = _dominated_counts(
-        dated, "score_date", "landed_at", F.unix_date(F.col("score_date"))
-    )
-    return counted.where(F.col("_count") > 0).select(
+    return _out_of_order(dated, "score_date", "landed_at").select(
         "source_file",
         "score_date",
         "landed_at",
@@ -252,7 +252,7 @@ def catalog_file_order_check(catalog_files: DataFrame) -> DataFrame:
         "modified_at",
     )
     named = files.where(F.col("name_date").isNotNull())
-    counted = _dominated_counts(named, "name_date", "modified_at", F.unix_date(F.col("name_date")))
+    counted = _out_of_order(named, "name_date", "modified_at")
     zero = F.lit(0).cast("bigint")
     out = files.join(counted.select("source_file", "_count"), "source_file", "left")
     return out.select(

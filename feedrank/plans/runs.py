@@ -6,8 +6,7 @@ is the best of its rows in files visible by then. Instead of recomputing the
 pipeline once per run, the replay:
 
 1. numbers runs by start time and gives each file the first run that sees it
-   (ordered windows over the run log and file manifests, both bounded by the
-   number of runs and landed files);
+   (the run log is short, one row per refresh);
 2. reduces every id to its best row per file, then per first-seeing run;
 3. keeps a running best per id over runs (a window per id, at most one row per
    run), and expands each winner over the runs for which it holds.
@@ -50,19 +49,15 @@ def run_sequence(runs: DataFrame) -> DataFrame:
 def first_seeing_run(files: DataFrame, runs: DataFrame) -> DataFrame:
     """For each file, the first run (by ``run_seq``) that sees it: ``(source_file, first_seq)``.
 
-    A run sees a file landed at or before its start. Files and runs are merged
-    into one timeline; at equal times the file comes first, so it is seen.
+    A run sees a file landed at or before its start. The run log has one row per
+    refresh, so each file is compared with the runs after it and keeps the earliest.
     """
-    timeline = files.select(
-        F.col("landed_at").alias("t"), F.lit(0).alias("kind"), "source_file", F.lit(None).cast("int").alias("run_seq")
-    ).unionByName(
-        runs.select(F.col("started_at").alias("t"), F.lit(1).alias("kind"), F.lit(None).cast("string").alias("source_file"), "run_seq")
-    )
-    ahead = Window.orderBy("t", "kind").rowsBetween(0, Window.unboundedFollowing)
+    starts = runs.select("started_at", "run_seq")
     return (
-        timeline.withColumn("first_seq", F.min("run_seq").over(ahead))
-        .where((F.col("kind") == 0) & F.col("first_seq").isNotNull())
-        .select("source_file", "first_seq")
+        files.select("source_file", "landed_at")
+        .join(starts, F.col("landed_at") <= F.col("started_at"))
+        .groupBy("source_file")
+        .agg(F.min("run_seq").alias("first_seq"))
     )
 
 
