@@ -23,12 +23,24 @@ from feedrank.operators.latest import latest
 from feedrank.operators.ranking import global_rank
 from feedrank.plans import vulns
 from feedrank.session import RunClock, checkpoint_dir
+from feedrank.sources.attributes import chosen_comment_lines, score_file_attributes
+from feedrank.sources.landed import Landing, spread
 
 # Largest id set broadcast to filter score rows before their shuffle (about
 # 50 MB of ids); a larger catalog is joined without the filter.
 MAX_BROADCAST_IDS = 1_000_000
-from feedrank.sources.attributes import chosen_comment_lines, score_file_attributes
-from feedrank.sources.landed import Landing, spread
+
+# Catalog columns of the ranked list; descriptions and notes stay in silver.
+ENRICHED_COLUMNS = (
+    "cve_id",
+    "vendor_project",
+    "product",
+    "vulnerability_name",
+    "date_added",
+    "due_date",
+    "known_ransomware_use",
+    "cwes",
+)
 
 
 def catalog_order() -> list[Column]:
@@ -279,9 +291,9 @@ class VulnPipeline:
     # gold -----------------------------------------------------------------
     @cached_property
     def catalog_materialised(self) -> DataFrame:
-        """The silver catalog checkpointed once; the enrichment reads it twice."""
+        """The ranked columns of the silver catalog, stored once; the enrichment reads them twice."""
         checkpoint_dir(self.silver_catalog.sparkSession)
-        return self.silver_catalog.checkpoint(eager=True)
+        return self.silver_catalog.select(*ENRICHED_COLUMNS).checkpoint(eager=True)
 
     @cached_property
     def catalog_scores(self) -> DataFrame:
@@ -336,16 +348,7 @@ def enrich(silver_catalog: DataFrame, silver_scores: DataFrame, as_of: Column) -
         "epss_percentile",
         F.col("score_date").alias("epss_score_date"),
     )
-    joined = silver_catalog.select(
-        "cve_id",
-        "vendor_project",
-        "product",
-        "vulnerability_name",
-        "date_added",
-        "due_date",
-        "known_ransomware_use",
-        "cwes",
-    ).join(scores, "cve_id", "left")
+    joined = silver_catalog.select(*ENRICHED_COLUMNS).join(scores, "cve_id", "left")
     return with_deadlines(joined, as_of)
 
 
