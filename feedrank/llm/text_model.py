@@ -1,18 +1,15 @@
 """Score texts with a context-tree weighting model of bytes learnt from the corpus.
 
 A text is coded as its lower-cased words, each closed by a space, and one end. Each byte is
-eight binary decisions; the context of a decision is the bytes before it in its word,
-nearest first, and then the group of the last very frequent word before it. Frequent words
-that follow each other form a group, which tells languages and kinds of text apart. Every
-node of the tree of contexts keeps how often either bit followed, which gives a
-Krichevsky-Trofimov estimate, and the estimates of all depths are mixed by how well each
-depth coded the learnt texts.
-
-All counts come from all learnt texts and stay distributed: words are counted, the counted
-words give the counts of contexts, contexts with one nearest byte form a subtree that is
-weighted by itself, and the subtrees meet in the root, a table of bounded size. The code
-lengths then go back to the words and from there to the texts. Frequent words are looked up
-beside the texts; the others travel in fragments to where their scores are.
+eight binary decisions; the context of a decision is the seven bytes before it, nearest
+first, whether they are in its word or in the words before. Every node of the tree of
+contexts keeps how often either bit followed, which gives a Krichevsky-Trofimov estimate,
+and the estimates of all depths are mixed by how well each depth coded the learnt texts.
+
+All counts come from all learnt texts and stay distributed: contexts with the same two
+nearest bytes form a subtree that is weighted by itself, and the subtrees meet in a top of
+bounded size. The scores of the most frequent contexts are looked up beside the texts; the
+other contexts of a text travel in fragments to where their scores are, and so do words.
 
 Defined results for odd rows: a NULL or empty text is just its end; rows that repeat an id
 give one row, with the mean of their scores; a NULL id is an id of its own; without learnt
@@ -34,156 +31,129 @@ from pyspark.sql import functions as F
 from feedrank.llm.frames import kept_once
 from feedrank.llm.words import Words, mixed, words_of
 
-DEPTH = 6
-# The very frequent words whose groups are part of the context; at most 31.
-SIGNALS = 31
-# Words looked up beside the texts: the most frequent ones, which skew any exchange.
-FREQUENT_WORDS = 1 << 17
-FRAGMENT_WORDS = 250_000
-# Up to this many scored contexts (12 bytes each), their table is sent to the words.
-SENT_CONTEXTS = 8_000_000
+# A context and its byte fill a 64-bit key: the nearest byte highest, the coded one lowest.
+DEPTH = 7
+# The nearest bytes that the contexts of a subtree share.
+SHARED = 2
+# About how many bytes of text there are for each part of the counts.
+PART_BYTES = 1 << 21
+# How many bytes of text a task counts before it sends the counts on.
+COUNTED_BYTES = 1 << 23
+# Up to this many contexts (12 bytes each) and words are looked up beside the texts.
+SENT_CONTEXTS = 5_000_000
+SENT_WORDS = 1 << 17
+# About how many of the others a fragment holds.
+FRAGMENT_KEYS = 2_000_000
 
 # The end of a text is coded and counted like a word of its own.
 _END = np.uint64(0x656E64)
-_NONE = np.zeros(0, dtype=np.int64)
-
-
-@dataclass
-class Signals:
-    """Hashes of very frequent words, sorted, and the group of each, from 1."""
-
-    names: np.ndarray
-    groups: np.ndarray
-
-    def before(self, w: Words, groups: np.ndarray) -> np.ndarray:
-        """The group of the last signal before each word, then before each text's end."""
-        last = np.zeros(len(w.hashes) + 1, dtype=np.int64)
-        code = np.zeros(len(w.hashes) + 1, dtype=np.int64)
-        if len(self.names):
-            at = np.minimum(np.searchsorted(self.names, w.hashes), len(self.names) - 1)
-            there = self.names[at] == w.hashes
-            code[1:] = np.where(there, groups[at], 0)
-            last[1:] = np.where(there, np.arange(1, len(there) + 1), 0)
-        last = np.maximum.accumulate(last)
-        start = w.bounds[:-1]
-        before = np.concatenate((last[:-1], last[w.bounds[1:]]))
-        start = np.concatenate((np.repeat(start, np.diff(w.bounds)), start))
-        return np.where(before > start, code[before], 0)
-
-
-def find_signals(docs: DataFrame) -> Signals:
-    """About the most frequent words, by the sums of what leads in each part of the texts;
-    those next to the most frequent one more often than by chance form a group with it,
-    and so on with the others."""
-
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for w in words_of(batch.column("text")):
-                found, n = np.unique(w.hashes, return_counts=True)
-                top = np.argsort(-n, kind="stable")[: 4 * SIGNALS]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[top].view(np.int64)), pa.array(n[top])], ["name", "n"]
-                )
-
-    texts = docs.select("text")
-    counts = texts.mapInArrow(leading, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "name").limit(SIGNALS).toPandas()
-    names = np.sort(top["name"].to_numpy(dtype=np.int64).view(np.uint64))
-    size = len(names) + 1
-    found = Signals(names, np.arange(1, size))
-
-    def following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for w in words_of(batch.column("text")):
-                before = found.before(w, found.groups)[: len(w.hashes)]
-                at = np.minimum(np.searchsorted(names, w.hashes), size - 2)
-                pair = (before * size + at + 1)[(names[at] == w.hashes) & (before > 0)]
-                pair, n = np.unique(pair, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
-
-    if not len(names):
-        return found
-    # One row for each two signals.
-    pairs = texts.mapInArrow(following, "pair long, n long").groupBy("pair").sum("n").toPandas().to_numpy()
-    after = np.zeros(size * size)
-    after[pairs[:, 0]] = pairs[:, 1]
-    after = after.reshape(size, size)[1:, 1:]
-    after = after + after.T
-    often = after.sum(axis=1)
-    near = after * often.sum() > np.outer(often, often)
-    groups = np.zeros(len(names), dtype=np.int64)
-    for leader in np.argsort(-often, kind="stable"):
-        if not groups[leader]:
-            groups[(near[leader] & (groups == 0)) | (np.arange(len(names)) == leader)] = groups.max() + 1
-    return Signals(names, groups)
-
-
-def _tokens(w: Words, signals: Signals) -> tuple[np.ndarray, ...]:
-    """The words and ends of some texts: text, signal, hash, and hash of word and signal."""
-    texts = np.arange(len(w.bounds) - 1)
-    owner = np.concatenate((np.repeat(texts, np.diff(w.bounds)), texts))
-    signal = signals.before(w, signals.groups)
-    hashes = np.concatenate((w.hashes, np.full(len(texts), _END)))
-    pair = mixed(hashes + signal.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return owner, signal, hashes.view(np.int64), pair.view(np.int64)
+_NONE = np.zeros(0, dtype=np.uint64)
+_COUNTS = "part int, keys binary, n binary"
+_SCORED = pa.schema({"part": pa.int32(), "keys": pa.binary(), "n": pa.binary(), "scores": pa.binary()})
 
 
-def _count_words(signals: Signals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``pair, hash, word, n``: a batch's distinct words after each signal, led by the signal
-    as a byte, and their number in learnt texts."""
-    for batch in batches:
-        learnt = batch.column("learnt").to_numpy(zero_copy_only=False).astype(np.int64)
-        pairs, names, words, counts = [_NONE], [_NONE], [], [_NONE]
-        for w in words_of(batch.column("text")):
-            owner, signal, hashes, pair = _tokens(w, signals)
-            found, first, place = np.unique(pair, return_index=True, return_inverse=True)
-            text, size = w.lowered(), len(w.hashes)
-            starts, ends = w.starts.tolist(), w.ends.tolist()
-            words += [
-                bytes((code,)) + (text[starts[i] : ends[i]] if i < size else b"\n")
-                for i, code in zip(first.tolist(), signal[first].tolist())
-            ]
-            pairs.append(found)
-            names.append(hashes[first])
-            counts.append(np.bincount(place, learnt[w.first + owner], len(found)).astype(np.int64))
-        found, first, place = np.unique(np.concatenate(pairs), return_index=True, return_inverse=True)
-        n = np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
-        own = pa.array([words[i] for i in first.tolist()], pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found), pa.array(np.concatenate(names)[first]), own, pa.array(n)],
-            ["pair", "hash", "word", "n"],
-        )
+def _packed(x: np.ndarray) -> bytes:
+    """64-bit numbers by byte position, which compresses well when they are sorted."""
+    return x.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _decisions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of closed words the row of its word and a key: the byte in the lowest
-    eight bits, the bytes before it above, nearest lowest. The signal itself is not coded."""
-    data = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8).astype(np.int64)
-    sizes = np.array([len(w) + 1 for w in words])
-    owner = np.repeat(np.arange(len(words)), sizes)
-    depth = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    key = data.copy()
-    for back in range(1, DEPTH + 1):
-        key[back:] |= np.where(depth[back:] >= back, data[:-back] << (8 * back), 0)
-    return owner[depth > 0], key[depth > 0]
+def _unpacked(x: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, as each may be large."""
     for batch in batches:
-        if len(batch):
-            owner, key = _decisions(batch.column("word").to_pylist())
-            n = batch.column("n").to_numpy()[owner]
-            key, place = np.unique(key, return_inverse=True)
-            total = np.bincount(place, n).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(total)], ["key", "n"])
-
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def byte_keys(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each coded byte of some texts its text and its key; a text follows on ends."""
+    texts, sizes = len(w.bounds) - 1, w.ends - w.starts
+    before = np.cumsum(sizes) - sizes
+    words = np.diff(w.bounds)
+    # Each text is led by as many ends as a context is long and closed by one.
+    place = before + np.arange(len(sizes)) + np.repeat(np.arange(1, texts + 1) * DEPTH + np.arange(texts), words)
+    coded = np.add.reduceat(np.append(sizes + 1, 0), w.bounds[:-1]) * (words > 0) + 1
+    data = np.full(coded.sum() + texts * DEPTH, 32, dtype=np.uint8)
+    at = np.arange(sizes.sum())
+    lowered = np.frombuffer(w.lowered(), dtype=np.uint8)
+    data[at + np.repeat(place - before, sizes)] = lowered[at + np.repeat(w.starts - before, sizes)]
+    stop = np.cumsum(coded + DEPTH)
+    data[stop - 1] = 10
+    data[((stop - coded - DEPTH)[:, None] + np.arange(DEPTH)).ravel()] = 10
+    owner = np.repeat(np.arange(texts), coded)
+    first = np.arange(len(owner)) + owner * DEPTH
+    window = np.ndarray(len(data) - DEPTH, dtype="<u8", buffer=data, strides=(1,))[first]
+    return owner, window << np.uint64(8) | window >> np.uint64(56)
+
+
+def word_keys(w: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word and end of some texts its text and its hash."""
+    texts = np.arange(len(w.bounds) - 1)
+    owner = np.concatenate((np.repeat(texts, np.diff(w.bounds)), texts))
+    return owner, np.concatenate((w.hashes, np.full(len(texts), _END)))
+
+
+def _part(keys: np.ndarray, parts: int, words: bool) -> np.ndarray:
+    """Where keys are counted: whole subtrees from 0 up, words from -1 down."""
+    if words:
+        return -1 - (keys % np.uint64(parts)).astype(np.int16)
+    return (mixed(keys >> np.uint64(64 - 8 * SHARED)) % np.uint64(parts)).astype(np.int16)
+
+
+def _count(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of all texts by part, with their number in learnt texts."""
+    held: dict[tuple[bool, bool], list[np.ndarray]] = {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        while held:
+            (words, learnt), keys = held.popitem()
+            keys = np.concatenate(keys)
+            keys.sort()
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            n = np.diff(np.append(first, len(keys))) * learnt
+            keys = keys[first]
+            part = _part(keys, parts, words)
+            order = np.argsort(part, kind="stable")
+            part, keys, n = part[order], keys[order], n[order]
+            cut = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]), len(part))
+            for some in range(0, len(cut) - 1, 256):
+                spans = list(zip(cut[some : some + 256], cut[some + 1 : some + 257]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(part[[a for a, _ in spans]].astype(np.int32)),
+                        pa.array([_packed(keys[a:b]) for a, b in spans], pa.binary()),
+                        pa.array([_packed(n[a:b]) for a, b in spans], pa.binary()),
+                    ],
+                    ["part", "keys", "n"],
+                )
 
-def _word_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = 0
     for batch in batches:
-        if len(batch):
-            owner, key = _decisions(batch.column("word").to_pylist())
-            pair = batch.column("pair").to_numpy()[owner]
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(key)], ["pair", "key"])
+        learnt = batch.column("learnt").to_numpy(zero_copy_only=False).astype(bool)
+        for w in words_of(batch.column("text")):
+            for words, keys_of in ((False, byte_keys), (True, word_keys)):
+                owner, keys = keys_of(w)
+                known = learnt[w.first + owner]
+                held.setdefault((words, True), []).append(keys[known])
+                held.setdefault((words, False), []).append(keys[~known])
+            size += len(w.data)
+            if size >= COUNTED_BYTES:
+                yield from counted()
+                size = 0
+    yield from counted()
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    keys = np.concatenate([_unpacked(x) for x in rows["keys"]])
+    n = np.concatenate([_unpacked(x, np.int64) for x in rows["n"]])
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    n = np.add.reduceat(n[order], first)
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "keys": [_packed(keys[first])], "n": [_packed(n)]})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -195,114 +165,190 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) - np.log(shift)
 
 
+_SMALL = {more: _log_gamma(np.arange(4096) + more) for more in (0.5, 1.0)}
+
+
+def _log_gamma_after(n: np.ndarray, more: float) -> np.ndarray:
+    """The same for whole numbers and one half or one more; small ones are looked up."""
+    found = _SMALL[more][np.minimum(n, 4095)]
+    large = np.flatnonzero(n > 4095)
+    found[large] = _log_gamma(n[large] + more)
+    return found
+
+
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability the Krichevsky-Trofimov estimator gives such a series of bits."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1.0)
-
-
-def _bits(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eight decisions of each key's byte: node (the bits before, led by a 1) and bit."""
-    byte = (key & 255)[:, None]
-    at = np.arange(8)
-    return (1 << at) | (byte >> (8 - at)), (byte >> (7 - at)) & 1
-
-
-class Subtree:
-    """The contexts that share their nearest byte, weighted from the deepest up."""
-
-    def __init__(self, key: np.ndarray, n: np.ndarray):
-        node, self.bit = _bits(key)
-        bit, n = self.bit.ravel(), np.repeat(n, 8).astype(float)
-        self.levels, below = [], None
-        for depth in range(DEPTH, 0, -1):
-            context = (key >> 8) & ((1 << (8 * depth)) - 1)
-            names, place = np.unique((context[:, None] << 8 | node).ravel(), return_inverse=True)
-            ones = np.bincount(place, n * bit, len(names))
-            zeros = np.bincount(place, n * (1 - bit), len(names))
-            own = _log_estimate(zeros, ones)
-            whole, weight = own, np.ones(len(names))
-            if below is not None:
-                first, mixed_below = below
-                apart = np.bincount(place[first], mixed_below, len(names))
-                whole = np.logaddexp(own, apart) - np.log(2)
-                weight = np.exp(own - np.log(2) - whole)
-            first = np.zeros(len(names), dtype=np.int64)
-            first[place] = np.arange(len(place))
-            below = (first, whole)
-            self.levels.append((place, zeros, ones, weight))
-        self.roots = pd.DataFrame(
-            {"node": names & 255, "zeros": zeros, "ones": ones, "coded": whole}
-        )
+    halves = _log_gamma_after(zeros, 0.5) + _log_gamma_after(ones, 0.5)
+    return halves - np.log(np.pi) - _log_gamma_after(zeros + ones, 1.0)
+
 
-    def log_probability(self, root: dict[str, np.ndarray], key: np.ndarray) -> np.ndarray:
-        """log10 of the mixed probability of each key's byte after its context.
-
-        A context that no learnt text had says nothing: the next shorter one stands.
-        """
-        bit, p, seen = self.bit.ravel(), None, None
-        for place, zeros, ones, weight in self.levels:
-            total = zeros + ones
-            own = (np.where(bit, ones[place], zeros[place]) + 0.5) / (total[place] + 1)
-            w = weight[place]
-            p = own if p is None else np.where(seen, w * own + (1 - w) * p, own)
-            seen = total[place] > 0
-        node = _bits(key)[0].ravel()
-        own = np.where(bit, root["one"][node], 1 - root["one"][node])
-        w = root["weight"][node]
-        p = np.where(seen, w * own + (1 - w) * p, own)
-        return np.log10(p).reshape(-1, 8).sum(axis=1)
+@dataclass
+class Level:
+    """The contexts of one depth. A row is a context with a byte; for each of the byte's
+    decisions, ``nodes`` has the first row and the place by row of each node, its estimate
+    for a one, its weight against deeper contexts and whether learnt texts had it."""
+
+    nodes: list[tuple[np.ndarray, ...]]
+    up: np.ndarray
+
+
+def weigh(keys: np.ndarray, n: np.ndarray, apart: np.ndarray | None, deepest: int, top: int):
+    """The levels from ``deepest`` up to ``top``, and the rows of the next one above: keys,
+    numbers, and by decision what the deeper contexts make of them, as sums over rows."""
+    levels = []
+    for depth in range(deepest, top - 1, -1):
+        nodes, whole_by_row = [], np.zeros((8, len(keys)))
+        for at in range(8):
+            name = keys >> np.uint64(8 - at)
+            new = np.append(True, name[1:] != name[:-1])[: len(keys)]
+            first = np.flatnonzero(new)
+            total = np.add.reduceat(n, first) if len(n) else n
+            bit = (keys >> np.uint64(7 - at) & np.uint64(1)).astype(np.int64)
+            ones = np.add.reduceat(n * bit, first) if len(n) else n
+            whole, weight = _log_estimate(total - ones, ones), np.ones(len(first))
+            if apart is not None and len(n):
+                own = whole - np.log(2)
+                whole = np.logaddexp(own, np.add.reduceat(apart[at], first) - np.log(2))
+                weight = np.exp(own - whole)
+            whole_by_row[at, first] = whole
+            nodes.append((first, np.cumsum(new) - 1, (ones + 0.5) / (total + 1), weight, total > 0))
+        if depth == 0:
+            levels.append(Level(nodes, np.zeros(len(keys), dtype=np.int64)))
+            break
+        # Without the farthest byte, rows of several contexts become one.
+        shorter = keys & np.uint64(255 | ((1 << 64) - (1 << (64 - 8 * (depth - 1)))))
+        order = np.argsort(shorter, kind="stable")
+        keys = shorter[order]
+        new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        first, up = np.flatnonzero(new), np.empty(len(keys), dtype=np.int64)
+        up[order] = np.cumsum(new) - 1
+        levels.append(Level(nodes, up))
+        keys = keys[first]
+        if len(n):
+            n, apart = np.add.reduceat(n[order], first), np.add.reduceat(whole_by_row[:, order], first, axis=1)
+    return levels, keys, n, apart
+
+
+def mix(levels: list[Level], above: np.ndarray) -> np.ndarray:
+    """By decision and row of the deepest level: the part of a one's probability that is
+    settled, the weight left to deeper contexts, and the probability if none is known.
+
+    A context that no learnt text had says nothing: the next shorter one stands.
+    """
+    for level in reversed(levels):
+        rows = np.empty((3, 8, len(level.up)))
+        for at, (first, place, one, weight, seen) in enumerate(level.nodes):
+            settled, left, alone = above[:, at, level.up[first]]
+            alone = np.where(seen, settled + left * one, alone)
+            rows[:, at] = np.stack((settled + left * weight * one, left * (1 - weight), alone))[:, place]
+        above = rows
+    return above
 
 
 def context_scores(contexts: DataFrame) -> DataFrame:
-    """``key, score``: the log10 probability of each counted context's byte."""
-    nearest = F.shiftright("key", 8).bitwiseAND(F.lit(255)).alias("nearest")
+    """Add to counted subtrees ``scores``: the log10 probability of each context's byte."""
 
-    def roots(rows: pd.DataFrame) -> pd.DataFrame:
-        return Subtree(rows["key"].to_numpy(), rows["n"].to_numpy()).roots
+    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in _rows(batches):
+            counts = _unpacked(r["keys"]), _unpacked(r["n"], np.int64)
+            _, keys, n, apart = weigh(*counts, None, DEPTH, SHARED)
+            columns = [keys.view(np.int64), n, *apart]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "n", *decisions])
 
-    # At most 255 nodes for each of 256 nearest bytes.
+    # At most 256 rows for each context that is one byte shorter than the shared ones.
+    decisions = [f"apart{at}" for at in range(8)]
     found = (
-        contexts.groupBy(nearest)
-        .applyInPandas(roots, "node long, zeros double, ones double, coded double")
-        .groupBy("node")
-        .sum("zeros", "ones", "coded")
+        contexts.mapInArrow(tops, f"key long, n long, {', '.join(f'{c} double' for c in decisions)}")
+        .groupBy("key")
+        .agg(*[F.sum(c).alias(c) for c in ("n", *decisions)])
         .toPandas()
-        .to_numpy()
     )
-    root = {"one": np.full(256, 0.5), "weight": np.ones(256)}
-    node, zeros, ones, apart = found.T if len(found) else np.zeros((4, 0))
-    own = _log_estimate(zeros, ones)
-    root["one"][node.astype(int)] = (ones + 0.5) / (zeros + ones + 1)
-    root["weight"][node.astype(int)] = np.exp(own - np.logaddexp(own, apart))
+    names = found["key"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(names)
+    names, found = names[order], found.iloc[order]
+    apart = np.ascontiguousarray(found[decisions].to_numpy(dtype=float).T)
+    levels = weigh(names, found["n"].to_numpy(dtype=np.int64), apart, SHARED - 1, 0)[0]
+    root = np.repeat([0.0, 1.0, 0.5], 8).reshape(3, 8, 1)
+    top = mix(levels, root)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in _rows(batches):
+            keys = _unpacked(r["keys"])
+            levels, above, _, _ = weigh(keys, _unpacked(r["n"], np.int64), None, DEPTH, SHARED)
+            one = mix(levels, top[:, :, np.searchsorted(names, above)])[2]
+            bits = keys >> np.arange(7, -1, -1, dtype=np.uint64)[:, None] & np.uint64(1)
+            scores = np.log10(np.where(bits, one, 1 - one)).sum(axis=0)
+            # Single precision, as it is sent to the texts: half of the bytes are zero.
+            r["scores"] = _packed(scores.astype(np.float32).astype(float))
+            yield pa.RecordBatch.from_pylist([r], _SCORED)
+
+    return contexts.mapInArrow(score, f"{_COUNTS}, scores binary")
+
+
+def _often(n: np.ndarray) -> np.ndarray:
+    """A coarse scale of how often keys are there; 0 is never."""
+    return (8 * np.log2(n + 1.0)).astype(np.int64)
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for r in _rows(batches):
+        n = _unpacked(r["n"], np.int64)
+        size, total = np.bincount(_often(n)), np.bincount(_often(n), n)
+        often = np.flatnonzero(size)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "words": np.full(len(often), r["part"] < 0),
+                "often": often,
+                "size": size[often],
+                "total": total[often].astype(np.int64),
+            }
+        )
 
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        key = rows["key"].to_numpy()
-        tree = Subtree(key, rows["n"].to_numpy())
-        return pd.DataFrame({"key": key, "score": tree.log_probability(root, key)})
 
-    return contexts.groupBy(nearest).applyInPandas(score, "key long, score double")
+def _least_sent(found: pd.DataFrame, most: int) -> int:
+    """From how often on keys are sent, so that they are at most ``most``."""
+    found = found.sort_values("often", ascending=False)
+    sent = found["often"][found["size"].cumsum() <= most]
+    return int(sent.min()) if len(sent) else 512
 
 
-def word_scores(words: DataFrame, scores: DataFrame, most: int) -> DataFrame:
-    """``pair, score``: the summed scores of the contexts in each word.
+def _chosen(least: dict[bool, int], sent: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each part the keys that are sent to the texts, or the others."""
+    for r in _rows(batches):
+        some = (_often(_unpacked(r["n"], np.int64)) >= least[r["part"] < 0]) == sent
+        for column in ("keys", "n", "scores"):
+            r[column] = _packed(_unpacked(r[column])[some])
+        yield pa.RecordBatch.from_pylist([r], _SCORED)
 
-    Up to ``most`` scored contexts are looked up where the words are; more are joined.
-    """
-    if scores.count() > most:
-        contexts = words.mapInArrow(_word_contexts, "pair long, key long").join(scores, "key")
-        return contexts.groupBy("pair").agg(F.sum("score").alias("score"))
-    table = scores.orderBy("key").toArrow()
-    keys = table["key"].to_numpy()
-    values = table["score"].to_numpy().astype(np.float32)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                owner, key = _decisions(batch.column("word").to_pylist())
-                score = np.bincount(owner, values[np.searchsorted(keys, key)], len(batch))
-                yield pa.RecordBatch.from_arrays([batch.column("pair"), pa.array(score)], ["pair", "score"])
 
-    return words.select("pair", "word").mapInArrow(look_up, "pair long, score double")
+def _table(part: np.ndarray, keys: list[bytes], scores: list[bytes], words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the parts of one kind and what they add to a text's sum."""
+    those = np.flatnonzero((part < 0) == words)
+    names = np.concatenate([_NONE, *(_unpacked(keys[i]) for i in those)])
+    if words:
+        values = np.concatenate([_NONE, *(_unpacked(scores[i], np.int64) for i in those)]).astype(float)
+    else:
+        values = np.concatenate(
+            [_NONE.astype(np.float32), *(_unpacked(scores[i], float).astype(np.float32) for i in those)]
+        )
+    order = np.argsort(names)
+    return names[order], values[order]
+
+
+def _sums(
+    table: tuple[np.ndarray, np.ndarray], words: bool, owner: np.ndarray, keys: np.ndarray, texts: int
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Which sorted keys are in the table, and what these add to each text's sums."""
+    names, values = table
+    there, value = np.zeros(len(keys), dtype=bool), np.zeros(len(keys))
+    if len(names):
+        at = np.minimum(np.searchsorted(names, keys), len(names) - 1)
+        there = names[at] == keys
+        value = values[at] * there
+    if words:
+        base = np.bincount(owner, np.log10(value + 1), texts)
+        return there, {"known": np.bincount(owner, value > 0, texts), "base": base}
+    return there, {"score": np.bincount(owner, value, texts)}
 
 
 def score_texts(docs: DataFrame, sent_contexts: int = SENT_CONTEXTS) -> DataFrame:
@@ -313,95 +359,95 @@ def score_texts(docs: DataFrame, sent_contexts: int = SENT_CONTEXTS) -> DataFram
     frequencies with one added to each; and ``score``, that of this model.
     """
     docs = docs.select("id", "text", F.coalesce("learnt", F.lit(False)).alias("learnt"))
-    signals = find_signals(docs)
-    words = kept_once(
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(max(8, size // PART_BYTES), 1 << 14)
+    counts = kept_once(
         docs.select("text", "learnt")
-        .mapInArrow(partial(_count_words, signals), "pair long, hash long, word binary, n long")
-        .groupBy("pair", "hash", "word")
-        .agg(F.sum("n").alias("n"))
+        .mapInArrow(partial(_count, parts), _COUNTS)
+        .groupBy("part")
+        .applyInPandas(_add_up, _COUNTS)
     )
-    counts = kept_once(words.groupBy("hash").agg(F.sum("n").alias("n")))
-    size, distinct = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    learnt_tokens, vocabulary = size or 0, words.count()
-    rest = np.log10(learnt_tokens + distinct + 1)
-
-    contexts = words.mapInArrow(_count_contexts, "key long, n long")
-    contexts = kept_once(contexts.groupBy("key").agg(F.sum("n").alias("n")))
-    scores = kept_once(context_scores(contexts))
-    by_word = word_scores(words, scores, sent_contexts)
-    words = kept_once(
-        words.select("pair", "hash", F.col("n").alias("often"))
-        .join(counts, "hash")
-        .join(by_word, "pair")
-        .select("pair", "often", "n", "score")
+    found = (
+        counts.mapInArrow(_frequencies, "words boolean, often long, size long, total long")
+        .groupBy("words", "often")
+        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
+        .toPandas()
     )
-
-    frequent = words.orderBy(F.desc("often"), "pair").limit(FREQUENT_WORDS).toArrow().sort_by("pair")
-    hot = tuple(frequent[c].to_numpy() for c in ("pair", "n", "score"))
-    fragments = max(8, vocabulary // FRAGMENT_WORDS)
-
-    def look_up(table: tuple[np.ndarray, ...], hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Whether each word is in the table, is known, its base and its score."""
-        names, n, score = table
-        if not len(names):
-            nothing = np.zeros(len(hashes))
-            return nothing > 0, nothing > 0, nothing, nothing
-        at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
-        there = names[at] == hashes
-        return there, there & (n[at] > 0), there * (np.log10(n[at] + 1.0) - rest), there * score[at]
+    of_words = found["words"].astype(bool)
+    learnt_tokens = int(found["total"][of_words].sum())
+    rest = float(np.log10(learnt_tokens + found["size"][of_words & (found["often"] > 0)].sum() + 1))
+    least = {False: _least_sent(found[~of_words], sent_contexts), True: _least_sent(found[of_words], SENT_WORDS)}
+    others = found["size"][found["often"] < of_words.map(least)].sum()
+    fragments = max(8, int(others) // FRAGMENT_KEYS)
+
+    # What a word adds follows from its number.
+    words = counts.filter("part < 0").withColumn("scores", F.col("n"))
+    scores = kept_once(context_scores(counts.filter("part >= 0")).unionByName(words))
+    scored = f"{_COUNTS}, scores binary"
+    frequent = scores.mapInArrow(partial(_chosen, least, True), scored).select("part", "keys", "scores").toArrow()
+    frequent = frequent["part"].to_numpy(), frequent["keys"].to_pylist(), frequent["scores"].to_pylist()
+    sent = docs.sparkSession.sparkContext.broadcast({kind: _table(*frequent, kind) for kind in (False, True)})
+    del frequent
+    sums = ["rows", "tokens", "known", "base", "score"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id")
             for w in words_of(batch.column("text")):
-                owner, _, _, pair = _tokens(w, signals)
-                there, *found = look_up(hot, pair)
                 texts = len(w.bounds) - 1
-                sums_so_far = [np.bincount(owner, x, texts) for x in found]
-                # The other words go, text by text, to the fragments that have their scores.
-                others = np.flatnonzero(~there)
-                group = owner[others] * fragments + pair[others] % fragments
-                order = np.argsort(group, kind="stable")
-                group, blob = group[order], pair[others][order]
-                cut = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
-                first = group[cut[:-1]]
-                none = np.zeros(len(first))
-                rows = np.concatenate((np.arange(texts), first // fragments))
+                whole = {"rows": np.ones(texts), "tokens": np.diff(w.bounds) + 1.0}
+                # Other keys go, text by text, to the fragments that have their scores.
+                places = [np.arange(texts) * fragments + np.arange(texts) % fragments]
+                blobs, kinds = [b""] * texts, [False] * texts
+                for kind, keys_of in ((False, byte_keys), (True, word_keys)):
+                    owner, keys = keys_of(w)
+                    order = np.argsort(keys)
+                    owner, keys = owner[order], keys[order]
+                    there, added = _sums(sent.value[kind], kind, owner, keys, texts)
+                    whole |= added
+                    owner, keys = owner[~there], keys[~there]
+                    place = owner * fragments + _part(keys, parts, kind) % fragments
+                    order = np.argsort(place, kind="stable")
+                    place, keys = place[order], keys[order]
+                    cut = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
+                    places.append(place[cut[:-1]])
+                    blobs += [keys[a:b].tobytes() for a, b in zip(cut, cut[1:])]
+                    kinds += [kind] * (len(cut) - 1)
+                place = np.concatenate(places)
+                none = np.zeros(len(place) - texts)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "fragment": np.concatenate((np.arange(texts) % fragments, first % fragments)),
-                        "id": ids.take(pa.array(rows + w.first)),
-                        "rows": np.concatenate((np.ones(texts), none)),
-                        "tokens": np.concatenate((np.diff(w.bounds) + 1.0, none)),
-                        **{
-                            name: np.concatenate((x, none))
-                            for name, x in zip(("known", "base", "score"), sums_so_far)
-                        },
-                        "words": [b""] * texts + [blob[a:b].tobytes() for a, b in zip(cut, cut[1:])],
+                        "fragment": place % fragments,
+                        "id": ids.take(pa.array(place // fragments + w.first)),
+                        **{name: np.concatenate((whole[name], none)) for name in sums},
+                        "words": kinds,
+                        "keys": pa.array(blobs, pa.binary()),
                     }
                 )
 
-    sums = ["rows", "tokens", "known", "base", "score"]
-    kind = docs.schema["id"].dataType.simpleString()
-    sent = docs.select("id", "text").mapInArrow(
-        split, f"fragment long, id {kind}, {', '.join(f'{c} double' for c in sums)}, words binary"
-    )
-
     def finish(table: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values("pair")
-        sizes = rows["words"].map(len).to_numpy(dtype=np.int64) // 8
-        pairs = np.frombuffer(b"".join(rows["words"]), dtype=np.int64)
-        found = look_up(tuple(table[c].to_numpy() for c in ("pair", "n", "score")), pairs)
-        owner = np.repeat(np.arange(len(rows)), sizes)
-        for column, values in zip(("known", "base", "score"), found[1:]):
-            rows[column] += np.bincount(owner, values, len(rows))
+        for kind in (False, True):
+            names = _table(table["part"].to_numpy(), list(table["keys"]), list(table["scores"]), kind)
+            blobs = rows["keys"].where(rows["words"] == kind, b"")
+            keys = np.frombuffer(b"".join(blobs), dtype=np.uint64)
+            owner = np.repeat(np.arange(len(rows)), blobs.map(len).to_numpy(dtype=np.int64) // 8)
+            order = np.argsort(keys)
+            for column, values in _sums(names, kind, owner[order], keys[order], len(rows))[1].items():
+                rows[column] += values
         return rows[["id", *sums]]
 
-    dealt = words.withColumn("fragment", F.pmod("pair", F.lit(fragments)))
+    kind = docs.schema["id"].dataType.simpleString()
+    doubles = ", ".join(f"{c} double" for c in sums)
+    texts = docs.select("id", "text").mapInArrow(
+        split, f"fragment long, id {kind}, {doubles}, words boolean, keys binary"
+    )
+    dealt = scores.mapInArrow(partial(_chosen, least, False), scored).select(
+        "part", "keys", "scores", F.pmod("part", F.lit(fragments)).cast("long").alias("fragment")
+    )
     return (
         dealt.groupBy("fragment")
-        .cogroup(sent.groupBy("fragment"))
-        .applyInPandas(finish, f"id {kind}, {', '.join(f'{c} double' for c in sums)}")
+        .cogroup(texts.groupBy("fragment"))
+        .applyInPandas(finish, f"id {kind}, {doubles}")
         .groupBy("id")
         .agg(*[F.sum(c).alias(c) for c in sums])
         .select(
@@ -409,7 +455,7 @@ def score_texts(docs: DataFrame, sent_contexts: int = SENT_CONTEXTS) -> DataFram
             F.round(F.col("tokens") / F.col("rows")).cast("long").alias("tokens"),
             F.round(F.col("known") / F.col("rows")).cast("long").alias("known"),
             F.lit(learnt_tokens).cast("long").alias("learnt_tokens"),
-            (F.col("base") / F.col("rows")).alias("base"),
+            ((F.col("base") - F.col("tokens") * rest) / F.col("rows")).alias("base"),
             (F.col("score") / F.col("rows")).alias("score"),
         )
     )

@@ -193,8 +193,23 @@ def test_text_model_is_a_distribution_and_needs_no_broadcast(spark, docs):
     assert all(r.score < 0 for r in sent.values())
     # After one context, the probabilities of all bytes sum to one.
     counts = [((7 << 8) | b, int(b in (97, 98)) * 5) for b in range(256)]
-    scores = text_model.context_scores(spark.createDataFrame(counts, "key long, n long")).collect()
-    assert sum(10**r.score for r in scores) == pytest.approx(1)
+    keys, n = np.array(counts, dtype=np.int64).T.copy()
+    packed = [bytearray(x.view("u1").reshape(-1, 8).T.tobytes()) for x in (keys, n)]
+    part = spark.createDataFrame([(0, *packed)], "part int, keys binary, n binary")
+    (row,) = text_model.context_scores(part).collect()
+    scores = np.frombuffer(row.scores, "u1").reshape(8, -1).T.copy().view(float).ravel()
+    assert len(scores) == 256 and sum(10**scores) == pytest.approx(1)
+
+
+def test_text_model_knows_the_order_of_ordinary_words(spark):
+    rows = [(i, "a big red fox ran up to us", True) for i in range(50)]
+    rows += [(100, "a big red fox ran up to us", False), (101, "a up fox big to ran red us", False)]
+    # Many words that are more frequent than those.
+    rows.append((102, " ".join(f"often{i}" for i in range(40) for _ in range(100)), True))
+    made = spark.createDataFrame(rows, "id long, text string, learnt boolean")
+    got = {r.id: r for r in text_model.score_texts(made).collect()}
+    assert got[100].base == pytest.approx(got[101].base)
+    assert got[100].score > got[101].score + 3
 
 
 def test_token_counts_are_those_of_the_best_split(docs, empty):
