@@ -212,6 +212,15 @@ def test_text_model_knows_the_order_of_ordinary_words(spark):
     assert got[100].score > got[101].score + 3
 
 
+def test_text_model_learns_nothing_from_other_texts(spark):
+    def scores(other: str) -> dict:
+        rows = [(i, f"the cat and the dog saw {i} of the birds", True) for i in range(20)]
+        made = spark.createDataFrame([*rows, (99, other, False)], "id long, text string, learnt boolean")
+        return {r.id: r.score for r in text_model.score_texts(made).collect() if r.id != 99}
+
+    assert scores("") == pytest.approx(scores("cat the " * 500 + "new words " * 500), rel=1e-6)
+
+
 def test_token_counts_are_those_of_the_best_split(docs, empty):
     scores = {"▁": -3.0, "▁a": -2.5, "a": -2.0, "b": -2.2, "ab": -3.1, "aba": -5.0, "▁ab": -4.0}
 
