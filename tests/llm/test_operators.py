@@ -221,6 +221,11 @@ def test_text_model_learns_nothing_from_other_texts(spark):
     assert scores("") == pytest.approx(scores("cat the " * 500 + "new words " * 500), rel=1e-6)
 
 
+def test_text_model_spreads_the_contexts_of_one_nearest_byte():
+    keys = np.uint64(ord("e") << 56) + (np.arange(97, 123, dtype=np.uint64) << np.uint64(48))
+    assert len(set(text_model._part(keys, 64, False).tolist())) > 10
+
+
 def test_token_counts_are_those_of_the_best_split(docs, empty):
     scores = {"▁": -3.0, "▁a": -2.5, "a": -2.0, "b": -2.2, "ab": -3.1, "aba": -5.0, "▁ab": -4.0}
 
