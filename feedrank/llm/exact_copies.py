@@ -48,19 +48,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     n = prefixes.count()
     alone = F.concat(F.lit("-"), F.xxhash64(F.col(id_col), length, prefix).cast("string"))
     full = F.sha2(text, 256)
-    if n <= BROADCAST_KEYS:
-        found = spare(docs, "_found")
-        hashed = (
-            by_length.join(
-                F.broadcast(prefixes.withColumn(found, F.lit(True))), [length, prefix], "left"
-            )
-            .withColumn(key, F.when(F.col(found), full).otherwise(alone))
-            .drop(found)
-        )
-    else:
-        # The table of shared keys no longer fits beside the rows: hashing every text
-        # where it lies is cheaper than moving the texts to find out which to hash.
-        hashed = by_length.withColumn(key, full)
+    found = spare(docs, "_found")
+    shared = small_side(prefixes.withColumn(found, F.lit(True)), n, BROADCAST_KEYS)
+    hashed = (
+        by_length.join(shared, [length, prefix], "left")
+        .withColumn(key, F.when(F.col(found), full).otherwise(alone))
+        .drop(found)
+    )
     hashed = hashed.drop(length, prefix)
 
     order = F.struct(F.col(id_col).isNotNull(), F.col(id_col).alias("id"))

@@ -212,6 +212,18 @@ def test_text_model_knows_the_order_of_ordinary_words(spark):
     assert got[100].score > got[101].score + 3
 
 
+def test_only_texts_that_share_a_prefix_are_hashed_in_full(docs, monkeypatch):
+    def marked() -> list:
+        return sorted(map(str, exact_copies.mark_copies(docs).drop("text").collect()))
+
+    few = marked()
+    monkeypatch.setattr(exact_copies, "BROADCAST_KEYS", 0)
+    assert marked() == few
+    plan = exact_copies.mark_copies(docs)._jdf.queryExecution().analyzed().toString()
+    hashes = [line for line in plan.splitlines() if "sha2(" in line]
+    assert hashes and all("CASE WHEN _found" in line for line in hashes)
+
+
 def test_text_model_learns_nothing_from_other_texts(spark):
     def scores(other: str) -> dict:
         rows = [(i, f"the cat and the dog saw {i} of the birds", True) for i in range(20)]
