@@ -230,7 +230,8 @@ def test_text_model_learns_nothing_from_other_texts(spark):
         made = spark.createDataFrame([*rows, (99, other, False)], "id long, text string, learnt boolean")
         return {r.id: r.score for r in text_model.score_texts(made).collect() if r.id != 99}
 
-    assert scores("") == pytest.approx(scores("cat the " * 500 + "new words " * 500), rel=1e-6)
+    others = " ".join(f"other{i}" for i in range(40) for _ in range(100))
+    assert scores("") == pytest.approx(scores(others), rel=1e-6)
 
 
 def test_text_model_spreads_the_contexts_of_one_nearest_byte():
