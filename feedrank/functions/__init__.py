@@ -13,6 +13,7 @@ from feedrank.functions.columns import (
     split_list,
     strict_date,
     token_flag,
+    utc_date,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "split_list",
     "strict_date",
     "token_flag",
+    "utc_date",
 ]

@@ -57,6 +57,11 @@ def strict_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     return F.when(exact, F.try_to_date(text, fmt))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def safe_double(c: Column | str) -> Column:
     """Read text as a double; unparseable text is NULL, ``NaN`` and ``inf`` parse."""
     return _col(c).try_cast("double")

@@ -16,26 +16,34 @@ from feedrank.operators import quality
 from feedrank.operators.latest import latest
 from feedrank.operators.ranking import top_k
 from feedrank.plans import vulns
-from feedrank.plans.pipeline import VulnPipeline
+from feedrank.plans.pipeline import SCORE_ORDER_NAMES, VulnPipeline, daily_score_order
 
 HISTORY_COLUMNS = ("cve_id", "score_date", "epss_score", "epss_percentile", "model_version", "_source_file")
 
 
-def score_history(p: VulnPipeline) -> DataFrame:
+def score_history(p: VulnPipeline, ids: DataFrame | None = None) -> DataFrame:
     """One trusted score per (cve_id, score_date) across all files.
 
+    With ``ids``, a small set of ``cve_id``, only their rows are cleaned and sorted.
+
     Repeated uploads of a day count once: the row of the latest file (time,
     then path) wins, and a failing winner removes that day without fallback.
     """
-    typed = p.scores_typed.where(F.col("cve_id").isNotNull() & F.col("score_date").isNotNull())
-    chosen = latest(
-        typed,
+    typed = p.scores_typed
+    if ids is not None:
+        typed = p.scores_typed_in_place.join(ids, "cve_id", "left_semi")
+    return quality.kept(daily_winners(typed), vulns.SCORE_RULES).select(*HISTORY_COLUMNS)
+
+
+def daily_winners(typed: DataFrame) -> DataFrame:
+    """The row of the latest file for each id and score date, before the drop rules."""
+    return latest(
+        typed.where(F.col("score_date").isNotNull()),
         ["cve_id", "score_date"],
-        [F.col("_file_modified_at").desc_nulls_last(), F.col("_source_file").desc_nulls_last()],
-        order_names=["_file_modified_at", "_source_file"],
+        daily_score_order(),
+        order_names=SCORE_ORDER_NAMES,
         keep_null_keys=False,
     )
-    return quality.kept(chosen, vulns.SCORE_RULES).select(*HISTORY_COLUMNS)
 
 
 def score_day_over_day(history: DataFrame) -> DataFrame:
@@ -91,6 +99,33 @@ def vendor_daily_risk(history: DataFrame, silver_catalog: DataFrame) -> DataFram
     )
 
 
+def vendor_score_trend(history: DataFrame, silver_catalog: DataFrame) -> DataFrame:
+    """Per vendor and week (from Monday): mean daily score of its entries and its change.
+
+    The change is against the vendor's latest earlier week with scores, from the means as
+    rounded to five places; it is NULL in the first. The NULL vendor is one group.
+    """
+    matched = silver_catalog.select("cve_id", "vendor_project").join(history, "cve_id")
+    # Two steps, so that an id's days are summed before they meet those of other ids.
+    week = F.date_trunc("week", "score_date").cast("date").alias("week_start")
+    per_id = matched.groupBy("vendor_project", week, "cve_id").agg(
+        F.sum(F.col("epss_score").cast("decimal(20,10)")).alias("_sum"), F.count("*").alias("_days")
+    )
+    weekly = per_id.groupBy("vendor_project", "week_start").agg(
+        F.count("*").alias("scored_cves"),
+        F.round(F.sum("_sum").cast("decimal(28,10)") / F.sum("_days"), 5).alias("_mean"),
+    )
+    by_week = Window.partitionBy("vendor_project").orderBy("week_start")
+    return weekly.select(
+        "vendor_project",
+        "week_start",
+        "scored_cves",
+        F.col("_mean").cast("double").alias("mean_score"),
+        F.lag("week_start").over(by_week).alias("previous_week_start"),
+        (F.col("_mean") - F.lag("_mean").over(by_week)).cast("double").alias("mean_change"),
+    )
+
+
 def score_trends(history: DataFrame, silver_catalog: DataFrame) -> DataFrame:
     """Per catalog entry with history: first, last, lowest, highest score and net change."""
     scored = history.join(silver_catalog.select("cve_id"), "cve_id", "left_semi")
@@ -180,8 +215,11 @@ def model_switch_impact(history: DataFrame) -> DataFrame:
 
 
 def approx_distinct_ids_per_day(p: VulnPipeline, rsd: float = 0.01) -> DataFrame:
-    """Per parsed score date: an HLL estimate of distinct ids and the exact row count."""
-    rows = p.scores_typed.where(F.col("score_date").isNotNull() & F.col("cve_id").isNotNull())
+    """Per parsed score date: an HLL estimate of distinct ids and the exact row count.
+
+    Rows without an id count as rows, not as ids.
+    """
+    rows = p.scores_typed.where(F.col("score_date").isNotNull())
     return rows.groupBy("score_date").agg(
         F.approx_count_distinct("cve_id", rsd).alias("approx_ids"),
         F.count("*").alias("rows"),

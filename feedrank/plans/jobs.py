@@ -8,6 +8,7 @@ or to compare runs. Jobs return lazy DataFrames; writing jobs say so.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -235,6 +236,23 @@ def daily_refresh(
     return spark.table(KEV_RISK_RANKED.name)
 
 
+def selective_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    names: Collection[str],
+    as_of: dt.date | str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Replace only the tables ``names`` of a full refresh; returns the ranked list as stored.
+
+    Each is computed from its upstream tables as stored, the others stay as they are. After
+    a new daily score file, for example, the score tables and the ranked list suffice.
+    """
+    run = tables.Refresh(spark, Landing.read(spark, tables_dir), RunClock.resolve(as_of), root)
+    run.run(names)
+    return spark.table(tables.KEV_RISK_RANKED.name)
+
+
 def publish_gold_tables(
     spark: SparkSession,
     tables_dir: str,
@@ -620,3 +638,39 @@ def score_rise_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedrank.plans.models import rise_forecast
 
     return rise_forecast(pipeline(spark, tables_dir))
+
+
+def score_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well past scores foretold catalog listings: coverage, efficiency and effort by threshold."""
+    from feedrank.plans import listings
+
+    return listings.score_backtest(pipeline(spark, tables_dir))
+
+
+def likely_next_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids scored as likely exploited that the catalog has never listed."""
+    from feedrank.plans import listings
+
+    return listings.likely_next_listings(pipeline(spark, tables_dir))
+
+
+def vendor_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and week: the mean score of its catalog entries and its change."""
+    from feedrank.plans import history
+
+    p = pipeline(spark, tables_dir)
+    return history.vendor_score_trend(history.score_history(p), p.silver_catalog)
+
+
+def catalog_entry_age_buckets(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Catalog entries by age since addition and past-due state, with score bands."""
+    return reports.entry_age_buckets(pipeline(spark, tables_dir, as_of).enriched)
+
+
+def host_patch_list(
+    spark: SparkSession, tables_dir: str, inventory: DataFrame, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Which hosts of a software ``inventory`` (host_id, vendor_project, product) to patch first."""
+    from feedrank.plans import hosts
+
+    return hosts.host_patch_list(pipeline(spark, tables_dir, as_of).risk_ranked, inventory)

@@ -43,6 +43,25 @@ ENRICHED_COLUMNS = (
 )
 
 
+# Columns of the ranked list, in table order.
+RANKED_COLUMNS = (
+    "risk_rank",
+    "cve_id",
+    "vendor_project",
+    "product",
+    "vulnerability_name",
+    "date_added",
+    "due_date",
+    "days_since_added",
+    "is_past_due",
+    "known_ransomware_use",
+    "epss_score",
+    "epss_percentile",
+    "epss_score_date",
+    "cwes",
+)
+
+
 def catalog_order() -> list[Column]:
     """Recency of a catalog row: newest file time, then greatest path."""
     return [
@@ -51,12 +70,31 @@ def catalog_order() -> list[Column]:
     ]
 
 
+def score_ties() -> list[Column]:
+    """Choice among rows of one id in one file: the largest possible score, then percentile."""
+    possible = F.when(F.col("epss_score").between(0, 1), F.col("epss_score"))
+    return [
+        possible.desc_nulls_last(),
+        F.col("epss_score").desc_nulls_last(),
+        F.col("epss_percentile").desc_nulls_last(),
+    ]
+
+
+# Columns that the orders of score rows below already use.
+SCORE_ORDER_NAMES = ("score_date", "_file_modified_at", "_source_file", "epss_score", "epss_percentile")
+
+
 def score_order() -> list[Column]:
-    """Recency of a score row: latest score date, then file time, then path."""
+    """Recency of a score row: latest score date, then file time, then path, then ``score_ties``."""
+    return [F.col("score_date").desc_nulls_last(), *daily_score_order()]
+
+
+def daily_score_order() -> list[Column]:
+    """Recency among the score rows of one day: file time, then path, then ``score_ties``."""
     return [
-        F.col("score_date").desc_nulls_last(),
         F.col("_file_modified_at").desc_nulls_last(),
         F.col("_source_file").desc_nulls_last(),
+        *score_ties(),
     ]
 
 
@@ -69,6 +107,13 @@ def risk_order() -> list[Column]:
     ]
 
 
+def small_id_set(df: DataFrame) -> DataFrame | None:
+    """The ``cve_id`` column of a stored table for a broadcast, or None if counted too large."""
+    if df.count() > MAX_BROADCAST_IDS:
+        return None
+    return F.broadcast(df.select("cve_id"))
+
+
 def conform(df: DataFrame, fields: list[tuple[str, Column]], keep: tuple[str, ...]) -> DataFrame:
     """Project raw columns to typed, named columns in one ``select``."""
     return df.select(*[c.alias(name) for name, c in fields], *keep)
@@ -240,7 +285,7 @@ class VulnPipeline:
             self.scores_typed,
             ["cve_id"],
             score_order(),
-            order_names=["score_date", "_file_modified_at", "_source_file"],
+            order_names=SCORE_ORDER_NAMES,
             keep_null_keys=False,
         )
 
@@ -259,7 +304,7 @@ class VulnPipeline:
     @cached_property
     def scores_cleaned(self) -> DataFrame:
         """Latest score row per id, plus every row whose id is NULL, each on its own."""
-        return self._cleaned(self.scores_typed, score_order(), ["score_date", "_file_modified_at", "_source_file"])
+        return self._cleaned(self.scores_typed, score_order(), SCORE_ORDER_NAMES)
 
     # silver and quarantine -------------------------------------------------
     @cached_property
@@ -304,16 +349,15 @@ class VulnPipeline:
         score rows are filtered to it map-side and only those are shuffled and
         deduplicated. Otherwise the full silver scores are used.
         """
-        catalog = self.catalog_materialised
-        if catalog.count() > MAX_BROADCAST_IDS:
+        ids = small_id_set(self.catalog_materialised)
+        if ids is None:
             return self.silver_scores
-        ids = F.broadcast(catalog.select("cve_id"))
         typed = self.scores_typed_in_place.join(ids, "cve_id", "left_semi")
         chosen = latest(
             typed,
             ["cve_id"],
             score_order(),
-            order_names=["score_date", "_file_modified_at", "_source_file"],
+            order_names=SCORE_ORDER_NAMES,
             keep_null_keys=False,
         )
         return quality.kept(chosen, vulns.SCORE_RULES)
@@ -355,5 +399,4 @@ def enrich(silver_catalog: DataFrame, silver_scores: DataFrame, as_of: Column) -
 def rank_risk(enriched: DataFrame, group_by: tuple[str, ...] = ()) -> DataFrame:
     """Number entries 1..N in patch-priority order and project the gold columns."""
     ranked = global_rank(enriched, risk_order(), "risk_rank", group_by=group_by)
-    names = [name for name, _, _ in vulns.RISK_RANKED_COLUMNS]
-    return ranked.select(*group_by, *names)
+    return ranked.select(*group_by, *RANKED_COLUMNS)

@@ -23,7 +23,7 @@ from feedrank.functions import canonical_id
 from feedrank.operators import quality
 from feedrank.operators.latest import latest
 from feedrank.plans import refresh, vulns
-from feedrank.plans.pipeline import VulnPipeline, catalog_order, score_order
+from feedrank.plans.pipeline import SCORE_ORDER_NAMES, VulnPipeline, catalog_order, score_order
 from feedrank.session import checkpoint_dir
 from feedrank.sinks.tables import TableSpec, publish
 
@@ -39,7 +39,9 @@ def lenient_id(c: Column | str) -> Column:
 def lenient_date(c: Column | str) -> Column:
     """A date in any of the lenient layouts, white space removed; NULL if none fits."""
     text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"\p{IsWhite_Space}", "")
-    return F.coalesce(*[F.try_to_date(text, f) for f in LENIENT_DATE_FORMATS])
+    # Spark also reads years with a sign or more than four digits.
+    parsed = F.coalesce(*[F.try_to_date(text, f) for f in LENIENT_DATE_FORMATS])
+    return F.when(text.rlike("^[0-9]{4}[-/]"), parsed)
 
 
 class Replayed(NamedTuple):
@@ -124,7 +126,7 @@ def replay_scores(bronze: DataFrame, quarantine: DataFrame, silver: DataFrame) -
     """Score rows released by corrected ids."""
     return replay(
         bronze, quarantine, silver, vulns.score_fields(), {"cve_id": lenient_id("cve")},
-        vulns.SCORE_RULES, score_order(), ["score_date", "_file_modified_at", "_source_file"],
+        vulns.SCORE_RULES, score_order(), SCORE_ORDER_NAMES,
     )
 
 

@@ -8,11 +8,15 @@ and one as-of date are resolved up front and used by every table.
 A refresh stopped partway is recovered by running it again: every table is
 recomputed from its upstream table and replaced, and tables left half-written
 (``feedrank.state`` = ``writing``) are reported by ``table_states``.
+
+``Refresh.run`` also refreshes chosen tables only, such as the score side after a new
+daily file, from their upstream tables as stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +99,19 @@ RULE_HISTORY = TableSpec(
 
 TABLES = (KEV_RAW, EPSS_RAW, KEV, KEV_QUARANTINE, EPSS, EPSS_QUARANTINE, KEV_RISK_RANKED, VENDOR_SUMMARY)
 GOLD = (KEV_RISK_RANKED, VENDOR_SUMMARY)
+NAMES = tuple(spec.name for spec in TABLES)
+
+# The stored tables that each table is computed from. Bronze tables read the landed files.
+UPSTREAM = {
+    KEV_RAW.name: (),
+    EPSS_RAW.name: (),
+    KEV.name: (KEV_RAW.name,),
+    KEV_QUARANTINE.name: (KEV_RAW.name,),
+    EPSS.name: (EPSS_RAW.name,),
+    EPSS_QUARANTINE.name: (EPSS_RAW.name,),
+    KEV_RISK_RANKED.name: (KEV.name, EPSS.name),
+    VENDOR_SUMMARY.name: (KEV.name, EPSS.name),
+}
 
 
 def warehouse_root(spark: SparkSession, root: str | None) -> str:
@@ -124,39 +141,51 @@ class Refresh:
     def _publish(self, df: DataFrame, spec: TableSpec) -> None:
         publish(self.spark, df, spec, self.root, self.run_id)
 
-    def write_bronze(self) -> None:
-        """Replace both bronze tables with every row of the landing."""
-        if self.bronze is not None:
-            kev, epss = self.bronze
-            ts = self.clock.run_ts_col().alias("_ingested_at")
-            kev = kev.select(*vulns.CATALOG_COLUMNS, "_source_file", "_file_modified_at", ts)
-            epss = epss.select(
-                *vulns.SCORE_COLUMNS, "_source_file", "_file_modified_at", ts, *vulns.SCORE_FILE_ATTRIBUTES
-            )
-        else:
+    def _landed(self) -> tuple[DataFrame, DataFrame]:
+        """Every catalog and score row of the landing, as the bronze tables hold them."""
+        if self.bronze is None:
             fresh = VulnPipeline(self.landing, self.clock)
-            kev, epss = fresh.bronze_catalog, fresh.bronze_scores
-        self._publish(kev, KEV_RAW)
-        self._publish(epss, EPSS_RAW)
-
-    def write_silver(self) -> None:
-        """Clean the stored bronze tables and replace silver and quarantine tables."""
-        layers = VulnPipeline.from_bronze(
-            self.spark.table(KEV_RAW.name), self.spark.table(EPSS_RAW.name), self.clock
+            return fresh.bronze_catalog, fresh.bronze_scores
+        kev, epss = self.bronze
+        ts = self.clock.run_ts_col().alias("_ingested_at")
+        return (
+            kev.select(*vulns.CATALOG_COLUMNS, "_source_file", "_file_modified_at", ts),
+            epss.select(
+                *vulns.SCORE_COLUMNS, "_source_file", "_file_modified_at", ts, *vulns.SCORE_FILE_ATTRIBUTES
+            ),
         )
-        self.write_catalog(layers.catalog_cleaned)
-        self.write_scores(layers.scores_cleaned)
-        self.write_metrics()
 
-    def write_catalog(self, cleaned: DataFrame) -> None:
+    def write_bronze(self, names: Collection[str] = NAMES) -> None:
+        """Replace the bronze tables among ``names`` with every row of the landing."""
+        for rows, spec in zip(self._landed(), (KEV_RAW, EPSS_RAW), strict=True):
+            if spec.name in names:
+                self._publish(rows, spec)
+
+    def write_silver(self, names: Collection[str] = NAMES) -> None:
+        """Clean the stored bronze tables and replace the silver and quarantine tables among ``names``."""
+        if {KEV.name, KEV_QUARANTINE.name} & set(names):
+            self.write_catalog(self._stored_layers(KEV_RAW).catalog_cleaned, names)
+        if {EPSS.name, EPSS_QUARANTINE.name} & set(names):
+            self.write_scores(self._stored_layers(EPSS_RAW).scores_cleaned, names)
+        if self.metrics:
+            self.write_metrics()
+
+    def _stored_layers(self, bronze: TableSpec) -> VulnPipeline:
+        """Layers over a stored bronze table; those of the other feed are never read."""
+        rows = self.spark.table(bronze.name)
+        return VulnPipeline.from_bronze(rows, rows, self.clock)
+
+    def write_catalog(self, cleaned: DataFrame, names: Collection[str] = NAMES) -> None:
         """Split the cleaned catalog into its silver and quarantine tables."""
-        self._write_split(cleaned, vulns.CATALOG_RULES, "kev", KEV, KEV_QUARANTINE)
+        self._write_split(cleaned, vulns.CATALOG_RULES, "kev", KEV, KEV_QUARANTINE, names)
 
-    def write_scores(self, cleaned: DataFrame) -> None:
+    def write_scores(self, cleaned: DataFrame, names: Collection[str] = NAMES) -> None:
         """Split the cleaned scores into their silver and quarantine tables."""
-        self._write_split(cleaned, vulns.SCORE_RULES, "epss", EPSS, EPSS_QUARANTINE)
+        self._write_split(cleaned, vulns.SCORE_RULES, "epss", EPSS, EPSS_QUARANTINE, names)
 
-    def _write_split(self, cleaned, rules, feed: str, kept_spec: TableSpec, quarantine_spec: TableSpec) -> None:
+    def _write_split(
+        self, cleaned, rules, feed: str, kept_spec: TableSpec, quarantine_spec: TableSpec, names: Collection[str]
+    ) -> None:
         # The cleaned view feeds two tables and the rule counts; materialise
         # it once. The counts (every rule, drop and warn, over all cleaned
         # rows) are one aggregate over the materialised rows.
@@ -164,31 +193,49 @@ class Refresh:
         shared = cleaned.checkpoint(eager=True)
         counts = quality.rule_metrics(shared, rules, feed).collect()
         self.metrics.extend(r.asDict() for r in counts)
-        self._publish(quality.kept(shared, rules), kept_spec)
-        self._publish(quality.quarantined(shared, rules, self.clock.run_ts_col()), quarantine_spec)
+        if kept_spec.name in names:
+            self._publish(quality.kept(shared, rules), kept_spec)
+        if quarantine_spec.name in names:
+            self._publish(quality.quarantined(shared, rules, self.clock.run_ts_col()), quarantine_spec)
 
     def write_metrics(self) -> None:
         """Append this run's pass and fail counts to the metrics table."""
         append(self.spark, self.metrics_frame(), QUALITY_METRICS, self.root)
 
-    def write_gold(self) -> None:
-        """Rank and roll up the stored silver tables into the two gold tables."""
+    def write_gold(self, names: Collection[str] = NAMES) -> None:
+        """Rank and roll up the stored silver tables into the gold tables among ``names``."""
+        if not {KEV_RISK_RANKED.name, VENDOR_SUMMARY.name} & set(names):
+            return
         enriched = enrich(
             self.spark.table(KEV.name), self.spark.table(EPSS.name), self.clock.as_of_col()
         )
-        self._publish(rank_risk(enriched), KEV_RISK_RANKED)
-        self._publish(vendor_summary(enriched).select(*[c for c, _, _ in vulns.VENDOR_SUMMARY_COLUMNS]), VENDOR_SUMMARY)
+        if KEV_RISK_RANKED.name in names:
+            self._publish(rank_risk(enriched), KEV_RISK_RANKED)
+        if VENDOR_SUMMARY.name in names:
+            self._publish(vendor_summary(enriched), VENDOR_SUMMARY)
+
+    def run(self, names: Collection[str] = NAMES) -> None:
+        """Replace the tables ``names`` (default: all eight).
 
-    def run(self) -> DataFrame:
-        """Write all eight tables in dependency order; return the ranked list as stored.
+        Whatever order the names come in, each table is written after those it is
+        computed from, and from their rows as stored at that moment: tables that are not
+        named keep their rows, comments and properties, also when they are now older than
+        their upstream. Unknown names, and names whose upstream is neither stored nor named,
+        are refused before anything is written.
 
-        The pass and fail counts of every rule are appended to
-        silver.quality_metrics, one set per run.
+        The pass and fail counts of every rule are appended to silver.quality_metrics, one
+        set per run and refreshed feed.
         """
-        self.write_bronze()
-        self.write_silver()
-        self.write_gold()
-        return self.spark.table(KEV_RISK_RANKED.name)
+        unknown = sorted(set(names) - UPSTREAM.keys())
+        if unknown:
+            raise ValueError(f"no such table of the refresh: {', '.join(unknown)}")
+        for name in names:
+            for needed in UPSTREAM[name]:
+                if needed not in names and not self.spark.catalog.tableExists(needed):
+                    raise ValueError(f"{name} is computed from {needed}, which is not stored yet")
+        self.write_bronze(names)
+        self.write_silver(names)
+        self.write_gold(names)
 
     def metrics_frame(self) -> DataFrame:
         """Pass and fail counts per rule counted during this run's silver writes."""

@@ -312,3 +312,23 @@ def vendor_name_variants(silver_catalog: DataFrame) -> DataFrame:
         .select("folded")
     )
     return names.join(shared, "folded", "left_semi").select("folded", "vendor_project", "cve_count")
+
+
+def entry_age_buckets(risk_ranked: DataFrame) -> DataFrame:
+    """Entries by age since addition and past-due state, split by score."""
+    age = F.col("days_since_added")
+    band = (
+        F.when(age < 0, "future")
+        .when(age <= 30, "0-30")
+        .when(age <= 90, "31-90")
+        .when(age <= 180, "91-180")
+        .when(age <= 365, "181-365")
+        .otherwise("over 365")
+    )
+    score = F.col("epss_score")
+    return risk_ranked.groupBy(band.alias("age_band"), "is_past_due").agg(
+        F.count("*").alias("cves"),
+        F.count_if(score >= vulns.HIGH_SCORE).alias("high_epss_cves"),
+        F.count_if(score < vulns.HIGH_SCORE).alias("lower_epss_cves"),
+        F.count_if(score.isNull()).alias("unscored_cves"),
+    )

@@ -26,7 +26,7 @@ from feedrank.operators import quality
 from feedrank.operators.latest import latest
 from feedrank.operators.ranking import global_rank
 from feedrank.plans import vulns
-from feedrank.plans.pipeline import VulnPipeline, risk_order, with_deadlines
+from feedrank.plans.pipeline import VulnPipeline, risk_order, score_ties, with_deadlines
 
 
 def run_sequence(runs: DataFrame) -> DataFrame:
@@ -95,11 +95,13 @@ class Replay:
         return expand(self.kev_first, "kev").unionByName(expand(self.epss_first, "epss"))
 
     # winners per run ----------------------------------------------------------
-    def _winners(self, typed: DataFrame, first: DataFrame, order_key: Sequence[Column]) -> DataFrame:
+    def _winners(
+        self, typed: DataFrame, first: DataFrame, order_key: Sequence[Column], ties: Sequence[Column] = ()
+    ) -> DataFrame:
         """Each id's latest row at every run that sees one of its files: ``run_seq`` + row."""
         cols = typed.columns
         keyed = typed.where(F.col("cve_id").isNotNull())
-        per_file = latest(keyed, ["cve_id", "_source_file"], [], keep_null_keys=False)
+        per_file = latest(keyed, ["cve_id", "_source_file"], ties, keep_null_keys=False)
         with_first = per_file.join(first.withColumnRenamed("source_file", "_source_file"), "_source_file")
         ranked = F.struct(*order_key, F.struct(*[F.col(c) for c in cols]).alias("row"))
         per_step = with_first.groupBy("cve_id", "first_seq").agg(F.max(ranked).alias("best"))
@@ -133,7 +135,7 @@ class Replay:
             F.col("_source_file").isNotNull(),
             F.col("_source_file"),
         ]
-        return self._winners(self.p.scores_typed, self.epss_first, key)
+        return self._winners(self.p.scores_typed, self.epss_first, key, score_ties())
 
     def completed(self) -> DataFrame:
         return F.broadcast(

@@ -18,10 +18,16 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "landing")
 
 
-def statement(name: str, as_of: str = "2026-06-10", window_days: int = 14, threshold: float = 0.01) -> str:
-    """The full SQL text of ``name`` with its parameters filled in."""
+def statement(
+    name: str,
+    as_of: str = "2026-06-10",
+    window_days: int = 14,
+    threshold: float = 0.01,
+    folder: Path = _HERE,
+) -> str:
+    """The full SQL text of ``name``, held in ``folder``, with its parameters filled in."""
     shared = (_HERE / "landing.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    body = (folder / f"{name}.sql").read_text().strip().rstrip(";")
     # A statement may nest another one by name: __OTHER__ is replaced by its body.
     for other in available():
         marker = f"__{other.upper()}__"

@@ -110,8 +110,8 @@ epss_latest AS (
         SELECT *, row_number() OVER (
             PARTITION BY cve_id
             ORDER BY score_date DESC NULLS LAST, _file_modified_at DESC NULLS LAST,
-                     _source_file DESC NULLS LAST, epss_score ASC NULLS FIRST,
-                     epss_percentile ASC NULLS FIRST, model_version ASC NULLS FIRST) AS rn
+                     _source_file DESC NULLS LAST, CASE WHEN epss_score BETWEEN 0 AND 1 THEN epss_score END DESC NULLS LAST,
+                     epss_score DESC NULLS LAST, epss_percentile DESC NULLS LAST, model_version ASC NULLS FIRST) AS rn
         FROM epss_typed WHERE cve_id IS NOT NULL
     ) WHERE rn = 1
 ),
@@ -152,7 +152,8 @@ history AS (
         SELECT *, row_number() OVER (
             PARTITION BY cve_id, score_date
             ORDER BY _file_modified_at DESC NULLS LAST, _source_file DESC NULLS LAST,
-                     epss_score ASC NULLS FIRST, epss_percentile ASC NULLS FIRST,
+                     CASE WHEN epss_score BETWEEN 0 AND 1 THEN epss_score END DESC NULLS LAST,
+                     epss_score DESC NULLS LAST, epss_percentile DESC NULLS LAST,
                      model_version ASC NULLS FIRST) AS rn
         FROM epss_typed
         WHERE cve_id IS NOT NULL AND score_date IS NOT NULL
@@ -219,8 +220,8 @@ epss_run_latest AS (
                row_number() OVER (
                    PARTITION BY r.run_id, t.cve_id
                    ORDER BY t.score_date DESC NULLS LAST, t._file_modified_at DESC NULLS LAST,
-                            t._source_file DESC NULLS LAST, t.epss_score ASC NULLS FIRST,
-                            t.epss_percentile ASC NULLS FIRST, t.model_version ASC NULLS FIRST) AS rn
+                            t._source_file DESC NULLS LAST, CASE WHEN t.epss_score BETWEEN 0 AND 1 THEN t.epss_score END DESC NULLS LAST,
+                            t.epss_score DESC NULLS LAST, t.epss_percentile DESC NULLS LAST, t.model_version ASC NULLS FIRST) AS rn
         FROM epss_typed t
         JOIN score_files f ON f.source_file = t._source_file
         JOIN done_runs r ON f.landed_at <= r.started_at

@@ -2,15 +2,19 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from feedrank.plans import history, jobs
 
 
-def test_distinct_ids_within_five_percent(spark, sf001):
-    approx = {r.score_date: (r.approx_ids, r.rows) for r in jobs.approx_distinct_cves_per_day(spark, sf001).collect()}
-    p = jobs.pipeline(spark, sf001)
-    rows = p.scores_typed.where(F.col("score_date").isNotNull() & F.col("cve_id").isNotNull())
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_distinct_ids_within_five_percent(spark, request, which):
+    tables = request.getfixturevalue(which)
+    approx = {r.score_date: (r.approx_ids, r.rows) for r in jobs.approx_distinct_cves_per_day(spark, tables).collect()}
+    p = jobs.pipeline(spark, tables)
+    rows = p.scores_typed.where(F.col("score_date").isNotNull())
     exact = {
         r.score_date: (r.ids, r.rows)
         for r in rows.groupBy("score_date").agg(F.countDistinct("cve_id").alias("ids"), F.count("*").alias("rows")).collect()
