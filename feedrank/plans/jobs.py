@@ -316,19 +316,29 @@ def score_history(
     """Daily score fact table: one trusted score per id and score date.
 
     With ``write`` the table is stored as silver.epss_history, partitioned by
-    score_date, and the stored table is returned.
+    score_date, and the stored table is returned. Scores that the drop rules remove go
+    to silver.epss_history_quarantine.
     """
-    from feedrank.plans import history
+    from feedrank.plans import history, score_days
 
-    facts = history.score_history(pipeline(spark, tables_dir))
+    p = pipeline(spark, tables_dir)
     if not write:
-        return facts
-    from feedrank.plans.refresh import EPSS_HISTORY, warehouse_root
-    from feedrank.sinks.tables import publish
+        return history.score_history(p)
+    score_days.rebuild(spark, p.scores_typed, tables.warehouse_root(spark, root))
+    return score_days.stored(spark)
 
-    run = RunClock.resolve().run_ts.strftime("%Y%m%dT%H%M%S%f")
-    publish(spark, facts, EPSS_HISTORY, warehouse_root(spark, root), run)
-    return spark.table(EPSS_HISTORY.name).select(*facts.columns)
+
+def score_archive_backfill(spark: SparkSession, archive_dir: str, root: str | None = None) -> DataFrame:
+    """Load a folder of old score files of any column layout into silver.epss_history.
+
+    Columns are bound by each file's header. Files whose ``#`` line names no date count for
+    the date in their name. Loading the same files again changes nothing. Returns the history.
+    """
+    from feedrank.plans import score_days
+
+    rows = score_days.archived_scores(spark, archive_dir)
+    score_days.merge(spark, rows, tables.warehouse_root(spark, root))
+    return score_days.stored(spark)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,12 @@ EPSS_HISTORY = TableSpec(
     "silver",
     partition_by=("score_date",),
 )
+EPSS_HISTORY_QUARANTINE = TableSpec(
+    "silver.epss_history_quarantine",
+    "Daily scores removed by the drop rules; a later file can still replace them",
+    "quarantine",
+    partition_by=("score_date",),
+)
 KEV_HISTORY = TableSpec(
     "silver.kev_history",
     "Type-2 history of catalog entries across snapshot files",

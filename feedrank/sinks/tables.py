@@ -210,3 +210,39 @@ def append(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str) -> No
         publish(spark, df, spec, root, "appended")
         return
     df.write.insertInto(spec.name, overwrite=False)
+
+
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, spec: TableSpec, root: str, run: str, values: Sequence[object]
+) -> None:
+    """Make ``df`` the only rows of the partitions ``values``; all other partitions stay as they are.
+
+    ``df``, a stored or checkpointed result, has rows of these partitions only. ``spec`` is
+    partitioned by one date or number. The rows go to a new folder, and each partition is
+    then pointed at its part of it, so readers never see a half-written one. A partition
+    left without rows is taken out of the table. No stored rows are deleted.
+    """
+    if not spark.catalog.tableExists(spec.name):
+        publish(spark, df, spec, root, run)
+        return
+    (column,) = spec.partition_by
+    _set_properties(spark, spec.name, {STATE: "writing"})
+    folder = f"{table_location(root, spec)}/{run}-{uuid.uuid4().hex[:8]}"
+    df.select(*spark.table(spec.name).columns).write.partitionBy(column).parquet(folder)
+
+    def part(value: object) -> str:
+        return f"PARTITION ({column} = {sql_literal(value)})"
+
+    filled = {str(r[0]) for r in df.select(column).distinct().collect()}
+    known = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {spec.name}").collect()}
+    places = {v: f"LOCATION {sql_literal(f'{folder}/{column}={v}')}" for v in sorted(filled)}
+    for value in filled & known:
+        spark.sql(f"ALTER TABLE {spec.name} {part(value)} SET {places[value]}")
+    if filled - known:
+        new = " ".join(f"{part(v)} {places[v]}" for v in sorted(filled - known))
+        spark.sql(f"ALTER TABLE {spec.name} ADD {new}")
+    emptied = ({str(v) for v in values} - filled) & known
+    if emptied:
+        spark.sql(f"ALTER TABLE {spec.name} DROP {', '.join(map(part, sorted(emptied)))}")
+    spark.catalog.refreshTable(spec.name)
+    _set_properties(spark, spec.name, {STATE: "complete", RUN: run})
