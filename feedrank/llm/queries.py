@@ -23,6 +23,7 @@ from feedrank.llm import (
     packing,
     quality,
     secret_scan,
+    sharding,
     text_model,
     token_counts,
 )
@@ -154,3 +155,26 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """The number of tokens of each document, as a training budget counts them."""
     docs = documents(spark, tables).select("doc_id", "source", "text")
     return token_counts.with_token_counts(docs).select("doc_id", "source", "n_tokens")
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of each document, of 24 near-equal ones sorted by source, language and size."""
+    docs = documents(spark, tables).select(
+        "doc_id",
+        "source",
+        "lang",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    placed = sharding.assign_shards(docs, by=["source", "lang", "size"], size="size", shards=24)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+        "lang",
+    )
