@@ -21,6 +21,7 @@ from feedrank.llm import (
     near_copies,
     neighbours,
     packing,
+    phrases,
     quality,
     secret_scan,
     sharding,
@@ -178,3 +179,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
         "source",
         "lang",
     )
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 two- and three-word phrases of each language that stick together most."""
+    return phrases.collocations(documents(spark, tables))
