@@ -4,7 +4,8 @@ Texts are split at punctuation and line breaks into pieces. Each piece is parsed
 that begin and end at trigger windows: windows of words that a hash of their content picks.
 Equal passages are therefore cut into equal chunks wherever they stand, and Spark keeps each
 distinct chunk once, with its frequency. Phrases are then counted in the distinct chunks only,
-weighted. Neighbouring chunks share one trigger window, which is one word shorter than the
+weighted. Each task sums its phrases up and hands them to Spark as compressed blocks, one for
+each share of all phrases, so that most of a corpus' phrases, which occur once, cost a few bytes. Neighbouring chunks share one trigger window, which is one word shorter than the
 longest phrase: every longest phrase lies in exactly one chunk, and shorter phrases that start
 in a shared window are counted in the later chunk alone.
 
@@ -21,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,10 @@ from feedrank.llm.frames import kept_once
 # Texts are parsed in blocks of about this size, and chunks or phrases of this many bytes
 # are summed up in a task before Spark sees them.
 BLOCK_BYTES = 1 << 20
-SUMMED_BYTES = 24 << 20
+SUMMED_BYTES = 16 << 20
+
+# Phrases are dealt over shares of about this many bytes, each summed up in one task.
+SHARE_BYTES = 64 << 20
 
 # One window in so many starts a new chunk.
 TRIGGER = 8
@@ -80,11 +85,13 @@ class _Pieces:
 
 def _blocks(column: pa.Array) -> Iterator[tuple[int, _Pieces]]:
     """The words of a column of texts, block by block, with each block's first row."""
-    column = column.fill_null("").cast(pa.large_string())
     if not len(column):
         return
+    if column.null_count:
+        column = column.fill_null("")
     _, at, raw = column.buffers()
-    offsets = np.frombuffer(at, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(at, dtype=kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(raw, dtype=np.uint8) if raw else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
@@ -126,22 +133,23 @@ def _chunks(pieces: _Pieces, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts, ends - 1, last_of_piece
 
 
-def _summed(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.RecordBatch]:
+def _summed(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.Table]:
     """Add up the column ``n`` of equal rows among up to SUMMED_BYTES at a time."""
     held, size = [], 0
 
-    def total() -> Iterator[pa.RecordBatch]:
-        if held:
-            sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
-            yield from sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches(max_chunksize=50_000)
+    def total() -> pa.Table:
+        sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
 
     for table in tables:
         held.append(table)
         size += table.nbytes
         if size >= SUMMED_BYTES:
-            yield from total()
+            yield total()
             held, size = [], 0
-    yield from total()
+            pa.default_memory_pool().release_unused()
+    if held:
+        yield total()
 
 
 def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -162,11 +170,12 @@ def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                     }
                 )
 
-    return _summed(chunks(), ["lang", "chunk", "final"])
+    for sums in _summed(chunks(), ["lang", "chunk", "final"]):
+        yield from sums.to_batches(max_chunksize=50_000)
 
 
-def _count(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """From distinct chunks to phrases of up to ``longest`` words with their frequency ``n``."""
+def _count(batches: Iterator[pa.RecordBatch], longest: int, shares: int) -> Iterator[pa.RecordBatch]:
+    """From distinct chunks to blocks of phrases of up to ``longest`` words, by ``share``."""
 
     def phrases() -> Iterator[pa.Table]:
         for batch in batches:
@@ -176,35 +185,79 @@ def _count(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.Recor
                 after = np.searchsorted(chunk, chunk, side="right")
                 # The window shared with the next chunk is left to that chunk.
                 own = np.arange(len(chunk)) < after - np.where(final[chunk + row], 0, longest - 1)
+                hashes, mixed = _word_hashes(pieces), np.zeros(len(chunk), dtype=np.uint64)
                 for words in range(1, longest + 1):
+                    ahead = len(chunk) - words + 1
+                    if ahead > 0:
+                        mixed[:ahead] = (mixed[:ahead] ^ hashes[words - 1 :]) * _MIX
                     first = np.flatnonzero(own & (np.arange(len(chunk)) + words <= after))
                     yield pa.table(
                         {
+                            "share": pa.array(((mixed[first] >> np.uint64(20)) % np.uint64(shares)).astype(np.int32)),
                             "lang": batch.column("lang").take(pa.array(chunk[first] + row)),
                             "phrase": pieces.slices(first, first + words - 1),
-                            "words": pa.array(np.full(len(first), words, dtype=np.int32)),
                             "n": pa.array(weight[chunk[first] + row]),
                         }
                     )
 
-    return _summed(phrases(), ["lang", "phrase", "words"])
+    for sums in _summed(phrases(), ["share", "lang", "phrase"]):
+        sums = sums.take(pa.array(np.argsort(np.asarray(sums.column("share")), kind="stable")))
+        share, first = np.unique(np.asarray(sums.column("share")), return_index=True)
+        ends = np.append(first[1:], len(sums))
+        rows = sums.drop_columns("share").combine_chunks()
+        blocks = [_packed(rows.slice(a, b - a)) for a, b in zip(first, ends, strict=True)]
+        yield pa.RecordBatch.from_pydict({"share": pa.array(share, pa.int32()), "block": blocks})
+
+
+def _packed(rows: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(rows)
+    return out.getvalue().to_pybytes()
+
+
+_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("words", pa.int32())])
+
+
+def _merge(share: pa.Table, least: int) -> pa.Table:
+    """Total counts of one share's phrases: those of single words, and of phrases seen often."""
+    sums, held = None, []
+    for i, block in enumerate(share.column("block"), 1):
+        held.append(pa.ipc.open_stream(block.as_py()).read_all())
+        if i == len(share) or sum(t.nbytes for t in held) >= SHARE_BYTES:
+            (sums,) = _summed(iter([pa.concat_tables([*([sums] if sums else []), *held])]), ["lang", "phrase"])
+            held = []
+    words = pc.add(pc.count_substring(sums.column("phrase"), " "), 1)
+    sums = sums.append_column("words", words)
+    return sums.filter((pc.field("n") >= least) | (pc.field("words") == 1)).cast(_COUNTS)
 
 
-def phrase_counts(docs: DataFrame, longest: int = 3, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang, phrase, words, n``: all occurrences of each phrase of up to ``longest`` words."""
+def phrase_counts(
+    docs: DataFrame, longest: int = 3, least: int = 1, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """``lang, phrase, n, words``: all occurrences of each phrase of up to ``longest`` words.
+
+    Phrases of several words seen fewer than ``least`` times are left out.
+    """
+
+    def merge(share: pa.Table) -> pa.Table:
+        return _merge(share, least)
+
     texts = docs.select(
         F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")
     )
-    parse, count = partial(_parse, window=longest - 1), partial(_count, longest=longest)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Every word begins one phrase of each length.
+    shares = 1 + size * longest * (longest + 1) // 2 // SHARE_BYTES
     chunks = (
-        texts.mapInArrow(parse, "lang string, chunk string, final boolean, n long")
+        texts.mapInArrow(partial(_parse, window=longest - 1), "lang string, chunk string, final boolean, n long")
         .groupBy("lang", "chunk", "final")
         .agg(F.sum("n").alias("n"))
     )
     return (
-        chunks.mapInArrow(count, "lang string, phrase string, words int, n long")
-        .groupBy("lang", "phrase", "words")
-        .agg(F.sum("n").alias("n"))
+        chunks.mapInArrow(partial(_count, longest=longest, shares=shares), "share int, block binary")
+        .groupBy("share")
+        .applyInArrow(merge, "lang string, phrase string, n long, words int")
     )
 
 
@@ -229,7 +282,7 @@ def collocations(
     """
     # A part occurs at least as often as its phrase; rarer phrases are of no use. All single
     # words are kept for the total.
-    counts = kept_once(phrase_counts(docs, longest, text_col, lang_col).filter((F.col("n") >= least) | (F.col("words") == 1)))
+    counts = kept_once(phrase_counts(docs, longest, least, text_col, lang_col))
     totals = counts.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = counts.filter(F.col("n") >= least)
     phrases = frequent.filter("words > 1").withColumnRenamed("n", "a")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from feedrank.llm import phrases
@@ -81,8 +82,8 @@ def test_counts_do_not_depend_on_blocks_or_chunks(spark, monkeypatch):
         monkeypatch.setattr(phrases, "SUMMED_BYTES", block * 4)
         monkeypatch.setattr(phrases, "TRIGGER", trigger)
         found = Counter()
-        for batch in phrases._count(phrases._parse(iter(batches), window=2), longest=3):
-            for r in batch.to_pylist():
+        for batch in phrases._count(phrases._parse(iter(batches), window=2), longest=3, shares=3):
+            for r in phrases._merge(pa.Table.from_batches([batch]), least=1).to_pylist():
                 found[r["lang"] or "und", r["phrase"]] += r["n"]
         assert found == want
 
