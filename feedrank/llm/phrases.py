@@ -2,13 +2,17 @@
 
 Texts are split at punctuation and line breaks into pieces. Each piece is parsed into chunks
 that begin and end at trigger windows: windows of words that a hash of their content picks.
-Equal passages are therefore cut into equal chunks wherever they stand, and Spark keeps each
-distinct chunk once, with its frequency. Phrases are then counted in the distinct chunks only,
-weighted. Each task sums its phrases up and hands them to Spark as compressed blocks, one for
-each share of all phrases, so that most of a corpus' phrases, which occur once, cost a few bytes. Neighbouring chunks share one trigger window, which is one word shorter than the
+Equal passages are therefore cut into equal chunks wherever they stand, and each distinct
+chunk is kept once, with its frequency. Phrases are then counted in the distinct chunks only,
+weighted. Neighbouring chunks share one trigger window, which is one word shorter than the
 longest phrase: every longest phrase lies in exactly one chunk, and shorter phrases that start
 in a shared window are counted in the later chunk alone.
 
+Most phrases of a corpus are rare. A first pass over the chunks adds up hashes of phrases,
+which never gives less than a phrase's count, and marks the frequent ones in a bitmap. The
+second pass counts only phrases marked there, exactly. The bitmap has a fixed largest size;
+beyond it, more rare phrases are counted in vain, and the results stay the same.
+
 Defined results for odd rows: a NULL text is empty and adds nothing; a NULL language is
 ``und``; repeated rows count each; one word repeated throughout a very long text gives one
 long chunk, no longer than the text; an empty table has no phrases. Only A-Z are lower-cased.
@@ -17,8 +21,8 @@ Other columns are not read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +32,18 @@ from pyspark.sql import functions as F
 
 from feedrank.llm.frames import kept_once
 
-# Texts are parsed in blocks of about this size, and chunks or phrases of this many bytes
-# are summed up in a task before Spark sees them.
+# Texts are parsed in blocks of about this size. A task sums up this many bytes of chunks or
+# phrases, and this many hashes, before Spark sees them.
 BLOCK_BYTES = 1 << 20
 SUMMED_BYTES = 16 << 20
+SUMMED_HASHES = 4_000_000
+
+# Work is dealt over shares of about this many bytes of text.
+SHARE_BYTES = 32 << 20
 
-# Phrases are dealt over shares of about this many bytes, each summed up in one task.
-SHARE_BYTES = 64 << 20
+# Bits kept of a phrase's hash, and the most bits that index the bitmap of frequent phrases.
+HASH_BITS = 36
+MOST_BITMAP_BITS = 28
 
 # One window in so many starts a new chunk.
 TRIGGER = 8
@@ -73,6 +82,25 @@ class _Pieces:
         # Texts that touch without a space between them are still two words here.
         self.data[taken] = _LOWER[raw[inside[1:-1]]]
 
+    @cached_property
+    def _sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the bytes, weighted with powers of an odd number, and the inverse powers."""
+        powers = np.full((2, len(self.data) + 1), _MIX, dtype=np.uint64)
+        powers[1] = pow(int(_MIX), -1, 2**64)
+        powers[:, 0] = 1
+        np.multiply.accumulate(powers, axis=1, out=powers)
+        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[0, :-1], out=sums[1:])
+        return sums, powers[1]
+
+    def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the texts that ``slices`` gives; they depend on these texts alone."""
+        sums, inverse = self._sums
+        begin = self.starts[first]
+        h = (sums[self.ends[last]] - sums[begin]) * inverse[begin]
+        h = (h ^ (h >> np.uint64(29))) * _MIX
+        return h ^ (h >> np.uint64(32))
+
     def slices(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The texts of the words ``first[i]`` to ``last[i]``, joined by spaces."""
         begin = self.starts[first]
@@ -101,32 +129,16 @@ def _blocks(column: pa.Array) -> Iterator[tuple[int, _Pieces]]:
         row = stop
 
 
-def _word_hashes(pieces: _Pieces) -> np.ndarray:
-    """A hash of each word's bytes, from their running weighted sums."""
-    n = len(pieces.data)
-    power = np.full(n + 1, _MIX, dtype=np.uint64)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
-    # The odd base has an inverse, which moves each sum back to the start of its word.
-    inverse = np.full(n + 1, pow(int(_MIX), -1, 2**64), dtype=np.uint64)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((pieces.data.astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
-    return (sums[pieces.ends] - sums[pieces.starts]) * inverse[pieces.starts]
-
-
 def _chunks(pieces: _Pieces, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last word of each chunk, and whether it ends its piece."""
     n = len(pieces.starts)
     # The first word after each word's piece.
     begins = np.flatnonzero(pieces.firsts)
     piece_end = np.repeat(np.append(begins[1:], n), np.diff(np.append(begins, n)))
-    hashes, mixed = _word_hashes(pieces), np.zeros(n, dtype=np.uint64)
-    for i in range(window):
-        mixed[: n - i] = (mixed[: n - i] ^ hashes[i:]) * _MIX
-    picked = (mixed >> np.uint64(40)) % np.uint64(TRIGGER) == 0
-    starts = np.flatnonzero(pieces.firsts | (picked & (np.arange(n) + window <= piece_end)))
+    whole = np.flatnonzero(np.arange(n) + window <= piece_end)
+    picked = pieces.firsts.copy()
+    picked[whole] |= pieces.hashes(whole, whole + window - 1) % np.uint64(TRIGGER) == 0
+    starts = np.flatnonzero(picked)
     ends = piece_end[starts]
     last_of_piece = np.append(pieces.firsts[starts[1:]], True)
     ends[:-1] = np.where(last_of_piece[:-1], ends[:-1], starts[1:] + window)
@@ -152,8 +164,40 @@ def _summed(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.Table]:
         yield total()
 
 
-def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """From ``lang, text`` to distinct chunks with their frequency ``n``."""
+def _deal(sums: pa.Table) -> pa.RecordBatch:
+    """Rows with a ``share`` as one compressed block for each share."""
+    sums = sums.take(pa.array(np.argsort(np.asarray(sums.column("share")), kind="stable")))
+    share, first = np.unique(np.asarray(sums.column("share")), return_index=True)
+    rows, blocks = sums.drop_columns("share").combine_chunks(), []
+    for start, end in zip(first, np.append(first[1:], len(sums)), strict=True):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(rows.slice(start, end - start))
+        blocks.append(out.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(share, pa.int32()), pa.array(blocks, pa.binary())], ["share", "block"])
+
+
+def _total(share: pa.Table, keys: list[str]) -> pa.Table:
+    """The rows in all blocks of one share, equal ones added up."""
+    sums, held = [], []
+    for i, block in enumerate(share.column("block"), 1):
+        held.append(pa.ipc.open_stream(block.as_buffer()).read_all())
+        if i == len(share) or sum(t.nbytes for t in held) >= SHARE_BYTES:
+            sums = list(_summed(iter([pa.concat_tables([*sums, *held])]), keys))
+            held = []
+    return sums[0]
+
+
+def _shares(hashes: np.ndarray, shares: int) -> pa.Array:
+    return pa.array((hashes % np.uint64(shares)).astype(np.int32))
+
+
+_CHUNKS = pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("final", pa.bool_()), ("n", pa.int64())])
+_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("words", pa.int32())])
+
+
+def _parse(batches: Iterator[pa.RecordBatch], window: int, shares: int) -> Iterator[pa.RecordBatch]:
+    """From ``lang, text`` to blocks of distinct chunks with their frequency ``n``."""
 
     def chunks() -> Iterator[pa.Table]:
         for batch in batches:
@@ -163,6 +207,7 @@ def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                 first, last, final = _chunks(pieces, window)
                 yield pa.table(
                     {
+                        "share": _shares(pieces.hashes(first, last), shares),
                         "lang": batch.column("lang").take(pa.array(pieces.text[first] + row)),
                         "chunk": pieces.slices(first, last),
                         "final": pa.array(final),
@@ -170,94 +215,171 @@ def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
                     }
                 )
 
-    for sums in _summed(chunks(), ["lang", "chunk", "final"]):
-        yield from sums.to_batches(max_chunksize=50_000)
-
-
-def _count(batches: Iterator[pa.RecordBatch], longest: int, shares: int) -> Iterator[pa.RecordBatch]:
-    """From distinct chunks to blocks of phrases of up to ``longest`` words, by ``share``."""
+    return map(_deal, _summed(chunks(), ["share", "lang", "chunk", "final"]))
+
+
+def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple]:
+    """The phrases of distinct chunks, each occurrence once: for each block and length, the
+    block, the length, the first words, and the rows of ``batch`` they come from."""
+    final = np.asarray(batch.column("final"))
+    for row, pieces in _blocks(batch.column("chunk")):
+        chunk, word = pieces.text, np.arange(len(pieces.text))
+        after = np.searchsorted(chunk, chunk, side="right")
+        # The window shared with the next chunk is left to that chunk.
+        own = word < after - np.where(final[chunk + row], 0, longest - 1)
+        for words in range(1, longest + 1):
+            first = np.flatnonzero(own & (word + words <= after))
+            yield pieces, words, first, chunk[first] + row
+
+
+def _add_up(marks: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in order and their counts, up to ``most``, from hashes with a count in
+    the last byte."""
+    marks = np.sort(marks)
+    hashes = marks >> np.uint64(8)
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(marks) else np.zeros(0, dtype=np.int64)
+    counts = np.add.reduceat(marks & np.uint64(255), first) if len(marks) else marks
+    return hashes[first], np.minimum(counts, np.uint64(most))
+
+
+def _hash(batches: Iterator[pa.RecordBatch], longest: int, most: int, share_bits: int) -> Iterator[pa.RecordBatch]:
+    """From distinct chunks to the hashes of their phrases with counts, by ``share`` of the hashes."""
+    held = []
+
+    def dealt() -> pa.RecordBatch:
+        hashes, counts = _add_up(np.concatenate(held), most)
+        share, first = np.unique(hashes >> np.uint64(HASH_BITS - share_bits), return_index=True)
+        blocks = []
+        for part, count in zip(np.split(hashes, first[1:]), np.split(counts, first[1:]), strict=True):
+            # Steps between sorted hashes are small numbers.
+            steps = np.diff(part, prepend=part[0] >> np.uint64(HASH_BITS - share_bits) << np.uint64(HASH_BITS - share_bits))
+            raw = steps.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes() + count.astype(np.uint8).tobytes()
+            blocks.append(pa.compress(raw, codec="zstd", asbytes=True))
+        sizes = np.diff(np.append(first, len(hashes)))
+        return pa.RecordBatch.from_pydict(
+            {"share": pa.array(share.astype(np.int32)), "hashes": pa.array(sizes, pa.int64()), "block": blocks}
+        )
+
+    for batch in batches:
+        weight = np.minimum(np.asarray(batch.column("n")), most).astype(np.uint64)
+        for pieces, words, first, row in _phrases(batch, longest):
+            if words > 1:
+                hashes = pieces.hashes(first, first + words - 1) >> np.uint64(64 - HASH_BITS)
+                held.append((hashes << np.uint64(8)) | weight[row])
+        if sum(map(len, held)) >= SUMMED_HASHES:
+            yield dealt()
+            held.clear()
+    if held:
+        yield dealt()
+
+
+def _mark(blocks: pa.Table, most: int, share_bits: int, bits: int) -> bytes:
+    """One share's part of the bitmap of hashes counted ``most`` times or more."""
+    marks = []
+    for n, block in zip(blocks.column("hashes").to_pylist(), blocks.column("block"), strict=True):
+        raw = np.frombuffer(pa.decompress(block.as_buffer(), n * 6, codec="zstd"), dtype=np.uint8)
+        steps = np.zeros((n, 8), dtype=np.uint8)
+        steps[:, :5] = raw[: n * 5].reshape(5, n).T
+        marks.append((np.cumsum(steps.view(np.uint64)[:, 0]) << np.uint64(8)) | raw[n * 5 :])
+        if sum(map(len, marks)) >= SUMMED_HASHES:
+            hashes, counts = _add_up(np.concatenate(marks), most)
+            marks = [(hashes << np.uint64(8)) | counts]
+    hashes, counts = _add_up(np.concatenate(marks), most)
+    bitmap = np.zeros(1 << (bits - share_bits), dtype=bool)
+    within = hashes[counts == most] & np.uint64((1 << (HASH_BITS - share_bits)) - 1)
+    bitmap[(within >> np.uint64(HASH_BITS - bits)).astype(np.int64)] = True
+    return np.packbits(bitmap).tobytes()
+
+
+def _count(
+    batches: Iterator[pa.RecordBatch], longest: int, shares: int, frequent: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """From distinct chunks to blocks of single words and of phrases that may be frequent."""
 
     def phrases() -> Iterator[pa.Table]:
         for batch in batches:
-            final, weight = (np.asarray(batch.column(c)) for c in ("final", "n"))
-            for row, pieces in _blocks(batch.column("chunk")):
-                chunk = pieces.text
-                after = np.searchsorted(chunk, chunk, side="right")
-                # The window shared with the next chunk is left to that chunk.
-                own = np.arange(len(chunk)) < after - np.where(final[chunk + row], 0, longest - 1)
-                hashes, mixed = _word_hashes(pieces), np.zeros(len(chunk), dtype=np.uint64)
-                for words in range(1, longest + 1):
-                    ahead = len(chunk) - words + 1
-                    if ahead > 0:
-                        mixed[:ahead] = (mixed[:ahead] ^ hashes[words - 1 :]) * _MIX
-                    first = np.flatnonzero(own & (np.arange(len(chunk)) + words <= after))
-                    yield pa.table(
-                        {
-                            "share": pa.array(((mixed[first] >> np.uint64(20)) % np.uint64(shares)).astype(np.int32)),
-                            "lang": batch.column("lang").take(pa.array(chunk[first] + row)),
-                            "phrase": pieces.slices(first, first + words - 1),
-                            "n": pa.array(weight[chunk[first] + row]),
-                        }
-                    )
-
-    for sums in _summed(phrases(), ["share", "lang", "phrase"]):
-        sums = sums.take(pa.array(np.argsort(np.asarray(sums.column("share")), kind="stable")))
-        share, first = np.unique(np.asarray(sums.column("share")), return_index=True)
-        ends = np.append(first[1:], len(sums))
-        rows = sums.drop_columns("share").combine_chunks()
-        blocks = [_packed(rows.slice(a, b - a)) for a, b in zip(first, ends, strict=True)]
-        yield pa.RecordBatch.from_pydict({"share": pa.array(share, pa.int32()), "block": blocks})
-
-
-def _packed(rows: pa.Table) -> bytes:
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(rows)
-    return out.getvalue().to_pybytes()
-
+            weight = np.asarray(batch.column("n"))
+            for pieces, words, first, row in _phrases(batch, longest):
+                hashes = pieces.hashes(first, first + words - 1)
+                if words > 1:
+                    kept = frequent(hashes)
+                    first, row, hashes = first[kept], row[kept], hashes[kept]
+                yield pa.table(
+                    {
+                        "share": _shares(hashes, shares),
+                        "lang": batch.column("lang").take(pa.array(row)),
+                        "phrase": pieces.slices(first, first + words - 1),
+                        "n": pa.array(weight[row]),
+                    }
+                )
 
-_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("words", pa.int32())])
+    return map(_deal, _summed(phrases(), ["share", "lang", "phrase"]))
 
 
-def _merge(share: pa.Table, least: int) -> pa.Table:
-    """Total counts of one share's phrases: those of single words, and of phrases seen often."""
-    sums, held = None, []
-    for i, block in enumerate(share.column("block"), 1):
-        held.append(pa.ipc.open_stream(block.as_py()).read_all())
-        if i == len(share) or sum(t.nbytes for t in held) >= SHARE_BYTES:
-            (sums,) = _summed(iter([pa.concat_tables([*([sums] if sums else []), *held])]), ["lang", "phrase"])
-            held = []
-    words = pc.add(pc.count_substring(sums.column("phrase"), " "), 1)
-    sums = sums.append_column("words", words)
+def _kept(share: pa.Table, least: int) -> pa.Table:
+    """Total counts of one share: those of single words, and of phrases seen ``least`` times."""
+    sums = _total(share, ["lang", "phrase"])
+    sums = sums.append_column("words", pc.add(pc.count_substring(sums.column("phrase"), " "), 1))
     return sums.filter((pc.field("n") >= least) | (pc.field("words") == 1)).cast(_COUNTS)
 
 
+def _frequent_phrases(chunks: DataFrame, longest: int, least: int, size: int) -> np.ndarray:
+    """A bitmap over hashes in which every phrase seen ``least`` times is marked."""
+    bits = min(MOST_BITMAP_BITS, max(16, (size // 4).bit_length()))
+    share_bits = min(bits - 3, (size // SHARE_BYTES).bit_length())
+    most = min(least, 255)
+
+    def mark(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        part = _mark(blocks, most, share_bits, bits)
+        return pa.table({"share": pa.array([key[0].as_py()], pa.int32()), "bitmap": [part]})
+
+    hashing = partial(_hash, longest=longest, most=most, share_bits=share_bits)
+    parts = (
+        chunks.mapInArrow(hashing, "share int, hashes long, block binary")
+        .groupBy("share")
+        .applyInArrow(mark, "share int, bitmap binary")
+    )
+    bitmap = np.zeros((1 << share_bits, 1 << (bits - share_bits - 3)), dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        bitmap[row.share] = np.frombuffer(row.bitmap, dtype=np.uint8)
+    return bitmap.reshape(-1)
+
+
 def phrase_counts(
-    docs: DataFrame, longest: int = 3, least: int = 1, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, longest: int = 3, least: int = 10, text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """``lang, phrase, n, words``: all occurrences of each phrase of up to ``longest`` words.
 
     Phrases of several words seen fewer than ``least`` times are left out.
     """
-
-    def merge(share: pa.Table) -> pa.Table:
-        return _merge(share, least)
-
     texts = docs.select(
         F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Every word begins one phrase of each length.
-    shares = 1 + size * longest * (longest + 1) // 2 // SHARE_BYTES
-    chunks = (
-        texts.mapInArrow(partial(_parse, window=longest - 1), "lang string, chunk string, final boolean, n long")
-        .groupBy("lang", "chunk", "final")
-        .agg(F.sum("n").alias("n"))
+    shares = 1 + size // SHARE_BYTES
+
+    def dictionary(share: pa.Table) -> pa.Table:
+        return _total(share, ["lang", "chunk", "final"]).cast(_CHUNKS)
+
+    def kept(share: pa.Table) -> pa.Table:
+        return _kept(share, least)
+
+    chunks = kept_once(
+        texts.mapInArrow(partial(_parse, window=longest - 1, shares=shares), "share int, block binary")
+        .groupBy("share")
+        .applyInArrow(dictionary, "lang string, chunk string, final boolean, n long")
     )
+    # At most 2**MOST_BITMAP_BITS bits.
+    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_phrases(chunks, longest, least, size))
+
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        at = hashes >> np.uint64(64 - (8 * len(bitmap.value)).bit_length() + 1)
+        return (bitmap.value[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
     return (
-        chunks.mapInArrow(partial(_count, longest=longest, shares=shares), "share int, block binary")
+        chunks.mapInArrow(partial(_count, longest=longest, shares=shares, frequent=frequent), "share int, block binary")
         .groupBy("share")
-        .applyInArrow(merge, "lang string, phrase string, n long, words int")
+        .applyInArrow(kept, "lang string, phrase string, n long, words int")
     )
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -72,20 +73,26 @@ def test_collocations_equal_a_plain_version(spark, seed):
     assert sorted(map(tuple, got.collect())) == ranked(rows, 4, 50, 30)
 
 
-def test_counts_do_not_depend_on_blocks_or_chunks(spark, monkeypatch):
+def test_counts_do_not_depend_on_blocks_shares_or_chunks(spark, monkeypatch):
     rows = texts(3)
-    df = spark.createDataFrame(rows, COLUMNS).coalesce(1)
-    want = counted(rows)
+    df = spark.createDataFrame(rows, COLUMNS).coalesce(1).select("lang", "text")
+    want = {k: n for k, n in counted(rows).items() if n >= 4 or " " not in k[1]}
     for block, trigger in ((1 << 20, 8), (50, 2), (1000, 1)):
-        batches = df.select("lang", "text").toArrow().to_batches()
         monkeypatch.setattr(phrases, "BLOCK_BYTES", block)
         monkeypatch.setattr(phrases, "SUMMED_BYTES", block * 4)
+        monkeypatch.setattr(phrases, "SUMMED_HASHES", block)
         monkeypatch.setattr(phrases, "TRIGGER", trigger)
-        found = Counter()
-        for batch in phrases._count(phrases._parse(iter(batches), window=2), longest=3, shares=3):
-            for r in phrases._merge(pa.Table.from_batches([batch]), least=1).to_pylist():
-                found[r["lang"] or "und", r["phrase"]] += r["n"]
-        assert found == want
+        batches = df.toArrow().to_batches()
+        found = phrases._total(pa.Table.from_batches(phrases._parse(iter(batches), 2, 1)), ["lang", "chunk", "final"])
+        hashes = pa.Table.from_batches(phrases._hash(iter(found.to_batches()), 3, 4, share_bits=0))
+        marked = np.unpackbits(np.frombuffer(phrases._mark(hashes, 4, 0, bits=16), dtype=np.uint8)).astype(bool)
+
+        def frequent(hashes):
+            return marked[(hashes >> np.uint64(48)).astype(np.int64)]
+
+        blocks = pa.Table.from_batches(phrases._count(iter(found.to_batches()), 3, 1, frequent))
+        got = phrases._kept(blocks, least=4).to_pylist()
+        assert {(r["lang"] or "und", r["phrase"]): r["n"] for r in got} == want
 
 
 def test_empty_table(spark):
