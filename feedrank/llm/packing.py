@@ -18,6 +18,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -59,6 +60,12 @@ class WordIds(dict):
                 yield b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The tokenizer and the words met so far, which a Python worker keeps from task to task."""
+    return WordIds(path)
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -82,7 +89,7 @@ def cut_pieces(
     end, step = struct.pack("<I", end_id), 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(path)
+        words = word_ids(path)
         for whole in batches:
             for first in range(0, len(whole), 500):  # keeps the ids in memory few
                 batch, rows = whole.iloc[first : first + 500], []

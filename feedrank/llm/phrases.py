@@ -27,10 +27,11 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.llm.frames import kept_once
+from feedrank.operators.ranking import global_rank
 
 # Texts are parsed in blocks of about this size. A task sums up this many bytes of chunks or
 # phrases, and this many hashes, before Spark sees them.
@@ -444,13 +445,13 @@ def collocations(
         .agg(F.max("a").alias("longer"))
     )
     alone = F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))
-    order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc())
-    best = (
+    kept = (
         scored.join(around, ["lang", "phrase"], "left")
         .filter(alone)
         .select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
-        .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= top)
     )
+    # A language can have most phrases, so they are ranked without meeting in one task.
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
+    best = global_rank(kept, order, "rank", group_by=["lang"]).filter(F.col("rank") <= top)
     # One row per language.
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

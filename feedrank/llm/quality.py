@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedrank.llm.frames import spare
 from feedrank.llm.words import Words, words_of
@@ -53,6 +52,8 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     upper, lower, digits, symbols, lines = (per_text(c[words.data]) for c in _CLASSES)
     again = np.zeros(len(words.hashes), dtype=np.int64)
     again[1:] = words.hashes[1:] == words.hashes[:-1]
+    # A text's first word repeats nothing, whatever text came before.
+    again[words.bounds[:-1][n > 0]] = 0
     again = np.diff(np.concatenate(([0], np.cumsum(again)))[words.bounds])
     some, letters = np.maximum(size, 1), np.maximum(upper + lower, 1)
     parts = [
@@ -180,15 +181,16 @@ def fit(
 
 def with_scores(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability that a text is good."""
-    docs = docs.drop("score")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    # Only the text goes to Python, and only the score comes back.
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
             scores = [np.zeros(0)]
-            for w in words_of(batch.column(text_col)):
+            for w in words_of(column):
                 hashed, bins = features(w)
                 raw = model.raw(hashed, w.bounds, bins)[0]
                 scores.append(1 / (1 + np.exp(-np.clip(raw, -500, 500))))
-            yield batch.append_column("score", pa.array(np.concatenate(scores)))
+            yield pa.array(np.concatenate(scores))
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField("score", T.DoubleType())]))
+    return docs.withColumn("score", score(text_col))

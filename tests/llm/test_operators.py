@@ -166,6 +166,12 @@ def test_quality_learns_a_rule_and_scores_odd_rows(spark, docs, empty):
     assert all(0 <= r.score <= 1 for r in quality.with_scores(docs, model).collect())
     assert {r.score for r in quality.with_scores(docs, quality.fit(docs, labels.limit(0))).collect()} == {0.5}
     assert quality.with_scores(empty, model).count() == 0
+    # A text scores the same whatever stands before it.
+    neighbours = docs.limit(0).unionByName(
+        spark.createDataFrame([(1, "hello", "", ""), (2, "x hello", "", ""), (3, "hello", "", "")], SCHEMA).coalesce(1)
+    )
+    scores = {r.doc_id: r.score for r in quality.with_scores(neighbours, model).collect()}
+    assert scores[1] == scores[3]
 
 
 def test_nearest_vectors_match_brute_force(spark):
