@@ -38,7 +38,9 @@ SHARED = 2
 # About how many bytes of text there are for each part of the counts.
 PART_BYTES = 1 << 21
 # How many bytes of text a task counts before it sends the counts on.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
+# How many sorted keys it turns into counts at a time.
+SORTED_KEYS = 1 << 20
 # Up to this many contexts (12 bytes each) and words are looked up beside the texts.
 SENT_CONTEXTS = 5_000_000
 SENT_WORDS = 1 << 17
@@ -97,10 +99,31 @@ def word_keys(w: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _part(keys: np.ndarray, parts: int, words: bool) -> np.ndarray:
-    """Where keys are counted: whole subtrees from 0 up, words from -1 down."""
+    """Where keys are counted: whole subtrees from 0 up, words from -1 down.
+
+    Sorted keys of a part are side by side, at most once for each subtree.
+    """
     if words:
-        return -1 - (keys % np.uint64(parts)).astype(np.int16)
-    return (mixed(keys >> np.uint64(64 - 8 * SHARED)) % np.uint64(parts)).astype(np.int16)
+        return -1 - ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    return (mixed(keys >> np.uint64(64 - 8 * SHARED)) % np.uint64(parts)).astype(np.int32)
+
+
+def _runs(keys: np.ndarray, parts: int, words: bool, learnt: bool) -> pa.RecordBatch:
+    """Sorted keys with their number, a row for each run of keys of one part."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    n = np.diff(np.append(first, len(keys))) * learnt
+    keys = keys[first]
+    part = _part(keys, parts, words)
+    cut = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+    spans = list(zip(cut, cut[1:]))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(part[cut[:-1]]),
+            pa.array([_packed(keys[a:b]) for a, b in spans], pa.binary()),
+            pa.array([_packed(n[a:b]) for a, b in spans], pa.binary()),
+        ],
+        ["part", "keys", "n"],
+    )
 
 
 def _count(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,23 +135,9 @@ def _count(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             (words, learnt), keys = held.popitem()
             keys = np.concatenate(keys)
             keys.sort()
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-            n = np.diff(np.append(first, len(keys))) * learnt
-            keys = keys[first]
-            part = _part(keys, parts, words)
-            order = np.argsort(part, kind="stable")
-            part, keys, n = part[order], keys[order], n[order]
-            cut = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]), len(part))
-            for some in range(0, len(cut) - 1, 256):
-                spans = list(zip(cut[some : some + 256], cut[some + 1 : some + 257]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(part[[a for a, _ in spans]].astype(np.int32)),
-                        pa.array([_packed(keys[a:b]) for a, b in spans], pa.binary()),
-                        pa.array([_packed(n[a:b]) for a, b in spans], pa.binary()),
-                    ],
-                    ["part", "keys", "n"],
-                )
+            # A few at a time; a key that two of these share is added up later.
+            for some in range(0, len(keys), SORTED_KEYS):
+                yield _runs(keys[some : some + SORTED_KEYS], parts, words, learnt)
 
     size = 0
     for batch in batches:
@@ -360,7 +369,7 @@ def score_texts(docs: DataFrame, sent_contexts: int = SENT_CONTEXTS) -> DataFram
     """
     docs = docs.select("id", "text", F.coalesce("learnt", F.lit(False)).alias("learnt"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = min(max(8, size // PART_BYTES), 1 << 14)
+    parts = max(8, size // PART_BYTES)
     counts = kept_once(
         docs.select("text", "learnt")
         .mapInArrow(partial(_count, parts), _COUNTS)

@@ -3,11 +3,13 @@
 All texts, turns and credentials here are invented for the tests.
 """
 
+import collections
 import random
 from fractions import Fraction
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,3 +280,22 @@ def test_secret_spans(spark, docs, empty):
     assert sorted(map(sorted, clause)) == [["abc"], ["xyz", "yzw"]]
     assert secret_scan.find_secrets(empty).count() == 0
 
+
+
+def test_text_model_scores_do_not_depend_on_how_much_is_counted_at_a_time(monkeypatch):
+    texts = pa.array(["one two three two one", "", None, "two zwei 日本 " * 50])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array([True, True, False, True])], ["text", "learnt"])
+
+    def totals() -> dict:
+        found = collections.Counter()
+        for rows in text_model._count(8, iter([batch, batch])):
+            for r in rows.to_pylist():
+                keys, n = text_model._unpacked(r["keys"]), text_model._unpacked(r["n"], np.int64)
+                for key, more in zip(keys.tolist(), n.tolist()):
+                    found[r["part"], key] += more
+        return dict(found)
+
+    whole = totals()
+    monkeypatch.setattr(text_model, "COUNTED_BYTES", 1)
+    monkeypatch.setattr(text_model, "SORTED_KEYS", 7)
+    assert totals() == whole and len(whole) > 20
