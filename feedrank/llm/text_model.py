@@ -37,10 +37,12 @@ DEPTH = 7
 SHARED = 2
 # About how many bytes of text there are for each part of the counts.
 PART_BYTES = 1 << 21
+# Texts are turned into keys about so many bytes at a time, each of which takes some 100 bytes.
+PIECE_BYTES = 1 << 18
 # How many bytes of text a task counts before it sends the counts on.
 COUNTED_BYTES = 1 << 22
 # How many sorted keys it turns into counts at a time.
-SORTED_KEYS = 1 << 20
+SORTED_KEYS = 1 << 18
 # Up to this many contexts (12 bytes each) and words are looked up beside the texts.
 SENT_CONTEXTS = 5_000_000
 SENT_WORDS = 1 << 17
@@ -142,7 +144,7 @@ def _count(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     size = 0
     for batch in batches:
         learnt = batch.column("learnt").to_numpy(zero_copy_only=False).astype(bool)
-        for w in words_of(batch.column("text")):
+        for w in words_of(batch.column("text"), PIECE_BYTES):
             for words, keys_of in ((False, byte_keys), (True, word_keys)):
                 owner, keys = keys_of(w)
                 known = learnt[w.first + owner]
@@ -402,7 +404,7 @@ def score_texts(docs: DataFrame, sent_contexts: int = SENT_CONTEXTS) -> DataFram
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id")
-            for w in words_of(batch.column("text")):
+            for w in words_of(batch.column("text"), PIECE_BYTES):
                 texts = len(w.bounds) - 1
                 whole = {"rows": np.ones(texts), "tokens": np.diff(w.bounds) + 1.0}
                 # Other keys go, text by text, to the fragments that have their scores.

@@ -59,8 +59,8 @@ class Words:
         return _LOWER[self.data].tobytes()
 
 
-def words_of(column: pa.Array) -> Iterator[Words]:
-    """The words of a batch's texts, about a megabyte of text at a time; NULL is empty."""
+def words_of(column: pa.Array, piece: int = CHUNK_BYTES) -> Iterator[Words]:
+    """The words of a batch's texts, about ``piece`` bytes of text at a time; NULL is empty."""
     column = column.fill_null("").cast(pa.large_string())
     if not len(column):
         return
@@ -69,7 +69,7 @@ def words_of(column: pa.Array) -> Iterator[Words]:
     whole = np.frombuffer(raw, dtype=np.uint8) if raw else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + piece, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
         texts = offsets[row : stop + 1] - offsets[row]
         data = whole[offsets[row] : offsets[stop]]
