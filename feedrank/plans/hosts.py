@@ -1,12 +1,12 @@
-"""The ranked list applied to an organisation's own hosts.
+"""The catalog applied to an organisation's own hosts.
 
 An inventory has one row per installed software: ``host_id, vendor_project, product``. Its
-names match those of the ranked list whatever their case and spacing.
+names match those of the catalog whatever their case and spacing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.plans.pipeline import MAX_BROADCAST_IDS
@@ -61,3 +61,56 @@ def host_patch_list(risk_ranked: DataFrame, inventory: DataFrame) -> DataFrame:
             F.col("top.epss_score").alias("top_epss_score"),
         )
     )
+
+
+def findings(catalog: DataFrame, inventory: DataFrame) -> DataFrame:
+    """One row per host and entry with a deadline that affects it.
+
+    Installs of software without such entries go before anything is shuffled, as long as
+    the catalog's names fit in memory.
+    """
+    entries = with_folded_names(catalog.where("due_date IS NOT NULL")).select(
+        *SOFTWARE, "cve_id", "date_added", "due_date"
+    )
+    checkpoint_dir(catalog.sparkSession)
+    entries = entries.checkpoint(eager=True)
+    if entries.count() <= MAX_BROADCAST_IDS:
+        entries = F.broadcast(entries)
+    installed = with_folded_names(inventory.select("host_id", *SOFTWARE)).where("host_id IS NOT NULL")
+    return (
+        installed.join(entries, SOFTWARE)
+        .select("host_id", "cve_id", "date_added", "due_date")
+        .dropDuplicates(["host_id", "cve_id"])
+    )
+
+
+def remediation_by_team(findings: DataFrame, fixes: DataFrame, owners: DataFrame, as_of: Column) -> DataFrame:
+    """Per team: its findings fixed in time, fixed late, overdue or still open on ``as_of``.
+
+    ``fixes`` has ``host_id, cve_id, fixed_on``; the first fix of a finding counts, and those
+    without a date or after ``as_of`` have not happened. ``owners`` has ``host_id, team_id``;
+    a host listed for several teams counts for the smallest. Hosts without an owner form
+    the team NULL. ``in_time_share`` leaves out what is still open, and is NULL if that is all.
+    """
+    keys = ["host_id", "cve_id"]
+    fixed = fixes.where(F.col("fixed_on") <= as_of).groupBy(*keys).agg(F.min("fixed_on").alias("fixed_on"))
+    states = {
+        "fixed_in_time": F.col("fixed_on") <= F.col("due_date"),
+        "fixed_late": F.col("fixed_on") > F.col("due_date"),
+        "overdue": F.col("fixed_on").isNull() & (F.col("due_date") < as_of),
+        "still_open": F.col("fixed_on").isNull() & (F.col("due_date") >= as_of),
+    }
+    # Summed up per host first, so that a team with most of the hosts is no larger than others.
+    hosts = (
+        findings.join(fixed, keys, "left")
+        .groupBy("host_id")
+        .agg(F.count("*").alias("findings"), *[F.count_if(state).alias(name) for name, state in states.items()])
+    )
+    teams = owners.groupBy("host_id").agg(F.min("team_id").alias("team_id"))
+    settled = F.col("findings") - F.col("still_open")
+    return (
+        hosts.join(teams, "host_id", "left")
+        .groupBy("team_id")
+        .agg(*[F.sum(c).alias(c) for c in ("findings", *states)])
+        .withColumn("in_time_share", F.when(settled > 0, F.col("fixed_in_time") / settled))
+    )

@@ -684,3 +684,23 @@ def host_patch_list(
     from feedrank.plans import hosts
 
     return hosts.host_patch_list(pipeline(spark, tables_dir, as_of).risk_ranked, inventory)
+
+
+def remediation_by_team(
+    spark: SparkSession,
+    tables_dir: str,
+    inventory: DataFrame,
+    fixes: DataFrame,
+    owners: DataFrame,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """Which teams meet the catalog's deadlines on their hosts.
+
+    ``inventory`` is that of ``host_patch_list``, ``fixes`` has host_id, cve_id and fixed_on,
+    ``owners`` host_id and team_id.
+    """
+    from feedrank.plans import hosts
+
+    p = pipeline(spark, tables_dir, as_of)
+    found = hosts.findings(p.silver_catalog, inventory)
+    return hosts.remediation_by_team(found, fixes, owners, p.clock.as_of_col())

@@ -1,6 +1,10 @@
 """Host patch list over a made-up inventory."""
 
-from feedrank.plans.hosts import host_patch_list
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from feedrank.plans.hosts import findings, host_patch_list, remediation_by_team
 from tests.made_up import layers
 
 CATALOG = {
@@ -52,3 +56,37 @@ def test_one_product_on_most_hosts(spark):
 
 def test_empty_inventory(spark):
     assert patch_list(spark, []) == {}
+
+
+def test_remediation_by_team(spark):
+    catalog = {
+        "a.csv": (
+            "2024-01-01",
+            [
+                ("CVE-2024-0001", "Acme", "Anvil", "2024-01-01", "2024-01-15", None),
+                ("CVE-2024-0002", "Acme", "Anvil", "2024-01-02", "2024-03-01", None),
+                ("CVE-2024-0003", "Acme", "Anvil", "2024-01-03", None, None),
+            ],
+        )
+    }
+    installs = spark.createDataFrame(
+        [(host, "ACME", "anvil") for host in (1, 1, 2, 3, 4)], "host_id long, vendor_project string, product string"
+    )
+    found = findings(layers(spark, catalog, {}).silver_catalog, installs)
+    assert found.count() == 8  # no deadline, no finding
+    day = dt.date
+    fixes = [
+        (1, "CVE-2024-0001", day(2024, 1, 15)),  # on the last day, and once more later
+        (1, "CVE-2024-0001", day(2024, 1, 20)),
+        (2, "CVE-2024-0001", day(2024, 1, 16)),
+        (2, "CVE-2024-0002", day(2024, 2, 2)),  # has not happened yet
+        (3, "CVE-2024-0001", None),
+        (9, "CVE-2024-0001", day(2024, 1, 1)),
+    ]
+    made = spark.createDataFrame(fixes, "host_id long, cve_id string, fixed_on date")
+    owners = spark.createDataFrame([(1, 10), (2, 10), (3, None)], "host_id long, team_id long")
+    as_of = F.lit("2024-02-01").cast("date")
+    got = {r.team_id: tuple(r[1:]) for r in remediation_by_team(found, made, owners, as_of).collect()}
+    assert got == {10: (4, 1, 1, 0, 2, 0.5), None: (4, 0, 0, 2, 2, 0.0)}
+    early = remediation_by_team(found, made.limit(0), owners, F.lit("2024-01-02").cast("date")).collect()
+    assert {r.in_time_share for r in early} == {None}
