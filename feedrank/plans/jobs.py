@@ -704,3 +704,14 @@ def remediation_by_team(
     p = pipeline(spark, tables_dir, as_of)
     found = hosts.findings(p.silver_catalog, inventory)
     return hosts.remediation_by_team(found, fixes, owners, p.clock.as_of_col())
+
+
+def landing_gate(spark: SparkSession, landing: Landing, root: str | None = None) -> DataFrame:
+    """Judge each landed file as a whole; only accepted ones go on to the bronze tables.
+
+    Writes the bronze tables, and the rows set aside to bronze.kev_set_aside and
+    bronze.epss_set_aside. Returns one verdict per file.
+    """
+    from feedrank.plans.gate import admit
+
+    return admit(spark, landing, tables.Refresh(spark, landing, RunClock.resolve(), root))

@@ -48,17 +48,19 @@ class Landing:
     def visible_at(self, moment: dt.datetime) -> Landing:
         """Only the files that had landed at ``moment`` (``landed_at <= moment``)."""
         at = F.lit(moment).cast("timestamp")
-        kev_files = self.catalog_files.where(F.col("landed_at") <= at)
-        epss_files = self.score_files.where(F.col("landed_at") <= at)
+        return self.of_files(
+            self.catalog_files.where(F.col("landed_at") <= at), self.score_files.where(F.col("landed_at") <= at)
+        )
+
+    def of_files(self, catalog_files: DataFrame, score_files: DataFrame) -> Landing:
+        """Only what belongs to these manifest rows."""
         return replace(
             self,
-            catalog_files=kev_files,
-            score_files=epss_files,
-            catalog_entries=_rows_of(self.catalog_entries, kev_files),
-            score_entries=_rows_of(self.score_entries, epss_files),
-            score_heads=self.score_heads.join(
-                epss_files.select("source_file"), "source_file", "left_semi"
-            ),
+            catalog_files=catalog_files,
+            score_files=score_files,
+            catalog_entries=_rows_of(self.catalog_entries, catalog_files),
+            score_entries=_rows_of(self.score_entries, score_files),
+            score_heads=self.score_heads.join(score_files.select("source_file"), "source_file", "left_semi"),
         )
 
 
