@@ -3,7 +3,7 @@
 A conversation is rendered whole, encoded once with character offsets, and the spans of
 the assistant's turns are laid over the sorted token spans by binary search. The
 template's markers are control tokens of the tokenizer, so a token never reaches over
-the edge of a turn:
+the edge of a turn, and a long conversation can be encoded a few turns at a time:
 
     <|turn|>ROLE<|text|>TEXT<|end|>
 
@@ -22,13 +22,17 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
+# About how many characters are encoded, and sent on, at a time; their tokens take some
+# 100 bytes each while they are encoded.
+PIECE_CHARS = 1 << 20
+
 
 def escape(text: str) -> str:
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -64,6 +68,19 @@ def masked_texts(formatted: str, starts, ends, loss) -> list[str]:
     return [unescape(formatted[starts[a] : ends[b - 1]]) for a, b in edges.reshape(-1, 2)]
 
 
+def encode_pieces(encoder, formatted: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, ...]:
+    """The token ids of a formatted conversation and where each token starts and ends."""
+    ids, places, start = [], [], 0
+    for _, text_end in spans:
+        end = text_end + len(END)
+        if end - start >= PIECE_CHARS or end == len(formatted):
+            piece = encoder.encode(formatted[start:end], add_special_tokens=False)
+            ids.append(np.array(piece.ids, dtype=np.int32))
+            places.append(np.array(piece.offsets, dtype=np.int32).reshape(-1, 2) + np.int32(start))
+            start = end
+    return np.concatenate(ids), *np.concatenate(places).T
+
+
 def format_conversations(
     turns: DataFrame, tokenizer: str | None = None, learn_role: str = "assistant"
 ) -> DataFrame:
@@ -75,26 +92,37 @@ def format_conversations(
     tokenizer file (default: the one in the folder named by TOKENIZER_DIR).
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    numbers = pa.list_(pa.int32())
+    kinds = [pa.string(), numbers, numbers, numbers, pa.list_(pa.int8())]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import AddedToken, Tokenizer
 
         encoder = Tokenizer.from_file(path)
         encoder.add_special_tokens([AddedToken(x, normalized=False) for x in (TURN, TEXT, END)])
+
+        def piece(keys: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+            return pa.RecordBatch.from_arrays([keys, *columns], schema.names)
+
         for batch in batches:
-            rows = []
-            for key, turns in zip(batch["conv_id"], batch["turns"], strict=True):
+            keys, rows, first, chars = batch.column("conv_id"), [], 0, 0
+            for turns in batch.column("turns"):
+                turns = turns.as_py()
                 formatted, spans = render([(t["role"], t["text"]) for t in turns])
-                encoded = encoder.encode(formatted, add_special_tokens=False)
-                starts, ends = np.array(encoded.offsets, dtype=np.int32).reshape(-1, 2).T
+                ids, starts, ends = encode_pieces(encoder, formatted, spans)
                 loss = np.zeros(len(starts), dtype=np.int8)
                 for turn, (start, end) in zip(turns, spans, strict=True):
                     if turn["role"] == learn_role and end > start:
-                        first = np.searchsorted(ends, start, side="right")
-                        loss[first : np.searchsorted(starts, end, side="left")] = 1
-                rows.append((key, formatted, encoded.ids, starts, ends, loss))
-            out = pd.DataFrame(rows, columns=["conv_id", "formatted", "ids", "starts", "ends", "loss"])
-            yield out.astype({"conv_id": batch["conv_id"].dtype})
+                        at = np.searchsorted(ends, start, side="right")
+                        loss[at : np.searchsorted(starts, end, side="left")] = 1
+                rows.append((formatted, ids, starts, ends, loss))
+                chars += len(formatted)
+                if chars >= PIECE_CHARS:
+                    yield piece(keys.slice(first, len(rows)), rows)
+                    first, rows, chars = first + len(rows), [], 0
+            if rows:
+                yield piece(keys.slice(first), rows)
 
     empty = F.lit("")
     turn = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
@@ -107,4 +135,4 @@ def format_conversations(
         ]
     )
     whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return whole.mapInPandas(encode, schema)
+    return whole.mapInArrow(encode, schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,18 +72,25 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def formatted_chats(turns: DataFrame) -> DataFrame:
     """What can be read back from each formatted conversation, as counts and hashes."""
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for r in batch.itertuples():
-                said = chat.read_turns(r.formatted)
-                learnt = "".join(chat.masked_texts(r.formatted, r.starts, r.ends, r.loss))
+            # One conversation at a time, as its tokens take more room than its text.
+            for formatted, *tokens in zip(*(batch.column(c) for c in ("formatted", "starts", "ends", "loss"))):
+                formatted = formatted.as_py()
+                said = chat.read_turns(formatted)
+                learnt = "".join(chat.masked_texts(formatted, *[t.values.to_numpy() for t in tokens]))
                 whole = "".join(f"{role}\n{text}\n" for role, text in said)
                 hashes = [hashlib.sha256(x.encode()).hexdigest() for x in (whole, learnt)]
-                rows.append((r.conv_id, len(said), hashes[0], len(learnt), hashes[1], len(r.formatted)))
-            yield pd.DataFrame(rows)
+                rows.append((len(said), hashes[0], len(learnt), hashes[1], len(formatted)))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("conv_id"), *[pa.array(c) for c in zip(*rows)]], columns
+                )
 
-    return chat.format_conversations(turns).mapInPandas(
+    return chat.format_conversations(turns).drop("ids").mapInArrow(
         digest,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
         " formatted_chars long",

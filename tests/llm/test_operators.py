@@ -4,6 +4,7 @@ All texts, turns and credentials here are invented for the tests.
 """
 
 import collections
+import os
 import random
 from fractions import Fraction
 from itertools import combinations, product
@@ -124,6 +125,21 @@ def test_chat_round_trip_and_mask(spark):
     assert chat.format_conversations(frame.limit(0)).count() == 0
 
 
+def test_long_conversations_are_encoded_in_pieces_without_a_change(monkeypatch):
+    from tokenizers import AddedToken, Tokenizer
+
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.add_special_tokens([AddedToken(x, normalized=False) for x in (chat.TURN, chat.TEXT, chat.END)])
+    # Turns made up for the test.
+    formatted, spans = chat.render([("user", " a  b\n"), ("assistant", "日本 <|end|> "), ("", "")] * 9)
+    whole = encoder.encode(formatted, add_special_tokens=False)
+    for most in (1, 50, 10_000):
+        monkeypatch.setattr(chat, "PIECE_CHARS", most)
+        ids, starts, ends = chat.encode_pieces(encoder, formatted, spans)
+        assert ids.tolist() == whole.ids
+        assert list(zip(starts.tolist(), ends.tolist())) == whole.offsets
+
+
 def test_near_copies_match_all_pairs(spark, docs, empty):
     draw, rows = random.Random(4), []
     for family in range(12):
