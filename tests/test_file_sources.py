@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feedrank.llm.frames import kept_once
 from feedrank.plans import jobs, vulns
 from feedrank.sources.files import LayoutError, read_catalog_folder, read_score_folder
 from tests.staging import stage
@@ -107,3 +108,23 @@ def test_refresh_from_folders_equals_refresh_from_tables(spark, sf0001, staged):
         for r in jobs.risk_ranked(spark, sf0001, as_of="2026-06-10").collect()
     )
     assert files_rows == tables_rows
+
+
+def test_columns_of_a_file_reach_all_of_its_rows(spark, tmp_path):
+    # Files made up for the test.
+    for day, rows in (("01", "CVE-2024-0001,0.1\nCVE-2024-0002,0.2\n"), ("02", "CVE-2024-0001,0.3\n")):
+        head = f"#model_version:v1,score_date:2026-05-{day}T00:00:00Z\ncve,epss\n"
+        (tmp_path / f"scores {day}+.csv").write_text(head + rows)
+    name = F.concat(F.substring_index("_source_file", "/", -1), F.lit("|"), "score_date_text")
+    rows = read_score_folder(spark, str(tmp_path), per_file={"name": name})
+    assert sorted((r.epss, r.name) for r in rows.select("epss", "name").collect()) == [
+        ("0.1", "scores 01+.csv|2026-05-01"),
+        ("0.2", "scores 01+.csv|2026-05-01"),
+        ("0.3", "scores 02+.csv|2026-05-02"),
+    ]
+
+
+def test_rows_of_one_task_can_be_read_by_several(spark):
+    kept = kept_once(spark.range(10, numPartitions=1), 4)
+    assert len(kept.inputFiles()) == 3
+    assert sorted(r.id for r in kept.collect()) == list(range(10))
