@@ -298,6 +298,12 @@ def test_secret_spans(spark, docs, empty):
 
 
 
+def test_text_model_spreads_the_contexts_of_two_nearest_bytes():
+    third = np.arange(97, 123, dtype=np.uint64) << np.uint64(40)
+    keys = np.uint64(int.from_bytes(b"e ", "big") << 48) | third
+    assert len(set(text_model._part(keys, 1000, False))) > 20
+
+
 def test_text_model_scores_do_not_depend_on_how_much_is_counted_at_a_time(monkeypatch):
     texts = pa.array(["one two three two one", "", None, "two zwei 日本 " * 50])
     batch = pa.RecordBatch.from_arrays([texts, pa.array([True, True, False, True])], ["text", "learnt"])
