@@ -16,7 +16,13 @@ from feedrank.operators import quality
 from feedrank.operators.latest import latest
 from feedrank.operators.ranking import top_k
 from feedrank.plans import vulns
-from feedrank.plans.pipeline import SCORE_ORDER_NAMES, VulnPipeline, daily_score_order
+from feedrank.plans.pipeline import (
+    NUMBERED_ORDER_NAMES,
+    SCORE_ORDER_NAMES,
+    VulnPipeline,
+    daily_score_order,
+    newest_file_order,
+)
 
 HISTORY_COLUMNS = ("cve_id", "score_date", "epss_score", "epss_percentile", "model_version", "_source_file")
 
@@ -29,10 +35,17 @@ def score_history(p: VulnPipeline, ids: DataFrame | None = None) -> DataFrame:
     Repeated uploads of a day count once: the row of the latest file (time,
     then path) wins, and a failing winner removes that day without fallback.
     """
-    typed = p.scores_typed
+    rows = p.scores_numbered
     if ids is not None:
-        typed = p.scores_typed_in_place.join(ids, "cve_id", "left_semi")
-    return quality.kept(daily_winners(typed), vulns.SCORE_RULES).select(*HISTORY_COLUMNS)
+        rows = p.scores_numbered_in_place.join(ids, "cve_id", "left_semi")
+    winners = latest(
+        rows.where(F.col("score_date").isNotNull()),
+        ["cve_id", "score_date"],
+        newest_file_order(),
+        order_names=NUMBERED_ORDER_NAMES,
+        keep_null_keys=False,
+    )
+    return quality.kept(p.with_file(winners), vulns.SCORE_RULES).select(*HISTORY_COLUMNS)
 
 
 def daily_winners(typed: DataFrame) -> DataFrame:
