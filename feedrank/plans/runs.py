@@ -7,16 +7,18 @@ pipeline once per run, the replay:
 
 1. numbers runs by start time and gives each file the first run that sees it
    (the run log is short, one row per refresh);
-2. reduces every id to its best row per file, then per first-seeing run;
-3. keeps a running best per id over runs (a window per id, at most one row per
-   run), and expands each winner over the runs for which it holds.
+2. reduces every id to its best row per first-seeing run;
+3. keeps those that beat all earlier ones (a window per id, at most one row per
+   run), each with the runs for which it holds.
 
-The per-(run, id) tables are as large as the replayed outputs themselves.
+Counts are taken from these stretches of runs. Only the ranked lists have a row per
+run and id, and they hold catalog ids only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,17 @@ from feedrank.operators import quality
 from feedrank.operators.latest import latest
 from feedrank.operators.ranking import global_rank
 from feedrank.plans import vulns
-from feedrank.plans.pipeline import VulnPipeline, risk_order, score_ties, with_deadlines
+from feedrank.plans.pipeline import (
+    FILE_NUMBER,
+    NUMBERED_ORDER_NAMES,
+    VulnPipeline,
+    catalog_order,
+    newest_file_order,
+    risk_order,
+    small_id_set,
+    with_deadlines,
+)
+from feedrank.session import checkpoint_dir
 
 
 def run_sequence(runs: DataFrame) -> DataFrame:
@@ -95,47 +107,50 @@ class Replay:
         return expand(self.kev_first, "kev").unionByName(expand(self.epss_first, "epss"))
 
     # winners per run ----------------------------------------------------------
-    def _winners(
-        self, typed: DataFrame, first: DataFrame, order_key: Sequence[Column], ties: Sequence[Column] = ()
-    ) -> DataFrame:
-        """Each id's latest row at every run that sees one of its files: ``run_seq`` + row."""
-        cols = typed.columns
-        keyed = typed.where(F.col("cve_id").isNotNull())
-        per_file = latest(keyed, ["cve_id", "_source_file"], ties, keep_null_keys=False)
-        with_first = per_file.join(first.withColumnRenamed("source_file", "_source_file"), "_source_file")
-        ranked = F.struct(*order_key, F.struct(*[F.col(c) for c in cols]).alias("row"))
-        per_step = with_first.groupBy("cve_id", "first_seq").agg(F.max(ranked).alias("best"))
-        by_id = Window.partitionBy("cve_id").orderBy("first_seq")
-        running = per_step.select(
-            "cve_id",
-            "first_seq",
-            F.max("best").over(by_id.rowsBetween(Window.unboundedPreceding, 0)).alias("best"),
-            F.lead("first_seq").over(by_id).alias("next_seq"),
-        )
-        until = F.coalesce(F.col("next_seq") - 1, F.lit(self.last_seq))
-        return running.select(
-            F.explode(F.sequence("first_seq", until)).alias("run_seq"), "best.row.*"
-        )
+    def _winners(self, rows: DataFrame, order: Sequence[Column], names: Sequence[str], recency: Sequence[str]) -> DataFrame:
+        """Each id's latest rows with the runs ``first_seq`` to ``last_seq`` at which they are the latest.
 
-    def catalog_cleaned(self) -> DataFrame:
-        key = [
-            F.col("_file_modified_at").isNotNull(),
-            F.col("_file_modified_at"),
-            F.col("_source_file").isNotNull(),
-            F.col("_source_file"),
-        ]
-        return self._winners(self.p.catalog_typed, self.kev_first, key)
-
-    def scores_cleaned(self) -> DataFrame:
-        key = [
-            F.col("score_date").isNotNull(),
-            F.col("score_date"),
-            F.col("_file_modified_at").isNotNull(),
-            F.col("_file_modified_at"),
-            F.col("_source_file").isNotNull(),
-            F.col("_source_file"),
-        ]
-        return self._winners(self.p.scores_typed, self.epss_first, key, score_ties())
+        ``rows`` have the first run that sees their file. ``order``, on the columns ``names``,
+        puts the latest row first; between files, ``recency`` decides.
+        """
+        steps = latest(rows, ["cve_id", "first_seq"], order, names, keep_null_keys=False)
+        by_id = Window.partitionBy("cve_id").orderBy("first_seq")
+        place = F.struct(*recency)
+        earlier = F.max(place).over(by_id.rowsBetween(Window.unboundedPreceding, -1))
+        rising = steps.withColumn("_earlier", earlier).where(F.col("_earlier").isNull() | (place > F.col("_earlier")))
+        until = F.coalesce(F.lead("first_seq").over(by_id) - 1, F.lit(self.last_seq))
+        return rising.withColumn("last_seq", until).drop("_earlier")
+
+    @cached_property
+    def catalog_rows(self) -> DataFrame:
+        """Every cleaned catalog row with the first run that sees it."""
+        first = self.kev_first.withColumnRenamed("source_file", "_source_file")
+        return self.p.catalog_typed.join(first, "_source_file")
+
+    @cached_property
+    def score_rows(self) -> DataFrame:
+        """Every cleaned score row with the first run that sees it."""
+        files = self.p.score_files.join(self.epss_first, F.col("_source_file") == F.col("source_file"))
+        return self.p.scores_numbered_in_place.join(F.broadcast(files.select(FILE_NUMBER, "first_seq")), FILE_NUMBER)
+
+    def catalog_winners(self) -> DataFrame:
+        """Cleaned catalog rows with the runs at which they are their id's latest."""
+        names = ["_file_modified_at", "_source_file"]
+        return self._winners(self.catalog_rows, catalog_order(), names, names)
+
+    def score_winners(self, ids: DataFrame | None = None) -> DataFrame:
+        """Cleaned score rows, of ``ids`` only if given, with the runs at which they are their id's latest."""
+        rows = self.score_rows.where("cve_id IS NOT NULL")
+        if ids is not None:
+            rows = rows.join(ids, "cve_id", "left_semi")
+        # Hardly any two rows share id and run, so they are sorted after their shuffle only.
+        rows = rows.repartition("cve_id", "first_seq")
+        return self._winners(rows, newest_file_order(), NUMBERED_ORDER_NAMES, [FILE_NUMBER])
+
+    def _at_completed_runs(self, winners: DataFrame) -> DataFrame:
+        """A row for each completed run at which a row is the latest, with that run's columns."""
+        runs = F.explode(F.sequence("first_seq", "last_seq")).alias("run_seq")
+        return winners.select("*", runs).drop("first_seq", "last_seq").join(self.completed(), "run_seq")
 
     def completed(self) -> DataFrame:
         return F.broadcast(
@@ -143,12 +158,15 @@ class Replay:
         )
 
     def silver_catalog(self) -> DataFrame:
-        return quality.kept(self.catalog_cleaned(), vulns.CATALOG_RULES).join(self.completed(), "run_seq")
+        return self._at_completed_runs(quality.kept(self.catalog_winners(), vulns.CATALOG_RULES))
 
-    def silver_scores(self) -> DataFrame:
-        return quality.kept(self.scores_cleaned(), vulns.SCORE_RULES).join(
-            self.completed().select("run_seq"), "run_seq"
-        )
+    def catalog_scores(self) -> DataFrame:
+        """Per completed run: the trusted latest scores of all ids that the catalog ever listed."""
+        checkpoint_dir(self.runs.sparkSession)
+        listed = self.p.catalog_typed.select("cve_id").where("cve_id IS NOT NULL").distinct().checkpoint(eager=True)
+        small = small_id_set(listed)
+        winners = self.score_winners(listed if small is None else small)
+        return self._at_completed_runs(quality.kept(winners, vulns.SCORE_RULES))
 
     def enriched(self) -> DataFrame:
         """Per completed run: its trusted catalog with latest scores and deadlines."""
@@ -156,7 +174,7 @@ class Replay:
             "run_seq", "run_id", "as_of_date", "done_seq", "cve_id", "vendor_project", "product",
             "vulnerability_name", "date_added", "due_date", "known_ransomware_use", "cwes",
         )
-        scores = self.silver_scores().select(
+        scores = self.catalog_scores().select(
             "run_seq", "cve_id", "epss_score", "epss_percentile", F.col("score_date").alias("epss_score_date")
         )
         joined = kev.join(scores, ["run_seq", "cve_id"], "left")
@@ -166,43 +184,30 @@ class Replay:
     def rule_counts(self) -> DataFrame:
         """Per completed run, feed and rule: passed and failed cleaned rows."""
         parts = []
-        for feed, rules, cleaned, typed, first in (
-            ("kev", vulns.CATALOG_RULES, self.catalog_cleaned(), self.p.catalog_typed, self.kev_first),
-            ("epss", vulns.SCORE_RULES, self.scores_cleaned(), self.p.scores_typed, self.epss_first),
+        for feed, rules, winners, landed in (
+            ("kev", vulns.CATALOG_RULES, self.catalog_winners(), self.catalog_rows),
+            ("epss", vulns.SCORE_RULES, self.score_winners(), self.score_rows),
         ):
-            keyed = cleaned.join(self.completed().select("run_seq"), "run_seq").groupBy("run_seq").agg(
-                *quality.metric_columns(rules)
-            )
-            # Rows without an id are never merged: count them per file, then sum
-            # the files each run sees.
-            per_file = (
-                typed.where(F.col("cve_id").isNull())
-                .groupBy("_source_file")
-                .agg(*quality.metric_columns(rules))
-                .join(first.withColumnRenamed("source_file", "_source_file"), "_source_file")
-            )
-            visible = per_file.select(
-                "*", F.explode(F.sequence("first_seq", F.lit(self.last_seq))).alias("run_seq")
-            ).join(self.completed().select("run_seq"), "run_seq")
-            metric_names = [f"{kind}{i}" for i in range(len(rules)) for kind in ("p", "f")]
-            unkeyed = visible.groupBy("run_seq").agg(*[F.sum(m).alias(m) for m in metric_names])
-            both = (
-                self.completed()
-                .select("run_seq", "run_id", "as_of_date")
-                .join(keyed, "run_seq", "left")
-                .join(unkeyed.select("run_seq", *[F.col(m).alias(f"u_{m}") for m in metric_names]), "run_seq", "left")
-            )
+            counts = quality.metric_columns(rules)
+            names = [f"{kind}{i}" for i in range(len(rules)) for kind in ("p", "f")]
+            # Rows that hold for the same runs are counted together, not once per run. Rows
+            # without an id are never merged: they hold from the first run that sees them.
+            stretches = winners.groupBy("first_seq", "last_seq").agg(*counts)
+            unkeyed = landed.where("cve_id IS NULL").groupBy("first_seq").agg(*counts)
+            both = stretches.unionByName(unkeyed.withColumn("last_seq", F.lit(self.last_seq)))
+            per_run = self._at_completed_runs(both).groupBy("run_seq").agg(*[F.sum(m).alias(m) for m in names])
+            totals = self.completed().select("run_seq", "run_id", "as_of_date").join(per_run, "run_seq", "left")
             rows = [
                 F.struct(
                     F.lit(feed).alias("feed"),
                     F.lit(r.name).alias("rule"),
-                    (F.coalesce(F.col(f"p{i}"), F.lit(0)) + F.coalesce(F.col(f"u_p{i}"), F.lit(0))).cast("bigint").alias("passed_rows"),
-                    (F.coalesce(F.col(f"f{i}"), F.lit(0)) + F.coalesce(F.col(f"u_f{i}"), F.lit(0))).cast("bigint").alias("failed_rows"),
+                    F.coalesce(F.col(f"p{i}"), F.lit(0)).cast("bigint").alias("passed_rows"),
+                    F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failed_rows"),
                 )
                 for i, r in enumerate(rules)
             ]
             parts.append(
-                both.select("run_seq", "run_id", "as_of_date", F.explode(F.array(*rows)).alias("m")).select(
+                totals.select("run_seq", "run_id", "as_of_date", F.explode(F.array(*rows)).alias("m")).select(
                     "run_seq", "run_id", "as_of_date", "m.*"
                 )
             )

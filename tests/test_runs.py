@@ -1,5 +1,7 @@
 """Run replays equal a brute-force recomputation over each run's visible files."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from feedrank.plans.pipeline import VulnPipeline
 from feedrank.plans.runs import Replay, kpi_history, new_catalog_entries, rank_history, rule_failure_rates
 from feedrank.session import RunClock
 from feedrank.sources.landed import Landing
+from tests.made_up import landing
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +85,23 @@ def test_visibility(spark, sf0001):
     assert got == want
     firsts = seen.where("is_new").groupBy("source_file").count().where("count > 1").count()
     assert firsts == 0
+
+
+def test_replayed_scores_are_those_of_catalog_ids(spark, replay):
+    listed = {r.cve_id for r in replay.p.catalog_typed.select("cve_id").distinct().collect()}
+    scored = {r.cve_id for r in replay.catalog_scores().select("cve_id").distinct().collect()}
+    assert scored and scored <= listed
+
+
+def test_rows_are_counted_by_stretch_of_runs(spark):
+    scores = {
+        "a.csv": ("2024-01-01", [("CVE-2024-0001", "0.1", "0.5"), ("CVE-2024-0002", "0.2", "0.5")]),
+        "b.csv": ("2024-01-03", [("CVE-2024-0001", "0.3", "0.5"), ("CVE-2024-0001", "0.4", "0.5")]),
+    }
+    land = landing(spark, {}, scores)
+    starts = ", ".join(f"({day}, date'2024-01-0{day}', timestamp'2024-01-0{day} 13:00:00')" for day in range(1, 5))
+    runs = spark.sql(f"SELECT run_id, day AS as_of_date, at AS started_at, at AS finished_at, 'schedule' AS trigger "
+                     f"FROM VALUES {starts} AS t(run_id, day, at)")
+    winners = Replay(VulnPipeline(replace(land, refresh_runs=runs))).score_winners()
+    got = sorted(map(tuple, winners.select("cve_id", "epss_score", "first_seq", "last_seq").collect()))
+    assert got == [("CVE-2024-0001", 0.1, 1, 2), ("CVE-2024-0001", 0.4, 3, 4), ("CVE-2024-0002", 0.2, 1, 4)]
