@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from feedrank.operators.latest import latest
+from feedrank.plans import audits
 from feedrank.plans.pipeline import SCORE_ORDER_NAMES, VulnPipeline, score_order
 from feedrank.sources.landed import Landing, spread
 
@@ -33,3 +34,8 @@ def test_sorted_score_rows_hold_no_file_columns(spark, sf0001):
     window = next(line for line in plan(p.scores_latest).splitlines() if "Window [" in line)
     below = plan(p.scores_latest).split(window)[1].splitlines()
     assert not any("_file_modified_at" in line for line in below if "Project" in line and "cve_id" in line)
+
+
+def test_file_audit_looks_for_the_latest_scores_once(spark, sf0001):
+    audit = audits.file_row_audit(VulnPipeline(Landing.read(spark, sf0001)))
+    assert plan(audit).count("row_number() windowspecdefinition(cve_id") == 2  # one for each feed
