@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from feedrank.operators.latest import latest
-from feedrank.plans import audits
+from feedrank.plans import audits, jobs
 from feedrank.plans.pipeline import SCORE_ORDER_NAMES, VulnPipeline, score_order
 from feedrank.sources.landed import Landing, spread
 
@@ -39,3 +39,11 @@ def test_sorted_score_rows_hold_no_file_columns(spark, sf0001):
 def test_file_audit_looks_for_the_latest_scores_once(spark, sf0001):
     audit = audits.file_row_audit(VulnPipeline(Landing.read(spark, sf0001)))
     assert plan(audit).count("row_number() windowspecdefinition(cve_id") == 2  # one for each feed
+
+
+def test_scores_of_other_ids_are_left_out_before_the_sort(spark, sf0001):
+    for report in (jobs.cve_lineage, jobs.high_score_crossings):
+        lines = plan(report(spark, sf0001)).splitlines()
+        scan = next(i for i, line in enumerate(lines) if "percentile#" in line or "cve#" in line)
+        work = max(i for i, line in enumerate(lines[:scan]) if "Aggregate [cve_id" in line or "row_number()" in line)
+        assert any("Join LeftSemi" in line for line in lines[work:scan]), report.__name__
