@@ -21,6 +21,7 @@ Other columns are not read.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.llm.frames import kept_once
+from feedrank.llm.words import power_tables
 from feedrank.operators.ranking import global_rank
 
 # Texts are parsed in blocks of about this size. A task sums up this many bytes of chunks or
@@ -40,7 +42,7 @@ SUMMED_BYTES = 16 << 20
 SUMMED_HASHES = 4_000_000
 
 # Work is dealt over shares of about this many bytes of text.
-SHARE_BYTES = 32 << 20
+SHARE_BYTES = 24 << 20
 
 # Bits kept of a phrase's hash, and the most bits that index the bitmap of frequent phrases.
 HASH_BITS = 36
@@ -70,8 +72,11 @@ class _Pieces:
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
         ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
         stops = np.cumsum(np.concatenate(([0], kinds == _BREAK)), dtype=np.int32)[: len(raw) + 1]
-        text = np.searchsorted(texts, starts, side="right") - 1
-        self.text = text
+        bounds = np.append(np.searchsorted(starts, texts), len(starts))
+        counts = np.diff(bounds)
+        # The text of each word, and the first word after that text.
+        self.text = text = np.repeat(np.arange(len(texts)), counts)
+        self.after = np.repeat(bounds[1:], counts)
         self.firsts = np.ones(len(starts), dtype=bool)
         self.firsts[1:] = (stops[starts[1:]] != stops[starts[:-1]]) | (text[1:] != text[:-1])
         lengths = ends - starts
@@ -86,13 +91,10 @@ class _Pieces:
     @cached_property
     def _sums(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of the bytes, weighted with powers of an odd number, and the inverse powers."""
-        powers = np.full((2, len(self.data) + 1), _MIX, dtype=np.uint64)
-        powers[1] = pow(int(_MIX), -1, 2**64)
-        powers[:, 0] = 1
-        np.multiply.accumulate(powers, axis=1, out=powers)
+        powers, inverse = power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[0, :-1], out=sums[1:])
-        return sums, powers[1]
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[: len(self.data)], out=sums[1:])
+        return sums, inverse
 
     def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Hashes of the texts that ``slices`` gives; they depend on these texts alone."""
@@ -102,6 +104,21 @@ class _Pieces:
         h = (h ^ (h >> np.uint64(29))) * _MIX
         return h ^ (h >> np.uint64(32))
 
+    def same(self, one: np.ndarray, other: np.ndarray, words: int) -> np.ndarray:
+        """Whether the ``words`` words from ``one[i]`` on are those from ``other[i]`` on."""
+        a, b = self.starts[one], self.starts[other]
+        left = self.ends[one + words - 1] - a
+        same = left == self.ends[other + words - 1] - b
+        # Eight bytes at a time, the last ones shifted clear of what follows.
+        eights = np.ndarray(len(self.data), dtype="<u8", buffer=np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        at = np.flatnonzero(same)
+        while len(at):
+            spare = (8 * np.maximum(8 - left[at], 0)).astype(np.uint64)
+            same[at] = (eights[a[at]] ^ eights[b[at]]) << spare == 0
+            at = at[same[at] & (left[at] > 8)]
+            a[at], b[at], left[at] = a[at] + 8, b[at] + 8, left[at] - 8
+        return same
+
     def slices(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The texts of the words ``first[i]`` to ``last[i]``, joined by spaces."""
         begin = self.starts[first]
@@ -146,30 +163,67 @@ def _chunks(pieces: _Pieces, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts, ends - 1, last_of_piece
 
 
-def _summed(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.Table]:
-    """Add up the column ``n`` of equal rows among up to SUMMED_BYTES at a time."""
-    held, size = [], 0
+def _languages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A small number for each row's language, and one that is mixed into hashes."""
+    codes = column.dictionary_encode(null_encoding="encode")
+    salts = np.array([zlib.crc32((x or "").encode()) for x in codes.dictionary.to_pylist()], dtype=np.uint64) * _MIX
+    codes = np.asarray(codes.indices)
+    return codes, salts[codes]
+
+
+def _added_up(rows: pa.Table, keys: list[str]) -> pa.Table:
+    """Rows in the order of their ``hash``; those with equal ``keys`` become one with the sum of their ``n``.
+
+    Equal rows have equal hashes, so only neighbours with the same hash are compared.
+    """
+    rows = rows.combine_chunks()
+    hashes, n = np.asarray(rows.column("hash")), np.asarray(rows.column("n"))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    repeated = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+    same = np.ones(len(repeated), dtype=bool)
+    for key in keys:
+        before, after = (rows.column(key).take(pa.array(order[at])) for at in (repeated - 1, repeated))
+        same &= np.asarray(pc.equal(before, after).fill_null(False))
+    new = np.ones(len(rows), dtype=bool)
+    new[repeated[same]] = False
+    first = np.flatnonzero(new)
+    sums = rows.select(keys).take(pa.array(order[first]))
+    sums = sums.append_column("hash", pa.array(hashes[first]))
+    sums = sums.append_column("n", pa.array(np.add.reduceat(n[order], first) if len(first) else n))
+    if same.all():
+        return sums
+    # Different rows share a hash and may lie between equal ones.
+    sums = sums.group_by([*keys, "hash"], use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "hash", "n"])
+    return sums.sort_by("hash")
+
+
+def _emptied(tables: list[pa.Table], keys: list[str]) -> pa.Table:
+    """The rows of all tables added up; the list is emptied, so that their memory is free early."""
+    rows = [pa.concat_tables(tables)]
+    tables.clear()
+    return _added_up(rows.pop(), keys)
 
-    def total() -> pa.Table:
-        sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
 
+def _summed(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[pa.Table]:
+    """Add up equal rows among up to SUMMED_BYTES at a time."""
+    held, size = [], 0
     for table in tables:
         held.append(table)
         size += table.nbytes
         if size >= SUMMED_BYTES:
-            yield total()
-            held, size = [], 0
+            yield _emptied(held, keys)
+            size = 0
             pa.default_memory_pool().release_unused()
     if held:
-        yield total()
+        yield _emptied(held, keys)
 
 
-def _deal(sums: pa.Table) -> pa.RecordBatch:
-    """Rows with a ``share`` as one compressed block for each share."""
-    sums = sums.take(pa.array(np.argsort(np.asarray(sums.column("share")), kind="stable")))
-    share, first = np.unique(np.asarray(sums.column("share")), return_index=True)
-    rows, blocks = sums.drop_columns("share").combine_chunks(), []
+def _deal(sums: pa.Table, shares: int) -> pa.RecordBatch:
+    """Rows in the order of their ``hash`` as one compressed block for each share of the hashes."""
+    share = ((np.asarray(sums.column("hash")) >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32)
+    share, first = np.unique(share, return_index=True)
+    rows, blocks = sums.combine_chunks(), []
     for start, end in zip(first, np.append(first[1:], len(sums)), strict=True):
         out = pa.BufferOutputStream()
         with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
@@ -180,17 +234,13 @@ def _deal(sums: pa.Table) -> pa.RecordBatch:
 
 def _total(share: pa.Table, keys: list[str]) -> pa.Table:
     """The rows in all blocks of one share, equal ones added up."""
-    sums, held = [], []
+    held, size = [], 0
     for i, block in enumerate(share.column("block"), 1):
         held.append(pa.ipc.open_stream(block.as_buffer()).read_all())
-        if i == len(share) or sum(t.nbytes for t in held) >= SHARE_BYTES:
-            sums = list(_summed(iter([pa.concat_tables([*sums, *held])]), keys))
-            held = []
-    return sums[0]
-
-
-def _shares(hashes: np.ndarray, shares: int) -> pa.Array:
-    return pa.array((hashes % np.uint64(shares)).astype(np.int32))
+        size += held[-1].nbytes
+        if i == len(share) or size >= SHARE_BYTES:
+            held, size = [_emptied(held, keys)], 0
+    return held[0].drop_columns("hash")
 
 
 _CHUNKS = pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("final", pa.bool_()), ("n", pa.int64())])
@@ -202,21 +252,23 @@ def _parse(batches: Iterator[pa.RecordBatch], window: int, shares: int) -> Itera
 
     def chunks() -> Iterator[pa.Table]:
         for batch in batches:
+            _, salts = _languages(batch.column("lang"))
             for row, pieces in _blocks(batch.column("text")):
                 if not len(pieces.starts):
                     continue
                 first, last, final = _chunks(pieces, window)
+                text = pieces.text[first] + row
                 yield pa.table(
                     {
-                        "share": _shares(pieces.hashes(first, last), shares),
-                        "lang": batch.column("lang").take(pa.array(pieces.text[first] + row)),
+                        "hash": pieces.hashes(first, last) ^ salts[text] ^ final,
+                        "lang": batch.column("lang").take(pa.array(text)),
                         "chunk": pieces.slices(first, last),
                         "final": pa.array(final),
                         "n": pa.array(np.ones(len(first), dtype=np.int64)),
                     }
                 )
 
-    return map(_deal, _summed(chunks(), ["share", "lang", "chunk", "final"]))
+    return map(partial(_deal, shares=shares), _summed(chunks(), ["lang", "chunk", "final"]))
 
 
 def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple]:
@@ -225,7 +277,7 @@ def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple]:
     final = np.asarray(batch.column("final"))
     for row, pieces in _blocks(batch.column("chunk")):
         chunk, word = pieces.text, np.arange(len(pieces.text))
-        after = np.searchsorted(chunk, chunk, side="right")
+        after = pieces.after
         # The window shared with the next chunk is left to that chunk.
         own = word < after - np.where(final[chunk + row], 0, longest - 1)
         for words in range(1, longest + 1):
@@ -299,22 +351,30 @@ def _count(
 
     def phrases() -> Iterator[pa.Table]:
         for batch in batches:
-            weight = np.asarray(batch.column("n"))
+            weight, (languages, salts) = np.asarray(batch.column("n")), _languages(batch.column("lang"))
             for pieces, words, first, row in _phrases(batch, longest):
                 hashes = pieces.hashes(first, first + words - 1)
                 if words > 1:
                     kept = frequent(hashes)
                     first, row, hashes = first[kept], row[kept], hashes[kept]
+                # Most words repeat within a block; one text is enough for neighbours by hash.
+                hashes ^= salts[row]
+                order = np.argsort(hashes)
+                first, row, hashes = first[order], row[order], hashes[order]
+                new = np.ones(len(first), dtype=bool)
+                near = np.flatnonzero((hashes[1:] == hashes[:-1]) & (languages[row[1:]] == languages[row[:-1]])) + 1
+                new[near] = ~pieces.same(first[near - 1], first[near], words)
+                new = np.flatnonzero(new)
                 yield pa.table(
                     {
-                        "share": _shares(hashes, shares),
-                        "lang": batch.column("lang").take(pa.array(row)),
-                        "phrase": pieces.slices(first, first + words - 1),
-                        "n": pa.array(weight[row]),
+                        "hash": hashes[new],
+                        "lang": batch.column("lang").take(pa.array(row[new])),
+                        "phrase": pieces.slices(first[new], first[new] + words - 1),
+                        "n": np.add.reduceat(weight[row], new) if len(new) else weight[:0],
                     }
                 )
 
-    return map(_deal, _summed(phrases(), ["share", "lang", "phrase"]))
+    return map(partial(_deal, shares=shares), _summed(phrases(), ["lang", "phrase"]))
 
 
 def _kept(share: pa.Table, least: int) -> pa.Table:

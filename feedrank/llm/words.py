@@ -31,7 +31,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     if len(_powers[0]) < n:
         size = max(n, CHUNK_BYTES + 1)
@@ -80,7 +80,7 @@ def words_of(column: pa.Array, piece: int = CHUNK_BYTES) -> Iterator[Words]:
         after = np.concatenate((inside[1:], [False])) if len(data) else inside
         starts = np.flatnonzero(inside & (~before | edge[:-1]))
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-        power, inverse = _power_tables(len(data) + 1)
+        power, inverse = power_tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_CODES[data] * power[: len(data)], out=sums[1:])
         hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])

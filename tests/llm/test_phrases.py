@@ -95,5 +95,27 @@ def test_counts_do_not_depend_on_blocks_shares_or_chunks(spark, monkeypatch):
         assert {(r["lang"] or "und", r["phrase"]): r["n"] for r in got} == want
 
 
+def test_rows_that_share_a_hash_are_added_up_apart():
+    words = ["york", "city", "york", "york", "city", "new", None]
+    rows = pa.table({"hash": np.array([5, 5, 5, 5, 5, 3, 5], np.uint64), "lang": ["en"] * 7, "phrase": words, "n": range(7)})
+    got = phrases._added_up(rows, ["lang", "phrase"])
+    assert got.column("hash").to_pylist() == [3, 5, 5, 5]
+    assert dict(zip(got.column("phrase").to_pylist(), got.column("n").to_pylist())) == {"york": 5, "city": 5, "new": 5, None: 6}
+
+
+def test_a_word_of_a_block_becomes_a_text_once(monkeypatch):
+    texts, made = ["the long-winded city", "the long-winded cite", "the", "long-winded"] * 50, []
+    slices = phrases._Pieces.slices
+    monkeypatch.setattr(phrases._Pieces, "slices", lambda *a: made.append(slices(*a)) or made[-1])
+    chunks = pa.record_batch({"lang": ["en", "de"] * 100, "chunk": texts, "final": [True] * 200, "n": [2] * 200})
+    blocks = list(phrases._count(iter([chunks]), 1, 1, None))
+    assert len(made) == 1 and len(made[0]) == 6
+    got = phrases._total(pa.Table.from_batches(blocks), ["lang", "phrase"]).to_pylist()
+    assert {(r["lang"], r["phrase"]): r["n"] for r in got} == {
+        ("en", "the"): 200, ("en", "long-winded"): 100, ("en", "city"): 100,
+        ("de", "the"): 100, ("de", "long-winded"): 200, ("de", "cite"): 100,
+    }
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], COLUMNS)).count() == 0
