@@ -14,6 +14,7 @@ repeated rows are packed one by one; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -28,31 +29,86 @@ from pyspark.sql import types as T
 
 from feedrank.llm.frames import kept_once
 
-# Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 200_000
+# Words, and parts of words, whose ids a Python worker remembers; beyond that it starts afresh.
+REMEMBERED_WORDS = 400_000
 # Characters that Python's split() takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+# The rules of a tokenizer that lower-cases and takes letters, digits and other signs apart.
+_LOWER = ["NFC", "Replace", "Lowercase"]
+_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Words on which Python's own rules do the same: without apostrophes, which may begin an
+# ending, without "<", which may begin a control token, and of precomposed Latin letters.
+_PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+def _takes_apart(path: str) -> bool:
+    """Whether a tokenizer file has the rules that ``_PLAIN`` and ``_PARTS`` follow."""
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    lower = (rules["normalizer"] or {}).get("normalizers", [])
+    apart = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        [x["type"] for x in lower] == _LOWER
+        and lower[1]["pattern"] == {"Regex": r"\s+"}
+        and [x["type"] for x in apart] == ["Split", "ByteLevel"]
+        and (apart[0]["pattern"], apart[0]["behavior"], apart[0]["invert"]) == ({"Regex": _APART}, "Removed", True)
+        and not (apart[1]["add_prefix_space"] or apart[1]["use_regex"] or rules["post_processor"])
+        and all(token["content"].startswith("<") for token in rules["added_tokens"])
+    )
+
 
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, for a tokenizer that drops
-    white space and therefore treats each word by itself."""
+    white space and therefore treats each word by itself.
+
+    Many words differ only in capitals and punctuation. Where the tokenizer's rules are
+    known, its model is asked once for each part of a word.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text. Words not met before are tokenised together."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        split = [None if _SEPARATORS.search(text) else text.split() for text in texts]
-        new = list({word for words in split if words for word in words if word not in self})
+        self.model = self.tokenizer.model if _takes_apart(path) else None
+        # The model spells letters outside ASCII in signs for their bytes.
+        bytewise = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {i: bytewise.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
+        self.parts: dict[str, bytes] = {}
+
+    def part(self, part: str) -> bytes:
+        """The ids of a run of lower-case letters, of other signs, or of a digit."""
+        ids = self.parts.get(part)
+        if ids is None:
+            found = self.model.tokenize(part if part.isascii() else part.translate(self.spelling))
+            ids = self.parts[part] = _packed([token.id for token in found])
+        return ids
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        others = words
+        if self.model:
+            others = []
+            for word in words:
+                if word.isascii() and word.isalpha():
+                    self[word] = self.part(word.lower())
+                elif _PLAIN.fullmatch(word):
+                    self[word] = b"".join(map(self.part, _PARTS.findall(word.lower())))
+                else:
+                    others.append(word)
         # Spark already runs a task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self[word] = _packed(found.ids)
+
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for known in (self, self.parts):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+        split = [None if _SEPARATORS.search(text) else text.split() for text in texts]
+        self.learn([word for word in set().union(*filter(None, split)) if word not in self])
         for text, words in zip(texts, split):
             if words is None:
                 yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)

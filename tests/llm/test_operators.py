@@ -93,6 +93,15 @@ def test_packing_plan_uses_every_piece_once_and_fits():
         assert used == counts
 
 
+def test_a_part_of_several_words_is_tokenised_once():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["River, river. RIVER (river) école École!", "it's IT'S l'école 12,5 <|endoftext|>river x×y e\u0301cole ŒUVRE ²"]
+    want = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [list(np.frombuffer(ids, dtype="<u4")) for ids in words.of(texts)] == want
+    assert [part for part in words.parts if part.isalpha()].count("river") == 1
+    assert {"river", "école"} <= words.parts.keys() and "River," not in words.parts
+
+
 def test_packed_pieces_hold_the_tokenizer_s_ids(docs, empty):
     import os
 
